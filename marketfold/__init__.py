@@ -11,3 +11,18 @@ Catalyst plans each job end to end. Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python tasks run on executors where the package
+    is not installed (it can still be shipped with ``--py-files`` or installed for speed)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

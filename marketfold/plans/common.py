@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketfold.operators import prices as P
 from marketfold.operators import returns as R
+from marketfold.session import materialize
 from marketfold.sources.tables import Tables
 
 
@@ -19,9 +20,10 @@ def usd(t: Tables) -> DataFrame:
 
 
 def returns(t: Tables) -> DataFrame:
-    """Daily returns per instrument from stored prices in US dollars."""
-    return R.daily_returns(usd(t))
+    """Daily returns per instrument from stored prices in US dollars, materialised once per call
+    because the panel, statistics and portfolio jobs read them several times."""
+    return materialize(R.daily_returns(usd(t)))
 
 
-def statistics(t: Tables) -> DataFrame:
-    return R.stock_statistics(returns(t), t.instruments)
+def statistics(t: Tables, rets: DataFrame | None = None) -> DataFrame:
+    return R.stock_statistics(returns(t) if rets is None else rets, t.instruments)

@@ -36,9 +36,28 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{storage_root(spark)}/{label}/run-{uuid.uuid4().hex[:12]}"
 
 
+_BOUND_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them.
+
+    Results are remembered per query plan for the life of the process.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _BOUND_CHECKS:
+        _BOUND_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _BOUND_CHECKS[key]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediate tables that a job reads several times (scalar subqueries, size checks,
+    several joins): the lineage is cut, and a lost executor costs a re-read, not a recomputation.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
