@@ -140,8 +140,13 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table read as a file stream with its declared schema."""
+        """The table read as a file stream with its declared schema.
+
+        The path is given as a glob (``<name>.parquet*``) so that a table landed as one file and a
+        table landed as a folder of files are both accepted by the file stream source; new files
+        that land under the pattern are picked up by later micro-batches.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(table_path(self.base, name))
+        return reader.parquet(table_path(self.base, name) + "*")
