@@ -68,9 +68,15 @@ def flatten_news_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def distinct_articles(articles: DataFrame) -> DataFrame:
-    """One row per ``article_id`` with its title and description (repeats carry the same text)."""
-    return articles.groupBy("article_id").agg(
-        F.any_value("title").alias("title"), F.any_value("description").alias("description"))
+    """One row per ``article_id`` with its title and description.
+
+    Repeats normally carry the same text; when they do not, the text of the best-ranked, earliest
+    landed row is used (then the smallest title and description), so the choice is deterministic.
+    """
+    order = [c for c in ("relevance_rank", "fetched_at") if c in articles.columns]
+    best = F.min(F.struct(*order, "title", "description"))
+    return (articles.groupBy("article_id").agg(best.alias("b"))
+            .select("article_id", F.col("b.title").alias("title"), F.col("b.description").alias("description")))
 
 
 def instrument_terms(instruments: DataFrame) -> DataFrame:

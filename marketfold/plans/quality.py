@@ -128,7 +128,9 @@ def dashboard_scenarios(spark: SparkSession, base: str) -> DataFrame:
     quotes = some.unionByName(every)
 
     recent = S.recent_articles(t.articles, t.instruments)
-    mood = S.market_mood(S.stock_sentiment(t.instruments, recent, S.lexicon_sentiment(recent, t.lexicon)))
+    from marketfold.plans.sentiment import recent_scores
+
+    mood = S.market_mood(S.stock_sentiment(t.instruments, recent, recent_scores(t, recent)))
 
     out = (scen.select("scenario_id", "investment", "profile_key", "max_weight", "risk_free", "markets")
            .join(chosen.select("scenario_id", "portfolio_id"), "scenario_id", "left")

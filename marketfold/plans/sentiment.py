@@ -44,9 +44,16 @@ def top_headlines(spark: SparkSession, base: str) -> DataFrame:
     return S.top_headlines(S.recent_articles(t.articles, t.instruments))
 
 
+def recent_scores(t: Tables, recent: DataFrame) -> DataFrame:
+    """Lexicon scores of the articles that appear in ``recent`` (all their landed rows are read, so an
+    article scores the same as in the full article table)."""
+    needed = t.articles.join(recent.select("article_id").distinct(), "article_id", "left_semi")
+    return S.lexicon_sentiment(needed, t.lexicon)
+
+
 def stock_scores(t: Tables) -> DataFrame:
     recent = S.recent_articles(t.articles, t.instruments)
-    return S.stock_sentiment(t.instruments, recent, S.lexicon_sentiment(recent, t.lexicon))
+    return S.stock_sentiment(t.instruments, recent, recent_scores(t, recent))
 
 
 def stock_sentiment(spark: SparkSession, base: str) -> DataFrame:
@@ -98,9 +105,10 @@ def classify_articles(spark: SparkSession, base: str) -> DataFrame:
 def ensemble_scores(t: Tables) -> DataFrame:
     """Per instrument: lexicon and classifier means over its recent articles, combined and labelled."""
     recent = S.recent_articles(t.articles, t.instruments)
-    lex = S.lexicon_sentiment(recent, t.lexicon)
+    lex = recent_scores(t, recent)
     model, _ = fitted_classifier(t)
-    clf = C.classify(model, C.model_input(recent)).select(
+    needed = t.articles.join(recent.select("article_id").distinct(), "article_id", "left_semi")
+    clf = C.classify(model, C.model_input(needed)).select(
         "article_id", S.classifier_compound(F.col("label"), F.col("score"), F.col("full_text")).alias("c"))
     per = (recent.join(lex.select("article_id", "compound"), "article_id", "left")
            .join(clf, "article_id", "left")

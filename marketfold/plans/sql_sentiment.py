@@ -19,8 +19,10 @@ recent AS (SELECT * FROM (
                     AS rank, article_id, title, description FROM best) WHERE rank <= 10)"""
 
 LEXICON_CTE = """
-arts AS (SELECT article_id, any_value(title) AS title, any_value(description) AS description
-         FROM articles GROUP BY article_id),
+arts AS (SELECT article_id, title, description FROM (
+           SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY relevance_rank, fetched_at,
+                                        title NULLS FIRST, description NULLS FIRST) AS rn
+           FROM articles) WHERE rn = 1),
 txt AS (SELECT article_id, coalesce(title, '') || '. ' || coalesce(description, '') AS t FROM arts),
 toks AS (SELECT article_id, lower(unnest(regexp_extract_all(t, '\\p{L}+'))) AS token FROM txt),
 sums AS (SELECT k.article_id, sum(l.valence) AS s, count(l.valence) AS hits,
@@ -94,8 +96,10 @@ UNION ALL
 SELECT 'bottom' AS side, pos AS rank, name, score, label FROM ordered WHERE pos > n - 5"""
 
 MATCH_ARTICLES_SQL = """WITH
-arts AS (SELECT article_id, any_value(title) AS title, any_value(description) AS description
-         FROM articles GROUP BY article_id),
+arts AS (SELECT article_id, title, description FROM (
+           SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY relevance_rank, fetched_at,
+                                        title NULLS FIRST, description NULLS FIRST) AS rn
+           FROM articles) WHERE rn = 1),
 atok AS (SELECT DISTINCT article_id,
                 lower(upper(unnest(regexp_extract_all(coalesce(title, '') || '. ' || coalesce(description, ''),
                                                       '[\\p{L}\\p{Nd}]+')))) AS term FROM arts),
