@@ -215,10 +215,9 @@ def correlation(panel: DataFrame, names: DataFrame, sums: DataFrame | None = Non
     vb = _centered("sbb", "sb", "sb", "n")
     ok = ((F.col("n") >= 2) & (va > F.lit(_ZERO_VARIANCE) * F.col("saa"))
           & (vb > F.lit(_ZERO_VARIANCE) * F.col("sbb")))
-    r = F.when(ok & (F.col("name_a") == F.col("name_b")), F.lit(1.0)).when(
-        ok, _centered("sab", "sa", "sb", "n") / F.sqrt(va * vb))
-    # Clamp rounding overshoot into [-1, 1].
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Rounding can overshoot [-1, 1] slightly; clamp defined values only (greatest/least skip NULLs).
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _centered("sab", "sa", "sb", "n") / F.sqrt(va * vb)))
+    r = F.when(ok & (F.col("name_a") == F.col("name_b")), F.lit(1.0)).when(ok, clamped)
     corr = sums.select("name_a", "name_b", r.alias("corr"))
     grid = pair_grid(name_index(names))
     return grid.join(corr, ["name_a", "name_b"], "left")
