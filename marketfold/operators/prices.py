@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from marketfold.functions.columns import is_missing, nan_to_null
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize
 
 PRICE_COLS = ("open", "high", "low", "close")
 BAR_COLS = ("name", "symbol", "date", "open", "high", "low", "close", "volume", "fetched_at")
@@ -179,10 +179,11 @@ def load_prices(spark: SparkSession, bars: DataFrame, instruments: DataFrame, st
         if stored is not None:
             existing = in_date_range(stored, start, end).select("name", "date")
             winners = winners.join(existing, ["name", "date"], "left_anti")
-        new_rows = winners.withColumn("year", F.year("date")).persist()
+        # Checkpointed rather than cached: a cached plan that reads the store would be re-evaluated
+        # against the grown store after the append.
+        new_rows = materialize(winners.withColumn("year", F.year("date")))
         inserted = new_rows.count()
         new_rows.write.mode("append").partitionBy("year").parquet(store_path)
-        new_rows.unpersist()
 
         counts = batch.agg(
             F.count_if(F.col("reason").isNull()).alias("valid"),
@@ -286,9 +287,8 @@ def load_master(spark: SparkSession, batch: DataFrame, master_path: str, run_ts)
     Loading the same batch again appends nothing. Returns the number of rows appended.
     """
     master = _read_if_exists(spark, master_path)
-    rows = new_master_rows(batch, master, run_ts).persist()
+    rows = materialize(new_master_rows(batch, master, run_ts))
     n = rows.count()
     if n or master is None:
         rows.write.mode("append").parquet(master_path)
-    rows.unpersist()
     return n

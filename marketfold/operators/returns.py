@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketfold.session import DIMENSION_ROWS, LOOKUP_ROWS, broadcast_bounded
+from marketfold.session import DIMENSION_ROWS, LOOKUP_ROWS, broadcast_bounded, materialize
 
 PERIODS_PER_YEAR = 252
 RISK_FREE = 0.05
@@ -154,8 +154,7 @@ def store_returns(spark, rets: DataFrame, path: str) -> int:
     stored = _read_if_exists(spark, path)
     if stored is not None:
         rows = rows.join(stored.select("name", "date"), ["name", "date"], "left_anti")
-    rows = rows.withColumn("year", F.year("date")).persist()
+    rows = materialize(rows.withColumn("year", F.year("date")))
     n = rows.count()
     rows.write.mode("append").partitionBy("year").parquet(path)
-    rows.unpersist()
     return n

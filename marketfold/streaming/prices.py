@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketfold.operators import prices as P
 from marketfold.operators import returns as R
+from marketfold.session import materialize
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instruments: DataFrame,
@@ -26,17 +27,16 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instrumen
     stored = P._read_if_exists(spark, store_path)
     if stored is not None:
         winners = winners.join(stored.select("name", "date"), ["name", "date"], "left_anti")
-    new_rows = winners.withColumn("year", F.year("date")).persist()
-    try:
-        if new_rows.isEmpty():
-            return
-        new_rows.write.mode("append").partitionBy("year").parquet(store_path)
-        touched = new_rows.select("name").distinct()
-        history = P.read_store(spark, store_path).join(touched, "name", "left_semi")
-        rets = R.daily_returns(R.usd_closes(history, instruments, fx_rates))
-        rets.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
-    finally:
-        new_rows.unpersist()
+    # Checkpointed, not cached: the rows are defined by an anti-join against the store, and a cached
+    # plan that reads the store would be re-evaluated (to nothing) once the store is appended to.
+    new_rows = materialize(winners.withColumn("year", F.year("date")))
+    if new_rows.isEmpty():
+        return
+    new_rows.write.mode("append").partitionBy("year").parquet(store_path)
+    touched = new_rows.select("name").distinct()
+    history = P.read_store(spark, store_path).join(touched, "name", "left_semi")
+    rets = R.daily_returns(R.usd_closes(history, instruments, fx_rates))
+    rets.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
 
 def price_refresh_stream(bars_stream: DataFrame, instruments: DataFrame, fx_rates: DataFrame,
