@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketfold.session import storage_root
+from marketfold.session import materialize
 
 
 def consecutive_ids(df: DataFrame, order: str | Column | list, base: int | Column = 0,
@@ -15,15 +15,14 @@ def consecutive_ids(df: DataFrame, order: str | Column | list, base: int | Colum
 
     Rows are range-partitioned and sorted on the key, numbered inside each partition, and each
     partition is offset by the row counts of the partitions before it (one small row per partition).
-    The numbered rows are checkpointed first so that the counts and the rows see the same partitioning.
+    The numbered rows are written once first so that the counts and the rows see the same numbering.
     """
-    storage_root(df.sparkSession)
     order = order if isinstance(order, list) else [order]
     pid = F.spark_partition_id()
-    numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                .withColumn("_pid", pid)
-                .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-                .checkpoint(eager=True))
+    numbered = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                           .withColumn("_pid", pid)
+                           .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)),
+                           "numbered")
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -44,12 +44,11 @@ class MomentModel:
 
 
 def with_markets(spark: SparkSession, names: list[str], mu, sigma, instruments: DataFrame) -> MomentModel:
-    """Attach each name's market (from ``instruments``) to a dense model."""
-    index = spark.createDataFrame(list(enumerate(names)), "idx int, name string")
-    rows = index.join(instruments.select("name", "market"), "name", "left").select("idx", "market").collect()
-    markets: list[str | None] = [None] * len(names)
-    for r in rows:
-        markets[r["idx"]] = r["market"]
+    """Attach each name's market (from ``instruments``) to a dense model. The model's names are a
+    bounded list, so they go to the scan as an IN filter."""
+    found = {r["name"]: r["market"] for r in
+             instruments.where(F.col("name").isin(list(names))).select("name", "market").collect()} if names else {}
+    markets = [found.get(nm) for nm in names]
     return MomentModel(list(names), markets, np.asarray(mu, float), np.asarray(sigma, float))
 
 

@@ -235,25 +235,49 @@ def equal_weight_benchmark(panel: DataFrame) -> DataFrame:
     return panel.groupBy("date").agg((F.sum("daily_return") / n).alias("bench_return"))
 
 
-def dense_moments(spark: SparkSession, mean: DataFrame, cov: DataFrame, mean_col: str = "mean_filled",
-                  fill: float | None = None) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The mean vector and covariance matrix of a bounded universe as NumPy arrays, for solvers.
+def _square(pdf: pd.DataFrame, names: list[str], column: str, fill: float) -> np.ndarray:
+    pos = {nm: i for i, nm in enumerate(names)}
+    out = np.full((len(names), len(names)), fill)
+    ia = pdf["name_a"].map(pos).to_numpy()
+    ib = pdf["name_b"].map(pos).to_numpy()
+    out[ia, ib] = pdf[column].to_numpy(dtype=float)
+    return out
 
-    ``cov`` cells that are NULL become ``fill`` (or NaN). Collected through Arrow; the universe size is
-    checked against MAX_MATRIX_NAMES first.
+
+def filled_moments(panel: DataFrame, dates: DataFrame, assets: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Zero-filled mean vector and covariance of the panel assets as NumPy arrays, for solvers.
+
+    One pair-sums pass over the assets' panel returns is collected (N² small rows, N checked against
+    MAX_MATRIX_NAMES): the diagonal gives each name's total ``Σa``, so ``μ = Σa / T`` and
+    ``Σ = (Σab - Σa Σb / T) / (T - 1)`` with holes as zeros.
     """
-    idx = name_index(mean.where(F.col(mean_col).isNotNull()))
-    names = [r["name"] for r in idx.orderBy("idx").collect()]
-    n = len(names)
-    mu_pdf = mean.join(F.broadcast(idx), "name").select("idx", mean_col).toPandas()
-    mu = np.full(n, np.nan)
-    mu[mu_pdf["idx"].to_numpy()] = mu_pdf[mean_col].to_numpy(dtype=float)
-    ia = F.broadcast(idx.select(F.col("idx").alias("ia"), F.col("name").alias("name_a")))
-    ib = F.broadcast(idx.select(F.col("idx").alias("ib"), F.col("name").alias("name_b")))
-    cells = cov.join(ia, "name_a").join(ib, "name_b").select("ia", "ib", "cov").toPandas()
-    sigma = np.full((n, n), np.nan if fill is None else fill)
-    vals = cells["cov"].to_numpy(dtype=float)
-    if fill is not None:
-        vals = np.where(np.isnan(vals), fill, vals)
-    sigma[cells["ia"].to_numpy(), cells["ib"].to_numpy()] = vals
+    require_bounded(assets.select("name"), MAX_MATRIX_NAMES, "panel assets for a dense model")
+    t = dates.count()
+    kept = panel.join(assets.select("name"), "name", "left_semi")
+    pdf = pair_sums(kept).toPandas()
+    names = sorted(pdf.loc[pdf["name_a"] == pdf["name_b"], "name_a"])
+    if not names:
+        return [], np.zeros(0), np.zeros((0, 0))
+    diag = pdf[pdf["name_a"] == pdf["name_b"]].set_index("name_a")["sa"]
+    totals = diag.reindex(names).to_numpy(dtype=float)
+    sab = _square(pdf, names, "sab", 0.0)
+    mu = totals / t
+    sigma = (sab - np.outer(totals, totals) / t) / (t - 1) if t >= 2 else np.full_like(sab, np.nan)
     return names, mu, sigma
+
+
+def pairwise_moments(panel: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Mean of present returns and pairwise covariance (undefined cells as 0) of every instrument
+    with a panel return, as NumPy arrays, from one collected pair-sums pass."""
+    require_bounded(panel.select("name").distinct(), MAX_MATRIX_NAMES, "panel instruments for a dense model")
+    pdf = pair_sums(panel).toPandas()
+    names = sorted(pdf.loc[pdf["name_a"] == pdf["name_b"], "name_a"])
+    if not names:
+        return [], np.zeros(0), np.zeros((0, 0))
+    d = pdf[pdf["name_a"] == pdf["name_b"]].set_index("name_a").reindex(names)
+    mu = d["sa"].to_numpy(dtype=float) / d["n"].to_numpy(dtype=float)
+    n = pdf["n"].to_numpy(dtype=float)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cov = np.where(n >= 2, (pdf["sab"] - pdf["sa"] * pdf["sb"] / n) / (n - 1), 0.0)
+    pdf = pdf.assign(cov=cov)
+    return names, mu, _square(pdf, names, "cov", 0.0)

@@ -212,3 +212,59 @@ def cumulative(series: DataFrame, key: str, value: str) -> DataFrame:
     """
     w = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return series.select(key, "date", (100.0 * (F.product(1.0 + F.col(value)).over(w) - 1.0)).alias("cum_return_pct"))
+
+
+# Largest return panel (dates x instruments) the dense back-test broadcasts; beyond it the join path runs.
+DENSE_PANEL_CELLS = 20_000_000
+
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("portfolio_id", T.LongType()), T.StructField("day", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+
+def _backtest_fn(panel_bc, cumulative: bool):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        days, returns = panel_bc.value
+        n_names = returns.shape[1]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rows = np.repeat(np.arange(len(pdf)), pdf["idx"].map(len).to_numpy())
+            wmat = np.zeros((len(pdf), n_names))
+            np.add.at(wmat, (rows, np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)),
+                      np.concatenate(pdf["w"].to_numpy()).astype(float))
+            daily = wmat @ returns.T
+            values = 100.0 * (np.cumprod(1.0 + daily, axis=1) - 1.0) if cumulative else daily
+            yield pd.DataFrame({"portfolio_id": np.repeat(pdf["portfolio_id"].to_numpy(), len(days)),
+                                "day": np.tile(days, len(pdf)).astype(np.int32),
+                                "value": values.ravel()})
+    return run
+
+
+def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumulative: bool = False,
+                   max_cells: int = DENSE_PANEL_CELLS) -> DataFrame | None:
+    """The back-test as one matrix product per batch of portfolios, or None when the panel is too
+    large to broadcast (the caller then uses ``portfolio_backtest``).
+
+    The zero-filled panel (dates x instruments) is size-checked and broadcast; each portfolio's
+    weights travel as one array row, and a task turns a batch of portfolios into their daily (or
+    compounded, in percent) returns on every panel date.
+    """
+    spark = weights.sparkSession
+    n_dates = dates.count()
+    names = sorted(r["name"] for r in panel.select("name").distinct().limit(max_cells + 1).collect())
+    if not names or n_dates * len(names) > max_cells:
+        return None
+    day_list = [r[0] for r in dates.select(F.unix_date("date")).orderBy(1).collect()]
+    pos_day = {d: i for i, d in enumerate(day_list)}
+    pos_name = {nm: i for i, nm in enumerate(names)}
+    cells = panel.select(F.unix_date("date").alias("day"), "name", "daily_return").toPandas()
+    matrix = np.zeros((len(day_list), len(names)))
+    matrix[cells["day"].map(pos_day).to_numpy(), cells["name"].map(pos_name).to_numpy()] = cells["daily_return"]
+    panel_bc = spark.sparkContext.broadcast((np.asarray(day_list, dtype=np.int64), matrix))
+    index = spark.createDataFrame(list(enumerate(names)), "idx int, name string")
+    packed = (weights.join(F.broadcast(index), "name")
+              .groupBy("portfolio_id").agg(F.collect_list("idx").alias("idx"), F.collect_list("w").alias("w")))
+    out = packed.mapInPandas(_backtest_fn(panel_bc, cumulative), BACKTEST_SCHEMA)
+    return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")

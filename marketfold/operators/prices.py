@@ -179,7 +179,7 @@ def load_prices(spark: SparkSession, bars: DataFrame, instruments: DataFrame, st
         if stored is not None:
             existing = in_date_range(stored, start, end).select("name", "date")
             winners = winners.join(existing, ["name", "date"], "left_anti")
-        # Checkpointed rather than cached: a cached plan that reads the store would be re-evaluated
+        # Written out first rather than cached: a cached plan that reads the store would be re-evaluated
         # against the grown store after the append.
         new_rows = materialize(winners.withColumn("year", F.year("date")))
         inserted = new_rows.count()

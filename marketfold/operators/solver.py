@@ -8,7 +8,8 @@ is done in Spark before. Nothing here touches Spark.
 - ``min_variance``: ``Q = 2 · periods · Σ``.
 - ``max_sharpe``: the tangency portfolio lies on the efficient frontier ``w(t) = argmin periods·wᵀΣw -
   t·aᵀw`` (``a = periods·μ - rf``). The Sharpe ratio is unimodal along that curve, so a log-spaced
-  scan of ``t`` followed by golden-section refinement finds it; a projected-gradient polish follows.
+  scan of ``t`` followed by golden-section refinement finds it. When no portfolio beats the
+  risk-free rate the ratio is not pseudo-concave and a projected-gradient polish follows.
 """
 
 from __future__ import annotations
@@ -33,18 +34,23 @@ def feasible(n: int, lo: float, hi: float) -> bool:
 
 
 def project(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
-    """Euclidean projection onto ``{Σw = 1, lo <= w <= hi}`` (bisection on the shift)."""
-    a, b = np.min(v) - hi - 1.0, np.max(v) - lo + 1.0
-    for _ in range(200):
-        tau = 0.5 * (a + b)
-        s = np.clip(v - tau, lo, hi).sum()
-        if s > 1:
-            a = tau
-        else:
-            b = tau
-        if b - a < 1e-16:
-            break
-    return np.clip(v - 0.5 * (a + b), lo, hi)
+    """Euclidean projection onto ``{Σw = 1, lo <= w <= hi}``: ``clip(v - τ, lo, hi)`` with the shift
+    ``τ`` found exactly among the breakpoints ``v - lo`` and ``v - hi`` (sorted, then interpolated)."""
+    bps = np.sort(np.concatenate([v - lo, v - hi]))
+
+    def total(tau):
+        return np.clip(v - tau, lo, hi).sum()
+
+    sums = np.array([total(b) for b in bps]) if len(v) <= 64 else np.clip(v[None, :] - bps[:, None], lo, hi).sum(1)
+    # total() is non-increasing in tau; find the bracket where it crosses 1 and interpolate linearly.
+    k = int(np.searchsorted(-sums, -1.0, side="left"))
+    if k == 0:
+        return np.clip(v - bps[0], lo, hi)
+    if k >= len(bps):
+        return np.clip(v - bps[-1], lo, hi)
+    t0, t1, s0, s1 = bps[k - 1], bps[k], sums[k - 1], sums[k]
+    tau = t0 if s0 == s1 else t0 + (s0 - 1.0) * (t1 - t0) / (s0 - s1)
+    return np.clip(v - tau, lo, hi)
 
 
 def solve_qp(q: np.ndarray, c: np.ndarray, lo: float, hi: float, state=None, max_iter: int | None = None):
@@ -73,7 +79,7 @@ def solve_qp(q: np.ndarray, c: np.ndarray, lo: float, hi: float, state=None, max
             sol = np.linalg.solve(kkt, rhs)
             d = np.zeros(n)
             d[fi] = sol[:k]
-            nu = sol[k] - 0.0
+            nu = sol[k]
         else:
             d = np.zeros(n)
             nu = None
@@ -165,7 +171,7 @@ def max_sharpe(mu: np.ndarray, sigma: np.ndarray, lo: float, hi: float, rf: floa
             cache[t] = (w, sharpe(w, mu, sigma, rf, periods))
         return cache[t]
 
-    grid = [0.0] + [scale * 10.0 ** e for e in np.linspace(-6, 8, 57)]
+    grid = [0.0] + [scale * 10.0 ** e for e in np.linspace(-6, 8, 29)]
     vals = [at(t)[1] for t in grid]
     best = int(np.argmax(vals))
     lo_t = grid[max(best - 1, 0)]
@@ -188,9 +194,13 @@ def max_sharpe(mu: np.ndarray, sigma: np.ndarray, lo: float, hi: float, rf: floa
             fd = at(to_t(d))[1]
         if abs(x1 - x0) <= 1e-12 * max(1.0, abs(x0)):
             break
-    candidates = [cache[t][0] for t in cache] + [max_return_vertex(a, lo, hi)]
+    top = max_return_vertex(a, lo, hi)
+    candidates = [cache[t][0] for t in cache] + [top]
     w = max(candidates, key=lambda v: sharpe(v, mu, sigma, rf, periods))
-    w = _polish(w, mu, sigma, lo, hi, rf, periods)
+    if float(a @ top) <= 0:
+        # No portfolio beats the risk-free rate: the ratio is no longer pseudo-concave, so the
+        # frontier point is improved locally.
+        w = _polish(w, mu, sigma, lo, hi, rf, periods)
     return Solution("ok", w, sharpe(w, mu, sigma, rf, periods))
 
 

@@ -20,9 +20,7 @@ DEFAULT_FLOOR, DEFAULT_CAP, DEFAULT_RF = 0.01, 0.20, 0.05
 def filled_model(spark: SparkSession, t: Tables, p: Panel | None = None) -> O.MomentModel:
     """Batch moments: panel assets, zero-filled mean and covariance."""
     p = build_panel(t) if p is None else p
-    mean = M.mean_returns(p.panel, p.dates, p.assets)
-    cov = M.covariance_filled(p.panel, p.dates, p.assets)
-    names, mu, sigma = M.dense_moments(spark, mean, cov, "mean_filled")
+    names, mu, sigma = M.filled_moments(p.panel, p.dates, p.assets)
     return O.with_markets(spark, names, mu, sigma, t.instruments)
 
 
@@ -30,9 +28,7 @@ def pairwise_model(spark: SparkSession, t: Tables, p: Panel | None = None) -> O.
     """Dashboard moments: every instrument with a panel return, mean of present returns, pairwise
     covariance with undefined cells as 0."""
     p = build_panel(t) if p is None else p
-    mean = M.mean_returns(p.panel, p.dates, p.assets)
-    cov = M.covariance_pairwise(p.panel)
-    names, mu, sigma = M.dense_moments(spark, mean, cov, "mean_present", fill=0.0)
+    names, mu, sigma = M.pairwise_moments(p.panel)
     return O.with_markets(spark, names, mu, sigma, t.instruments)
 
 

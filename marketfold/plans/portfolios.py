@@ -43,37 +43,38 @@ def portfolio_overview(spark: SparkSession, base: str, investment: float = PF.IN
     return PF.portfolio_overview(PF.holding_contributions(t.holdings, common.statistics(t)), investment)
 
 
-def filled_model(spark: SparkSession, t: Tables):
-    """Names, zero-filled mean vector and covariance of the panel assets (the batch moments)."""
-    p = build_panel(t)
-    mean = M.mean_returns(p.panel, p.dates, p.assets)
-    cov = M.covariance_filled(p.panel, p.dates, p.assets)
-    return M.dense_moments(spark, mean, cov, "mean_filled")
-
-
 def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    names, mu, sigma = filled_model(spark, t)
+    p = build_panel(t)
+    names, mu, sigma = M.filled_moments(p.panel, p.dates, p.assets)
     return PF.portfolio_metrics(t.holdings, names, mu, sigma)
 
 
 def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily in-sample return of every saved portfolio on every panel date: the dense matrix path
+    when the panel fits the broadcast bound, else the join path."""
     t = Tables(spark, base)
     p = build_panel(t)
-    return PF.portfolio_backtest(PF.backtest_weights(t.holdings, p.panel), p.panel, p.dates)
-
-
-def equal_weight_series(p) -> DataFrame:
-    return M.equal_weight_benchmark(p.panel)
+    weights = PF.backtest_weights(t.holdings, p.panel)
+    dense = PF.backtest_dense(weights, p.panel, p.dates)
+    if dense is not None:
+        return dense.withColumnRenamed("value", "port_return")
+    return PF.portfolio_backtest(weights, p.panel, p.dates)
 
 
 def cumulative_returns(spark: SparkSession, base: str) -> DataFrame:
     """Compounded return in percent of every back-tested portfolio and of the equal-weight benchmark."""
     t = Tables(spark, base)
     p = build_panel(t)
-    bt = PF.portfolio_backtest(PF.backtest_weights(t.holdings, p.panel), p.panel, p.dates)
-    series = bt.select(F.col("portfolio_id").cast("string").alias("series"), "date",
-                       F.col("port_return").alias("r"))
+    weights = PF.backtest_weights(t.holdings, p.panel)
     bench = M.equal_weight_benchmark(p.panel).select(F.lit("benchmark").alias("series"), "date",
                                                       F.col("bench_return").alias("r"))
-    return PF.cumulative(series.unionByName(bench), "series", "r")
+    bench_cum = PF.cumulative(bench, "series", "r")
+    dense = PF.backtest_dense(weights, p.panel, p.dates, cumulative=True)
+    if dense is not None:
+        series = dense.select(F.col("portfolio_id").cast("string").alias("series"), "date",
+                              F.col("value").alias("cum_return_pct"))
+        return series.unionByName(bench_cum)
+    bt = PF.portfolio_backtest(weights, p.panel, p.dates)
+    series = bt.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("port_return").alias("r"))
+    return PF.cumulative(series, "series", "r").unionByName(bench_cum)

@@ -34,11 +34,14 @@ def instrument_master_load(spark: SparkSession, base: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, base: str, start=P.DEFAULT_START, end=P.DEFAULT_END) -> DataFrame:
     """Backfill landed bars of ``[start, end)`` into a price store (first write wins), quarantining
-    rejected bars; a second, resumed run of the same load inserts nothing. Returns the stored table."""
+    rejected bars with their reason and recording the load's counts; returns the stored table.
+
+    Running the same load again, or resuming it after a stop, inserts only keys still missing."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "history_backfill")
-    P.load_prices(spark, t.bars, t.instruments, f"{run}/prices", f"{run}/quarantine", start, end, "backfill")
-    P.load_prices(spark, t.bars, t.instruments, f"{run}/prices", f"{run}/quarantine", start, end, "resume")
+    result = P.load_prices(spark, t.bars, t.instruments, f"{run}/prices", f"{run}/quarantine", start, end,
+                           "backfill")
+    result.audit.write.mode("append").parquet(f"{run}/load_audit")
     return P.read_store(spark, f"{run}/prices")
 
 

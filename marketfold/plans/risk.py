@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketfold.operators import panel as M
 from marketfold.plans import common
-from marketfold.session import new_run_dir
+from marketfold.session import materialize, new_run_dir
 from marketfold.sources.csv_io import write_csv, write_matrix_csv
 from marketfold.sources.tables import Tables
 
@@ -56,8 +56,8 @@ def correlation_run(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise correlation over panel dates for every pair of instruments with a return; also written
     as a wide CSV matrix whose first column labels the row."""
     p = build_panel(Tables(spark, base))
-    corr = M.correlation(p.panel, p.returns.select("name"))
-    names = [r["name"] for r in M.name_index(p.returns.select("name")).orderBy("idx").collect()]
+    corr = materialize(M.correlation(p.panel, p.returns.select("name")))
+    names = sorted(r["name_a"] for r in corr.select("name_a").distinct().collect())
     write_matrix_csv(corr, new_run_dir(spark, "correlation") + "/correlation_matrix.csv",
                      "name_a", "name_b", "corr", names)
     return corr

@@ -50,14 +50,18 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return _BOUND_CHECKS[key]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared storage folder and continue from it.
 
     Used for intermediate tables that a job reads several times (scalar subqueries, size checks,
-    several joins): the lineage is cut, and a lost executor costs a re-read, not a recomputation.
+    several joins): the plan runs once, the lineage is cut, and a lost executor costs a re-read of
+    the written files, not a recomputation. (``Dataset.checkpoint`` would evaluate an uncached plan
+    twice.)
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:

@@ -27,7 +27,7 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instrumen
     stored = P._read_if_exists(spark, store_path)
     if stored is not None:
         winners = winners.join(stored.select("name", "date"), ["name", "date"], "left_anti")
-    # Checkpointed, not cached: the rows are defined by an anti-join against the store, and a cached
+    # Written out first, not cached: the rows are defined by an anti-join against the store, and a cached
     # plan that reads the store would be re-evaluated (to nothing) once the store is appended to.
     new_rows = materialize(winners.withColumn("year", F.year("date")))
     if new_rows.isEmpty():
