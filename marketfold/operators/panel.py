@@ -1,30 +1,32 @@
 """The return panel and its moments: coverage rules, means, covariance and correlation.
 
-The panel stays long, ``(name, date, daily_return)``. Pairwise moments come from partial Gram
-matrices: the panel is hash-partitioned by date and sorted, each task folds its dates into dense
-per-pair sums with NumPy (``n``, ``Σa``, ``Σb``, ``Σa²``, ``Σb²``, ``Σab`` over shared dates), and Spark
-adds the partial sums per pair. Shuffle volume is tasks × pairs, not dates × pairs as a self-join on
-date would give, and no task ever holds more than one Arrow batch plus one date.
-
-Square outputs (every ordered pair) are built on an indexed list of the names, which is size-checked:
-a matrix output is quadratic in the number of instruments by definition.
+The panel stays long, ``(name, date, daily_return)``. Pairwise moments come from a blocked Gram
+product: names are hashed into blocks and dates into chunks, each (chunk, block pair) group is folded
+into dense per-pair sums with NumPy (``n``, ``Σa``, ``Σb``, ``Σa²``, ``Σb²``, ``Σab`` over shared dates),
+and Spark adds the partial sums per pair. No self-join on date emits pairs row by row, and no task
+holds more than two name blocks of one date chunk.
+
+Long pair outputs (every ordered pair) are generated from a distributed name index. Wide outputs
+(one column per instrument) and dense solver models are size-checked against MAX_MATRIX_NAMES.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold.session import require_bounded
+from marketfold.functions.ids import consecutive_ids
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, require_bounded
 
 DATE_COVERAGE = 0.7
 ASSET_COVERAGE = 0.8
-# Largest number of instruments a square matrix output or a dense solver model may have.
+# Largest number of instruments a wide matrix output (one column per name) or a dense solver model
+# may have.
 MAX_MATRIX_NAMES = 4000
 
 PAIR_SCHEMA = T.StructType([
@@ -68,102 +70,97 @@ def mean_returns(panel: DataFrame, dates: DataFrame, assets: DataFrame) -> DataF
 # ---------------------------------------------------------------------------------------------
 # Pairwise sums
 
-
-class _PairSums:
-    """Dense per-pair sums over the dates one task has seen; grows as new names appear."""
-
-    def __init__(self):
-        self.index: dict[str, int] = {}
-        self.mats = {k: np.zeros((0, 0)) for k in ("n", "sa", "saa", "sab")}
-
-    def _grow(self, names) -> np.ndarray:
-        for nm in names:
-            if nm not in self.index:
-                self.index[nm] = len(self.index)
-        size = len(self.index)
-        for k, m in self.mats.items():
-            if m.shape[0] < size:
-                bigger = np.zeros((size, size))
-                bigger[: m.shape[0], : m.shape[1]] = m
-                self.mats[k] = bigger
-        return np.array([self.index[nm] for nm in names], dtype=np.int64)
-
-    def add(self, chunk: pd.DataFrame) -> None:
-        if chunk.empty:
-            return
-        wide = chunk.pivot(index="date", columns="name", values="r")
-        idx = self._grow(list(wide.columns))
-        x = wide.to_numpy(dtype=float)
-        present = ~np.isnan(x)
-        m = present.astype(float)
-        x0 = np.where(present, x, 0.0)
-        cell = np.ix_(idx, idx)
-        self.mats["n"][cell] += m.T @ m
-        self.mats["sa"][cell] += x0.T @ m
-        self.mats["saa"][cell] += (x0 * x0).T @ m
-        self.mats["sab"][cell] += x0.T @ x0
-
-    def rows(self) -> pd.DataFrame:
-        names = np.array(sorted(self.index, key=self.index.get), dtype=object)
-        n = self.mats["n"]
-        a, b = np.nonzero(n > 0)
-        sa, saa = self.mats["sa"], self.mats["saa"]
-        return pd.DataFrame({
-            "name_a": names[a], "name_b": names[b], "n": n[a, b].astype(np.int64),
-            "sa": sa[a, b], "sb": sa[b, a], "saa": saa[a, b], "sbb": saa[b, a],
-            "sab": self.mats["sab"][a, b]})
-
-
-def _fold_dates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold date-sorted rows into pair sums, one complete date group at a time."""
-    acc = _PairSums()
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf["date"].iloc[-1]
-        done = pdf["date"] != last
-        acc.add(pdf[done])
-        carry = pdf[~done]
-    if carry is not None:
-        acc.add(carry)
-    if acc.index:
-        yield acc.rows()
-
-
-def pair_sums(panel: DataFrame) -> DataFrame:
+# Names per block of the pairwise layout: one task folds the returns of two name blocks over one
+# chunk of dates and emits at most 2 * BLOCK_NAMES² pair rows.
+BLOCK_NAMES = 1000
+# Largest number of (date, name) cells one pairwise task holds at once.
+TASK_CELLS = 4_000_000
+
+
+def _gram_block(key, pdf):
+    """Pair sums of one (date chunk, block a, block b) group: names of block a against names of
+    block b over the group's dates, both orders when the blocks differ."""
+    bi, bj = int(key[1]), int(key[2])
+    wide = pdf.pivot(index="date", columns="name", values="r")
+    names = wide.columns.to_numpy(dtype=object)
+    block = pdf.drop_duplicates("name").set_index("name")["block"].reindex(wide.columns).to_numpy()
+    x = wide.to_numpy(dtype=float)
+    m = (~np.isnan(x)).astype(float)
+    x0 = np.where(m > 0, x, 0.0)
+    ia, ib = np.flatnonzero(block == bi), np.flatnonzero(block == bj)
+    xa, ma, xb, mb = x0[:, ia], m[:, ia], x0[:, ib], m[:, ib]
+    n = ma.T @ mb
+    sums = {"sa": xa.T @ mb, "sb": ma.T @ xb, "saa": (xa * xa).T @ mb, "sbb": ma.T @ (xb * xb), "sab": xa.T @ xb}
+    r, c = np.nonzero(n > 0)
+    parts = [pd.DataFrame({"name_a": names[ia[r]], "name_b": names[ib[c]], "n": n[r, c].astype(np.int64),
+                           **{k: v[r, c] for k, v in sums.items()}})]
+    if bi != bj:
+        parts.append(pd.DataFrame({
+            "name_a": names[ib[c]], "name_b": names[ia[r]], "n": n[r, c].astype(np.int64),
+            "sa": sums["sb"][r, c], "sb": sums["sa"][r, c], "saa": sums["sbb"][r, c],
+            "sbb": sums["saa"][r, c], "sab": sums["sab"][r, c]}))
+    return pd.concat(parts, ignore_index=True)
+
+
+def pair_sums(panel: DataFrame, block_names: int = BLOCK_NAMES, task_cells: int = TASK_CELLS) -> DataFrame:
     """Per ordered pair of instruments sharing at least one date: shared-date count and the sums
-    ``sa, sb, saa, sbb, sab`` of their returns over those dates."""
-    rows = (panel.select("name", "date", F.col("daily_return").alias("r"))
-            .repartition("date").sortWithinPartitions("date"))
-    partial = rows.mapInPandas(_fold_dates, PAIR_SCHEMA)
+    ``sa, sb, saa, sbb, sab`` of their returns over those dates.
+
+    Blocked layout of the Gram product ``XᵀX`` of the dates x names panel: names are hashed into
+    ``B = ⌈N / block_names⌉`` blocks and dates into ``C`` chunks, each return row is sent to the ``B``
+    block pairs its block takes part in, and every (chunk, block pair) group is one dense NumPy fold of
+    at most ``task_cells`` cells. Spark then adds the chunks' partial sums per pair. No task holds
+    more than two blocks of one date chunk, whatever the number of instruments, and the sizes come
+    from HyperLogLog estimates, so planning costs one map-side pass.
+    """
+    spark = panel.sparkSession
+    est = panel.agg(F.approx_count_distinct("name").alias("names"),
+                    F.approx_count_distinct("date").alias("dates")).first()
+    n_names, n_dates = int(est["names"] or 0), int(est["dates"] or 0)
+    blocks = max(1, math.ceil(n_names / block_names))
+    width = max(1, min(n_names, 2 * block_names))
+    block_pairs = blocks * (blocks + 1) // 2
+    slots = max(spark.sparkContext.defaultParallelism, 1)
+    chunks = max(math.ceil(n_dates * width / task_cells), math.ceil(slots / block_pairs))
+    chunks = max(1, min(chunks, max(n_dates, 1)))
+    rows = panel.select(
+        "name", "date", F.col("daily_return").alias("r"),
+        F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
+    spread = (rows.select("*", other.alias("other"))
+              .select("chunk", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"),
+                      "name", "date", "r", "block"))
+    partial = spread.groupBy("chunk", "bi", "bj").applyInPandas(_gram_block, PAIR_SCHEMA)
     return partial.groupBy("name_a", "name_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
 
 
-def name_index(names: DataFrame, column: str = "name") -> DataFrame:
-    """``(idx, name)`` for the distinct names in ascending order, checked against MAX_MATRIX_NAMES.
-
-    The list is a dimension (one row per instrument); it is built on the driver after the size check
-    and is small enough to broadcast.
-    """
-    spark = names.sparkSession
+def matrix_names(names: DataFrame, column: str = "name") -> list[str]:
+    """The distinct names of a wide or dense matrix output, ascending, checked against
+    MAX_MATRIX_NAMES (such an output has one column per name)."""
     distinct = names.select(F.col(column).alias("name")).distinct()
-    require_bounded(distinct, MAX_MATRIX_NAMES, "instrument list for a square matrix")
-    ordered = sorted(r["name"] for r in distinct.collect())
-    return spark.createDataFrame(list(enumerate(ordered)), "idx long, name string")
+    require_bounded(distinct, MAX_MATRIX_NAMES, "instrument list for a wide matrix")
+    return sorted(r["name"] for r in distinct.collect())
+
+
+def name_index(names: DataFrame, column: str = "name") -> DataFrame:
+    """``(idx, name)`` for the distinct names, ``idx`` = 0, 1, ... in ascending name order, numbered
+    in parallel over range partitions (written once, so every reader sees the same numbering)."""
+    distinct = names.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
+    return consecutive_ids(distinct, "name", base=-1, id_col="idx").select("idx", "name")
 
 
 def pair_grid(index: DataFrame) -> DataFrame:
     """Every ordered pair ``(name_a, name_b)`` of an indexed name list, generated by ``spark.range``
-    over ``N * N`` ids and two broadcast lookups (no cross join)."""
+    over ``N * N`` ids and two lookups on the index (broadcast while it is within the dimension
+    bound; no cross join)."""
     spark = index.sparkSession
     n = index.count()
     ids = spark.range(0, n * n)
-    a = F.broadcast(index.select(F.col("idx").alias("ia"), F.col("name").alias("name_a")))
-    b = F.broadcast(index.select(F.col("idx").alias("ib"), F.col("name").alias("name_b")))
+    lookup = broadcast_bounded(index, DIMENSION_ROWS)
+    a = lookup.select(F.col("idx").alias("ia"), F.col("name").alias("name_a"))
+    b = lookup.select(F.col("idx").alias("ib"), F.col("name").alias("name_b"))
     return (ids.select((F.col("id") / n).cast("long").alias("ia"), (F.col("id") % n).alias("ib"))
             .join(a, "ia").join(b, "ib").select("name_a", "name_b"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketfold.operators import panel as M
 from marketfold.plans import common
-from marketfold.session import materialize, new_run_dir
+from marketfold.session import is_bounded, materialize, new_run_dir
 from marketfold.sources.csv_io import write_csv, write_matrix_csv
 from marketfold.sources.tables import Tables
 
@@ -57,17 +57,20 @@ def correlation_run(spark: SparkSession, base: str) -> DataFrame:
     as a wide CSV matrix whose first column labels the row."""
     p = build_panel(Tables(spark, base))
     corr = materialize(M.correlation(p.panel, p.returns.select("name")))
-    names = sorted(r["name_a"] for r in corr.select("name_a").distinct().collect())
-    write_matrix_csv(corr, new_run_dir(spark, "correlation") + "/correlation_matrix.csv",
-                     "name_a", "name_b", "corr", names)
+    run = new_run_dir(spark, "correlation")
+    if is_bounded(corr.select("name_a").distinct(), M.MAX_MATRIX_NAMES):
+        write_matrix_csv(corr, run + "/correlation_matrix.csv", "name_a", "name_b", "corr",
+                         M.matrix_names(corr, "name_a"))
+    else:
+        # Too many instruments for one column each: the matrix is written in its long form.
+        write_csv(corr, run + "/correlation_pairs.csv")
     return corr
 
 
 def returns_pivot_export(spark: SparkSession, base: str) -> DataFrame:
     """The return panel as a wide date x instrument table with sorted axes, written as CSV."""
     p = build_panel(Tables(spark, base))
-    names = [r["name"] for r in M.name_index(p.panel.select("name")).orderBy("idx").collect()]
-    wide = M.returns_pivot(p.panel, names)
+    wide = M.returns_pivot(p.panel, M.matrix_names(p.panel))
     write_csv(wide, new_run_dir(spark, "returns_pivot") + "/returns_pivot.csv")
     return wide
 

@@ -99,6 +99,50 @@ def test_pair_sums_match_numpy(spark):
             assert got[(a, b)] == pytest.approx(np.cov(x, y)[0, 1], rel=1e-9, abs=1e-15)
 
 
+@pytest.mark.parametrize("block_names,task_cells", [(2, 40), (3, 1_000_000), (1, 7)])
+def test_blocked_pair_sums_match_brute_force(spark, block_names, task_cells):
+    # Made-up returns: seven names with holes, one name on a single date, one pair with no shared date.
+    rng = np.random.default_rng(11)
+    rows = []
+    for d in range(40):
+        day = D(2024, 3, 1) + dt.timedelta(days=d)
+        for k in range(5):
+            if rng.random() > 0.3:
+                rows.append((f"n{k}", day, float(rng.normal(0, 0.02))))
+        rows.append(("early" if d < 20 else "late", day, float(rng.normal(0, 0.01))))
+    rows.append(("single", D(2024, 3, 5), 0.5))
+    panel = spark.createDataFrame(rows, "name string, date date, daily_return double").repartition(5)
+    got = {(r["name_a"], r["name_b"]): r for r in
+           M.pair_sums(panel, block_names=block_names, task_cells=task_cells).collect()}
+    by = {}
+    for n, d, r in rows:
+        by.setdefault(n, {})[d] = r
+    expected = 0
+    for a in by:
+        for b in by:
+            shared = set(by[a]) & set(by[b])
+            if not shared:
+                assert (a, b) not in got
+                continue
+            expected += 1
+            row = got[(a, b)]
+            x = np.array([by[a][d] for d in sorted(shared)])
+            y = np.array([by[b][d] for d in sorted(shared)])
+            assert row["n"] == len(shared)
+            for col, want in (("sa", x.sum()), ("sb", y.sum()), ("saa", (x * x).sum()),
+                              ("sbb", (y * y).sum()), ("sab", (x * y).sum())):
+                assert row[col] == pytest.approx(want, rel=1e-9, abs=1e-15)
+    assert len(got) == expected
+
+
+def test_name_index_is_consecutive_and_sorted(spark):
+    names = spark.createDataFrame([(f"x{i:03d}",) for i in range(57)] + [("x001",), (None,)], "name string")
+    idx = [(r["idx"], r["name"]) for r in M.name_index(names.repartition(6)).orderBy("idx").collect()]
+    assert idx == list(enumerate(f"x{i:03d}" for i in range(57)))
+    grid = M.pair_grid(M.name_index(names))
+    assert grid.count() == 57 * 57 and grid.distinct().count() == 57 * 57
+
+
 def test_first_write_wins_and_last_write_wins(spark, scratch):
     instruments = instruments_df(spark, ["A"])
     early, late = TS(2024, 1, 2), TS(2024, 1, 5)
