@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketfold.operators import optimize as O
 from marketfold.operators import panel as M
 from marketfold.plans.risk import Panel, build_panel
-from marketfold.session import new_run_dir
+from marketfold.session import materialize, new_run_dir
 from marketfold.sources.csv_io import write_csv
 from marketfold.sources.tables import Tables
 
@@ -147,8 +147,8 @@ def market_scoped_optimisation(spark: SparkSession, base: str, markets: list[str
 
 
 def portfolio_optimization_run(spark: SparkSession, base: str, candidates: int = 10_000) -> DataFrame:
-    """The batch optimisation run. Writes the default weights, one allocation file per risk profile
-    and the candidate cloud; returns one summary row per portfolio built (kind, return and risk in
+    """The batch optimisation run. Writes the default weights, the allocation of each risk profile
+    (``portfolios/profile=<name>``) and the candidate cloud; returns one summary row per portfolio built (kind, return and risk in
     percent, Sharpe ratio, holdings above 0.5%)."""
     t = Tables(spark, base)
     model = filled_model(spark, t)
@@ -157,10 +157,11 @@ def portfolio_optimization_run(spark: SparkSession, base: str, candidates: int =
     write_csv(weights, f"{run}/optimal_weights.csv")
     summary, allocation = profile_portfolios(spark, model, t.risk_profiles)
     allocation = allocation.persist()
-    for row in t.risk_profiles.select("profile").collect():
-        prof = row["profile"]
-        (allocation.where(F.col("profile") == prof).select(F.col("name").alias("stock"), "weight")
-         .orderBy(F.desc("weight"), "stock").transform(lambda d: write_csv(d, f"{run}/portfolio_{prof.lower()}.csv") or d))
+    # One allocation file per risk profile, largest weight first, in a single partitioned write.
+    (allocation.select("profile", F.col("name").alias("stock"), "weight")
+     .repartition("profile").sortWithinPartitions("profile", F.desc("weight"), "stock")
+     .write.mode("overwrite").partitionBy("profile").option("header", True).option("escape", '"')
+     .csv(f"{run}/portfolios"))
     cands = O.candidate_portfolios(spark, model, candidates)
     write_csv(cands, f"{run}/efficient_frontier.csv")
     long_w = weights.select("name", F.col("max_sharpe_wt").alias("max_sharpe"), F.col("min_var_wt").alias("min_variance"))
@@ -172,7 +173,7 @@ def portfolio_optimization_run(spark: SparkSession, base: str, candidates: int =
         "portfolio", F.round(100 * F.col("ret"), 2).alias("ret_pct"), F.round(100 * F.col("risk"), 2).alias("risk_pct"),
         F.round("sharpe", 4).alias("sharpe"), "holdings")
     out = default_summary.unionByName(summary.withColumnRenamed("profile", "portfolio"))
-    result = spark.createDataFrame(out.collect(), out.schema)
+    result = materialize(out, "optimisation_summary")
     weights.unpersist()
     allocation.unpersist()
     return result

@@ -127,3 +127,26 @@ def test_python_model_hook(spark):
                                    "article_id long, full_text string, text string")
     out = {r["article_id"]: (r["label"], r["score"]) for r in C.classify_with(inputs, factory).collect()}
     assert out == {1: ("positive", 0.9), 2: ("neutral", 0.6)}
+
+
+def test_optimisation_run_writes_one_allocation_per_profile(spark, data_root):
+    from marketfold.plans import optimisation
+    from marketfold.session import storage_root
+
+    base = os.path.join(data_root, "sf0.01")
+    summary = {r["portfolio"]: r for r in optimisation.portfolio_optimization_run(spark, base, candidates=200).collect()}
+    profiles = {r["profile"]: r for r in optimisation.risk_profile_portfolios(spark, base).collect()}
+    assert {"max_sharpe", "min_variance"} | set(profiles) == set(summary)
+    for prof, row in profiles.items():
+        assert (summary[prof]["ret_pct"], summary[prof]["risk_pct"], summary[prof]["holdings"]) == (
+            row["ret_pct"], row["risk_pct"], row["holdings"])
+    runs = sorted(os.listdir(f"{storage_root(spark)}/optimisation"),
+                  key=lambda d: os.path.getmtime(f"{storage_root(spark)}/optimisation/{d}"))
+    folder = f"{storage_root(spark)}/optimisation/{runs[-1]}/portfolios"
+    written = spark.read.option("header", True).option("inferSchema", True).csv(folder)
+    assert {r["profile"] for r in written.select("profile").distinct().collect()} == set(profiles)
+    for prof in profiles:
+        part = [f for f in os.listdir(f"{folder}/profile={prof}") if f.endswith(".csv")]
+        assert len(part) == 1
+        weights = [float(line.split(",")[1]) for line in open(f"{folder}/profile={prof}/{part[0]}").read().split("\n")[1:] if line]
+        assert weights == sorted(weights, reverse=True) and sum(weights) == pytest.approx(100, abs=0.5)
