@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.functions.ids import consecutive_ids
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded, require_bounded
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, require_bounded, to_pandas
 
 DATE_COVERAGE = 0.7
 ASSET_COVERAGE = 0.8
@@ -251,7 +251,7 @@ def filled_moments(panel: DataFrame, dates: DataFrame, assets: DataFrame) -> tup
     require_bounded(assets.select("name"), MAX_MATRIX_NAMES, "panel assets for a dense model")
     t = dates.count()
     kept = panel.join(assets.select("name"), "name", "left_semi")
-    pdf = pair_sums(kept).toPandas()
+    pdf = to_pandas(pair_sums(kept))
     names = sorted(pdf.loc[pdf["name_a"] == pdf["name_b"], "name_a"])
     if not names:
         return [], np.zeros(0), np.zeros((0, 0))
@@ -267,7 +267,7 @@ def pairwise_moments(panel: DataFrame) -> tuple[list[str], np.ndarray, np.ndarra
     """Mean of present returns and pairwise covariance (undefined cells as 0) of every instrument
     with a panel return, as NumPy arrays, from one collected pair-sums pass."""
     require_bounded(panel.select("name").distinct(), MAX_MATRIX_NAMES, "panel instruments for a dense model")
-    pdf = pair_sums(panel).toPandas()
+    pdf = to_pandas(pair_sums(panel))
     names = sorted(pdf.loc[pdf["name_a"] == pdf["name_b"], "name_a"])
     if not names:
         return [], np.zeros(0), np.zeros((0, 0))

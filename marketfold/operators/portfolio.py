@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, to_pandas
 
 OTHERS = "Others"
 INVESTMENT = 100_000
@@ -259,7 +259,7 @@ def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumul
     day_list = [r[0] for r in dates.select(F.unix_date("date")).orderBy(1).collect()]
     pos_day = {d: i for i, d in enumerate(day_list)}
     pos_name = {nm: i for i, nm in enumerate(names)}
-    cells = panel.select(F.unix_date("date").alias("day"), "name", "daily_return").toPandas()
+    cells = to_pandas(panel.select(F.unix_date("date").alias("day"), "name", "daily_return"))
     matrix = np.zeros((len(day_list), len(names)))
     matrix[cells["day"].map(pos_day).to_numpy(), cells["name"].map(pos_name).to_numpy()] = cells["daily_return"]
     panel_bc = spark.sparkContext.broadcast((np.asarray(day_list, dtype=np.int64), matrix))

@@ -73,3 +73,16 @@ def require_bounded(df: DataFrame, max_rows: int, what: str) -> None:
     """Fail clearly when a table that must be shipped to every task is larger than ``max_rows``."""
     if not is_bounded(df, max_rows):
         raise ValueError(f"{what} has more than {max_rows} rows; raise the limit or split the job")
+
+
+def to_pandas(df: DataFrame):
+    """Collect a size-checked table to the driver as a pandas frame through Arrow record batches
+    (not row by row), restoring the session's Arrow setting afterwards."""
+    spark = df.sparkSession
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return df.toPandas()
+    finally:
+        spark.conf.set(key, before)
