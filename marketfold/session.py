@@ -19,14 +19,12 @@ def storage_root(spark: SparkSession) -> str:
     Uses the cluster's ``spark.checkpoint.dir``. Where that is unset (a local session, a test) the
     session's warehouse folder is used and registered as the checkpoint folder too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # spark.checkpoint.dir cannot be changed on a running session; register the folder instead.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketfold"
-        spark.conf.set("spark.checkpoint.dir", root)
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
+        spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -18,7 +18,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketfold-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketfold-test-"))
     yield session
 
 
