@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.functions.ids import consecutive_ids
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded, require_bounded, to_pandas
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, is_bounded, require_bounded, to_pandas
 
 DATE_COVERAGE = 0.7
 ASSET_COVERAGE = 0.8
@@ -144,10 +144,18 @@ def matrix_names(names: DataFrame, column: str = "name") -> list[str]:
     return sorted(r["name"] for r in distinct.collect())
 
 
-def name_index(names: DataFrame, column: str = "name") -> DataFrame:
-    """``(idx, name)`` for the distinct names, ``idx`` = 0, 1, ... in ascending name order, numbered
-    in parallel over range partitions (written once, so every reader sees the same numbering)."""
+def name_index(names: DataFrame, column: str = "name", driver_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """``(idx, name)`` for the distinct names, ``idx`` = 0, 1, ... in ascending name order.
+
+    A list proven to hold at most ``driver_rows`` names (a dimension) is numbered on the driver;
+    a longer one is numbered in parallel over range partitions and written once, so every reader
+    sees the same numbering.
+    """
     distinct = names.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
+    if is_bounded(distinct, driver_rows):
+        # Python's code-point order equals Spark's binary (UTF-8 byte) order of strings.
+        ordered = sorted(r["name"] for r in distinct.collect())
+        return names.sparkSession.createDataFrame(list(enumerate(ordered)), "idx long, name string")
     return consecutive_ids(distinct, "name", base=-1, id_col="idx").select("idx", "name")
 
 

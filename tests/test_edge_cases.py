@@ -135,10 +135,16 @@ def test_blocked_pair_sums_match_brute_force(spark, block_names, task_cells):
     assert len(got) == expected
 
 
-def test_name_index_is_consecutive_and_sorted(spark):
-    names = spark.createDataFrame([(f"x{i:03d}",) for i in range(57)] + [("x001",), (None,)], "name string")
-    idx = [(r["idx"], r["name"]) for r in M.name_index(names.repartition(6)).orderBy("idx").collect()]
-    assert idx == list(enumerate(f"x{i:03d}" for i in range(57)))
+@pytest.mark.parametrize("driver_rows", [1000, 10])
+def test_name_index_is_consecutive_and_sorted(spark, driver_rows):
+    # Made-up names, with a repeat, a NULL and non-ASCII names that must sort like Spark sorts.
+    raw = [f"x{i:03d}" for i in range(57)] + ["x001", None, "\u00e9t\u00e9", "\u4e2d\u6587", "Zed"]
+    names = spark.createDataFrame([(n,) for n in raw], "name string")
+    idx = [(r["idx"], r["name"]) for r in
+           M.name_index(names.repartition(6), driver_rows=driver_rows).orderBy("idx").collect()]
+    spark_order = [r["name"] for r in names.where(F.col("name").isNotNull()).distinct().orderBy("name").collect()]
+    assert idx == list(enumerate(spark_order))
+    names = spark.createDataFrame([(f"x{i:03d}",) for i in range(57)], "name string")
     grid = M.pair_grid(M.name_index(names))
     assert grid.count() == 57 * 57 and grid.distinct().count() == 57 * 57
 
