@@ -195,7 +195,7 @@ def covariance_filled(panel: DataFrame, dates: DataFrame, assets: DataFrame,
     ``Σa`` over all of a's dates, so the filled grid is never built.
     """
     t = dates.select(F.count(F.lit(1))).scalar()
-    kept = panel.join(assets.select("name"), "name", "left_semi")
+    kept = panel.join(broadcast_bounded(assets.select("name"), DIMENSION_ROWS), "name", "left_semi")
     sums = pair_sums(kept) if sums is None else sums
     totals = kept.groupBy("name").agg(F.sum("daily_return").alias("s"))
     grid = pair_grid(name_index(assets))
@@ -258,7 +258,7 @@ def filled_moments(panel: DataFrame, dates: DataFrame, assets: DataFrame) -> tup
     """
     require_bounded(assets.select("name"), MAX_MATRIX_NAMES, "panel assets for a dense model")
     t = dates.count()
-    kept = panel.join(assets.select("name"), "name", "left_semi")
+    kept = panel.join(broadcast_bounded(assets.select("name"), DIMENSION_ROWS), "name", "left_semi")
     pdf = to_pandas(pair_sums(kept))
     names = sorted(pdf.loc[pdf["name_a"] == pdf["name_b"], "name_a"])
     if not names:

@@ -8,6 +8,7 @@ portfolios costs one pass over the holdings instead of a P x N x N join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,7 +99,7 @@ def exposure(holdings: DataFrame, instruments: DataFrame) -> DataFrame:
 def holding_contributions(holdings: DataFrame, stats: DataFrame) -> DataFrame:
     """Each distinct holding with its instrument's annual return and risk (percent) and its
     contribution ``weight_pct / 100 * ann_return`` to the portfolio's expected return."""
-    s = stats.select("name", "ann_return", "ann_risk")
+    s = broadcast_bounded(stats.select("name", "ann_return", "ann_risk"), DIMENSION_ROWS)
     return (distinct_holdings(holdings).select("portfolio_id", "name", "weight_pct")
             .join(s, "name", "left")
             .select("portfolio_id", "name", "weight_pct", "ann_return", "ann_risk",
@@ -183,7 +184,7 @@ def portfolio_metrics(holdings: DataFrame, names: list[str], mu: np.ndarray, sig
 def backtest_weights(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """Summed distinct holdings restricted to instruments with a panel return, rescaled to sum to 1
     per portfolio. Portfolios left with nothing drop out."""
-    in_panel = panel.select("name").distinct()
+    in_panel = broadcast_bounded(panel.select("name").distinct(), DIMENSION_ROWS)
     w = summed_weights(holdings).join(in_panel, "name", "left_semi")
     total = F.sum("weight_pct").over(Window.partitionBy("portfolio_id"))
     return (w.select("portfolio_id", "name", F.try_divide(F.col("weight_pct"), total).alias("w"))
@@ -214,7 +215,8 @@ def cumulative(series: DataFrame, key: str, value: str) -> DataFrame:
     return series.select(key, "date", (100.0 * (F.product(1.0 + F.col(value)).over(w) - 1.0)).alias("cum_return_pct"))
 
 
-# Largest return panel (dates x instruments) the dense back-test broadcasts; beyond it the join path runs.
+# Largest return panel (dates x instruments) the dense back-test broadcasts; beyond it the blocked
+# product runs.
 DENSE_PANEL_CELLS = 20_000_000
 
 BACKTEST_SCHEMA = T.StructType([
@@ -245,7 +247,7 @@ def _backtest_fn(panel_bc, cumulative: bool):
 def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumulative: bool = False,
                    max_cells: int = DENSE_PANEL_CELLS) -> DataFrame | None:
     """The back-test as one matrix product per batch of portfolios, or None when the panel is too
-    large to broadcast (the caller then uses ``portfolio_backtest``).
+    large to broadcast (the caller then uses ``backtest_blocked``).
 
     The zero-filled panel (dates x instruments) is size-checked and broadcast; each portfolio's
     weights travel as one array row, and a task turns a batch of portfolios into their daily (or
@@ -268,3 +270,61 @@ def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumul
               .groupBy("portfolio_id").agg(F.collect_list("idx").alias("idx"), F.collect_list("w").alias("w")))
     out = packed.mapInPandas(_backtest_fn(panel_bc, cumulative), BACKTEST_SCHEMA)
     return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
+
+
+# Portfolios per batch, and panel cells (dates x instruments) per date chunk, of the blocked back-test.
+BLOCK_PORTFOLIOS = 2000
+BLOCK_PANEL_CELLS = 4_000_000
+
+
+def _block_product(weights: pd.DataFrame, returns: pd.DataFrame) -> pd.DataFrame:
+    """Daily returns of one batch of portfolios on one chunk of dates: ``Σ w · r`` per (portfolio,
+    day), holes as 0. Holdings gather their instrument's column of the chunk, so the batch's weights
+    are never expanded to a dense portfolios x instruments matrix."""
+    if weights.empty or returns.empty:
+        return pd.DataFrame({f.name: [] for f in BACKTEST_SCHEMA.fields})
+    wide = returns.pivot(index="day", columns="name", values="r").fillna(0.0)
+    days = wide.index.to_numpy(dtype=np.int32)
+    col = wide.columns.get_indexer(weights["name"])
+    portfolios, slot = np.unique(weights["portfolio_id"].to_numpy(dtype=np.int64), return_inverse=True)
+    out = np.zeros((len(days), len(portfolios)))
+    keep = col >= 0
+    if keep.any():
+        contrib = wide.to_numpy()[:, col[keep]] * weights["w"].to_numpy(dtype=float)[keep]
+        np.add.at(out.T, slot[keep], contrib.T)
+    return pd.DataFrame({"portfolio_id": np.repeat(portfolios, len(days)),
+                         "day": np.tile(days, len(portfolios)),
+                         "value": out.T.ravel()})
+
+
+def backtest_blocked(weights: DataFrame, panel: DataFrame, block_portfolios: int = BLOCK_PORTFOLIOS,
+                     chunk_cells: int = BLOCK_PANEL_CELLS) -> DataFrame:
+    """The back-test ``W · Rᵀ`` as a blocked product, for panels too large to broadcast.
+
+    Portfolios are hashed into batches of about ``block_portfolios`` and panel dates into chunks of
+    at most ``chunk_cells`` cells; each batch's weights meet each chunk's returns in one cogrouped
+    task. Shuffle volume is holdings x chunks plus panel cells x batches, instead of holdings x dates
+    for a join on the instrument, and no task holds more than one chunk and one batch. Output rows
+    ``(portfolio_id, date, value)`` cover every date of the panel; sizes come from HyperLogLog
+    estimates.
+    """
+    spark = weights.sparkSession
+    est = panel.agg(F.approx_count_distinct("name").alias("names"),
+                    F.approx_count_distinct("date").alias("dates")).first()
+    n_names, n_dates = int(est["names"] or 0), int(est["dates"] or 0)
+    n_portfolios = int(weights.agg(F.approx_count_distinct("portfolio_id")).first()[0] or 0)
+    batches = max(1, math.ceil(n_portfolios / block_portfolios))
+    chunks = max(1, math.ceil(n_dates * max(n_names, 1) / chunk_cells))
+    slots = max(spark.sparkContext.defaultParallelism, 1)
+    chunks = max(1, min(max(n_dates, 1), max(chunks, math.ceil(slots / batches))))
+    w = weights.select(
+        F.pmod(F.xxhash64("portfolio_id"), F.lit(batches)).alias("batch"),
+        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")).alias("chunk"),
+        F.col("portfolio_id").cast("long").alias("portfolio_id"), "name", "w")
+    r = panel.select(
+        F.explode(F.sequence(F.lit(0), F.lit(batches - 1)).cast("array<long>")).alias("batch"),
+        F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"),
+        F.unix_date("date").alias("day"), "name", F.col("daily_return").alias("r"))
+    out = (w.groupBy("batch", "chunk").cogroup(r.groupBy("batch", "chunk"))
+           .applyInPandas(_block_product, BACKTEST_SCHEMA))
+    return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")

@@ -52,14 +52,14 @@ def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Daily in-sample return of every saved portfolio on every panel date: the dense matrix path
-    when the panel fits the broadcast bound, else the join path."""
+    when the panel fits the broadcast bound, else the blocked product."""
     t = Tables(spark, base)
     p = build_panel(t)
     weights = PF.backtest_weights(t.holdings, p.panel)
     dense = PF.backtest_dense(weights, p.panel, p.dates)
     if dense is not None:
         return dense.withColumnRenamed("value", "port_return")
-    return PF.portfolio_backtest(weights, p.panel, p.dates)
+    return PF.backtest_blocked(weights, p.panel).withColumnRenamed("value", "port_return")
 
 
 def cumulative_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -75,6 +75,6 @@ def cumulative_returns(spark: SparkSession, base: str) -> DataFrame:
         series = dense.select(F.col("portfolio_id").cast("string").alias("series"), "date",
                               F.col("value").alias("cum_return_pct"))
         return series.unionByName(bench_cum)
-    bt = PF.portfolio_backtest(weights, p.panel, p.dates)
-    series = bt.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("port_return").alias("r"))
+    bt = PF.backtest_blocked(weights, p.panel)
+    series = bt.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("value").alias("r"))
     return PF.cumulative(series, "series", "r").unionByName(bench_cum)

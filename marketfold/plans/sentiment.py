@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketfold.operators import classifier as C
 from marketfold.operators import sentiment as S
 from marketfold.operators.returns import ranked_ends
-from marketfold.session import new_run_dir
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, new_run_dir
 from marketfold.sources.csv_io import write_csv
 from marketfold.sources.tables import Tables
 
@@ -47,7 +47,8 @@ def top_headlines(spark: SparkSession, base: str) -> DataFrame:
 def recent_scores(t: Tables, recent: DataFrame) -> DataFrame:
     """Lexicon scores of the articles that appear in ``recent`` (all their landed rows are read, so an
     article scores the same as in the full article table)."""
-    needed = t.articles.join(recent.select("article_id").distinct(), "article_id", "left_semi")
+    needed = t.articles.join(broadcast_bounded(recent.select("article_id").distinct(), DIMENSION_ROWS),
+                             "article_id", "left_semi")
     return S.lexicon_sentiment(needed, t.lexicon)
 
 
@@ -107,7 +108,8 @@ def ensemble_scores(t: Tables) -> DataFrame:
     recent = S.recent_articles(t.articles, t.instruments)
     lex = recent_scores(t, recent)
     model, _ = fitted_classifier(t)
-    needed = t.articles.join(recent.select("article_id").distinct(), "article_id", "left_semi")
+    needed = t.articles.join(broadcast_bounded(recent.select("article_id").distinct(), DIMENSION_ROWS),
+                             "article_id", "left_semi")
     clf = C.classify(model, C.model_input(needed)).select(
         "article_id", S.classifier_compound(F.col("label"), F.col("score"), F.col("full_text")).alias("c"))
     per = (recent.join(lex.select("article_id", "compound"), "article_id", "left")

@@ -370,3 +370,30 @@ def test_consecutive_ids_across_partitions(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k")).repartition(9)
     rows = consecutive_ids(df, "k", 10, "rid").collect()
     assert sorted((r["k"], r["rid"]) for r in rows) == [(k, k + 11) for k in range(1000)]
+
+
+@pytest.mark.parametrize("block_portfolios,chunk_cells", [(1, 5), (2, 40), (1000, 10_000_000)])
+def test_blocked_backtest_matches_brute_force(spark, block_portfolios, chunk_cells):
+    # Made-up panel with holes, and portfolios including one whose only name has few returns.
+    rng = np.random.default_rng(5)
+    days = [D(2024, 5, 1) + dt.timedelta(days=d) for d in range(30)]
+    panel_rows = [(f"n{k}", day, float(rng.normal(0, 0.02))) for day in days for k in range(6)
+                  if rng.random() > 0.2 or k == 0]
+    panel_rows += [("sparse", days[3], 0.1), ("sparse", days[17], -0.05)]
+    weight_rows = [(pid, f"n{k}", float(rng.random())) for pid in range(1, 8) for k in range(6) if rng.random() > 0.4]
+    weight_rows += [(20, "sparse", 1.0), (21, "n0", 0.25), (21, "sparse", 0.75)]
+    panel = spark.createDataFrame(panel_rows, "name string, date date, daily_return double").repartition(4)
+    weights = spark.createDataFrame(weight_rows, "portfolio_id bigint, name string, w double")
+    got = {(r["portfolio_id"], r["date"]): r["value"] for r in
+           PF.backtest_blocked(weights, panel, block_portfolios=block_portfolios, chunk_cells=chunk_cells).collect()}
+    ret = {(n, d): r for n, d, r in panel_rows}
+    expected = {}
+    for pid in {p for p, _, _ in weight_rows}:
+        for day in days:
+            expected[(pid, day)] = sum(w * ret.get((n, day), 0.0) for p, n, w in weight_rows if p == pid)
+    assert set(got) == set(expected)
+    for key, value in expected.items():
+        assert got[key] == pytest.approx(value, rel=1e-12, abs=1e-15)
+    dates = panel.select("date").distinct()
+    joined = {(r["portfolio_id"], r["date"]): r["port_return"] for r in PF.portfolio_backtest(weights, panel, dates).collect()}
+    assert set(joined) == set(got)
