@@ -23,17 +23,22 @@ from marketfold.session import materialize
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instruments: DataFrame,
                  fx_rates: DataFrame, store_path: str, updates_path: str) -> None:
     classified = P.classify_bars(batch, instruments)
-    winners = P.to_stored(P.first_landed(classified.where(F.col("reason").isNull())))
+    loadable = P.to_stored(P.first_landed(classified.where(F.col("reason").isNull())))
+    # The touched instruments come from the batch's loadable bars, not from the rows this run inserts:
+    # a replay after the append but before the change set was written inserts nothing, yet must still
+    # write that change set. Recomputing returns from the store is idempotent.
+    touched = materialize(loadable.select("name").distinct())
+    if touched.isEmpty():
+        return
+    winners = loadable
     stored = P._read_if_exists(spark, store_path)
     if stored is not None:
         winners = winners.join(stored.select("name", "date"), ["name", "date"], "left_anti")
     # Written out first, not cached: the rows are defined by an anti-join against the store, and a cached
     # plan that reads the store would be re-evaluated (to nothing) once the store is appended to.
     new_rows = materialize(winners.withColumn("year", F.year("date")))
-    if new_rows.isEmpty():
-        return
-    new_rows.write.mode("append").partitionBy("year").parquet(store_path)
-    touched = new_rows.select("name").distinct()
+    if not new_rows.isEmpty():
+        new_rows.write.mode("append").partitionBy("year").parquet(store_path)
     history = P.read_store(spark, store_path).join(touched, "name", "left_semi")
     rets = R.daily_returns(R.usd_closes(history, instruments, fx_rates))
     rets.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")

@@ -150,3 +150,23 @@ def test_optimisation_run_writes_one_allocation_per_profile(spark, data_root):
         assert len(part) == 1
         weights = [float(line.split(",")[1]) for line in open(f"{folder}/profile={prof}/{part[0]}").read().split("\n")[1:] if line]
         assert weights == sorted(weights, reverse=True) and sum(weights) == pytest.approx(100, abs=0.5)
+
+
+def test_price_batch_replay_after_append_still_writes_change_set(spark, scratch):
+    """A batch replayed after its rows reached the store (but before its change set was written)
+    inserts nothing again and still writes the change set of the instruments it carries."""
+    instruments = spark.createDataFrame(
+        [("A", "S", "US", None, "USD", None, TS(2020, 1, 1))],
+        "name string, symbol string, market string, sector string, currency string, search_alias string, "
+        "listed_at timestamp_ntz")
+    fx = spark.createDataFrame([("USD", 1.0)], "currency string, fx_rate double")
+    batch = spark.createDataFrame(
+        [("A", "S", D(2024, 1, 1), 10.0, 10.0, 10.0, 10.0, 1, TS(2024, 1, 2)),
+         ("A", "S", D(2024, 1, 2), 11.0, 11.0, 11.0, 11.0, 1, TS(2024, 1, 3))], BARS)
+    store = f"{scratch}/prices"
+    SP._apply_batch(spark, batch, 0, instruments, fx, store, f"{scratch}/updates_first")
+    # The replay: same rows and batch id, into a change-set folder without the first run's output.
+    SP._apply_batch(spark, batch, 0, instruments, fx, store, f"{scratch}/updates_replay")
+    assert P.read_store(spark, store).count() == 2
+    replayed = spark.read.parquet(f"{scratch}/updates_replay/batch_id=0")
+    assert {(r["date"], round(r["daily_return"], 12)) for r in replayed.collect()} == {(D(2024, 1, 2), 0.1)}
