@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.functions.ids import consecutive_ids
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded, is_bounded, require_bounded, to_pandas
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, is_bounded, materialize, require_bounded, to_pandas
 
 DATE_COVERAGE = 0.7
 ASSET_COVERAGE = 0.8
@@ -199,8 +199,9 @@ def covariance_filled(panel: DataFrame, dates: DataFrame, assets: DataFrame,
     sums = pair_sums(kept) if sums is None else sums
     totals = kept.groupBy("name").agg(F.sum("daily_return").alias("s"))
     grid = pair_grid(name_index(assets))
-    ta = F.broadcast(totals.select(F.col("name").alias("name_a"), F.col("s").alias("ta")))
-    tb = F.broadcast(totals.select(F.col("name").alias("name_b"), F.col("s").alias("tb")))
+    totals = broadcast_bounded(materialize(totals, "asset_totals"), DIMENSION_ROWS)
+    ta = totals.select(F.col("name").alias("name_a"), F.col("s").alias("ta"))
+    tb = totals.select(F.col("name").alias("name_b"), F.col("s").alias("tb"))
     joined = (grid.join(sums.select("name_a", "name_b", "sab"), ["name_a", "name_b"], "left")
               .join(ta, "name_a").join(tb, "name_b"))
     cov = F.when(t >= 2, (F.coalesce("sab", F.lit(0.0)) - F.col("ta") * F.col("tb") / t) / (t - 1))
