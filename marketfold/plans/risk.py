@@ -23,10 +23,13 @@ class Panel:
 
 
 def build_panel(t: Tables) -> Panel:
+    """Returns, panel dates, the panel and its assets. The date and asset lists are small but each
+    costs a pass over the returns; they are written once so that the size checks, scalar counts and
+    joins that read them later do not repeat those passes."""
     rets = common.returns(t)
-    dates = M.panel_dates(rets)
+    dates = materialize(M.panel_dates(rets), "panel_dates")
     panel = M.panel_returns(rets, dates)
-    return Panel(rets, dates, panel, M.panel_assets(panel, dates))
+    return Panel(rets, dates, panel, materialize(M.panel_assets(panel, dates), "panel_assets"))
 
 
 def panel_dates(spark: SparkSession, base: str) -> DataFrame:
