@@ -40,7 +40,10 @@ _BOUND_CHECKS: dict[tuple[int, int], bool] = {}
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them.
 
-    Results are remembered per query plan for the life of the process.
+    Results are remembered per query plan until ``forget_size_checks`` runs, which happens whenever a
+    job opens its tables and at the start of every stream micro-batch. (A new read of a path that has
+    been appended to has the same plan hash, so a longer memory could broadcast a table that has
+    grown past its bound.)
     """
     key = (df.semanticHash(), max_rows)
     if key not in _BOUND_CHECKS:
@@ -48,6 +51,11 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return _BOUND_CHECKS[key]
 
 
+def forget_size_checks() -> None:
+    """Drop remembered size checks, so the next check of each table counts it again."""
+    _BOUND_CHECKS.clear()
+
+
 def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared storage folder and continue from it.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketfold.session import forget_size_checks
+
 TS = T.TimestampNTZType()
 
 INSTRUMENTS = T.StructType([
@@ -133,6 +135,8 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        # A job starts here: size checks from earlier jobs may describe tables that have since grown.
+        forget_size_checks()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketfold.operators import prices as P
 from marketfold.operators import returns as R
-from marketfold.session import materialize
+from marketfold.session import forget_size_checks, materialize
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instruments: DataFrame,
@@ -51,6 +51,7 @@ def price_refresh_stream(bars_stream: DataFrame, instruments: DataFrame, fx_rate
     spark = bars_stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        forget_size_checks()
         _apply_batch(spark, batch, batch_id, instruments, fx_rates, store_path, updates_path)
 
     writer = bars_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

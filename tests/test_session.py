@@ -30,3 +30,17 @@ def test_storage_root_without_checkpoint_setting():
                          env=env, capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "OK" in out.stdout
+
+
+def test_size_check_is_redone_for_a_new_job_after_the_table_grows(spark, scratch):
+    """A re-read of an appended path has the same plan hash; opening a job's tables forgets the
+    earlier check, so the grown table is counted again."""
+    from marketfold.session import is_bounded
+    from marketfold.sources.tables import Tables
+
+    path = f"{scratch}/grows"
+    spark.range(3).write.parquet(path)
+    assert is_bounded(spark.read.parquet(path), 5)
+    spark.range(3, 10).write.mode("append").parquet(path)
+    Tables(spark, scratch)
+    assert not is_bounded(spark.read.parquet(path), 5)
