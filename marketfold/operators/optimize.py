@@ -8,7 +8,7 @@ scenario that shares them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.operators import solver
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize
 
 PERIODS_PER_YEAR = 252
 
@@ -117,6 +118,62 @@ def solve_scenarios(scenarios: DataFrame, model: MomentModel, objectives=("max_s
             .select("scenario_id", "objective", "status", "psd_fixed", "name", "weight"))
 
 
+@dataclass
+class Universe:
+    """The instruments a scenario may draw from, ``members`` ``(name, market)``, and ``build``, which
+    makes the dense model of any subset of them (a one-column ``name`` table)."""
+    members: DataFrame
+    build: Callable[[DataFrame], MomentModel]
+
+
+def universe_sizes(scenarios: DataFrame, members: DataFrame) -> DataFrame:
+    """``scenarios`` with ``n``, the size of each scenario's universe (members whose market is in its
+    ``markets``; NULL markets = all members), and ``feasible`` by the solver's rule (``n > 0``,
+    ``n · cap >= 1``, ``n · floor <= 1``, ``floor <= cap``).
+
+    Sizes are sums of per-market member counts, so a problem is ruled out without any model: with a
+    1% floor, for instance, every universe of more than 100 instruments is infeasible.
+    """
+    per_market = broadcast_bounded(
+        materialize(members.groupBy("market").agg(F.count(F.lit(1)).alias("_n")), "market_sizes"), DIMENSION_ROWS)
+    total = per_market.select(F.sum("_n")).scalar()
+    listed = (scenarios.where(F.col("markets").isNotNull())
+              .select("scenario_id", F.explode(F.array_distinct("markets")).alias("market"))
+              .join(per_market, "market")
+              .groupBy("scenario_id").agg(F.sum("_n").alias("_listed")))
+    n = F.when(F.col("markets").isNull(), F.coalesce(total, F.lit(0))).otherwise(F.coalesce("_listed", F.lit(0)))
+    lo, hi, tol = F.col("min_weight"), F.col("max_weight"), F.lit(solver.FEAS_TOL)
+    feasible = ((F.col("n") > 0) & (F.col("n") * hi >= 1 - tol) & (F.col("n") * lo <= 1 + tol) & (lo <= hi))
+    return (scenarios.join(listed, "scenario_id", "left").withColumn("n", n.cast("long")).drop("_listed")
+            .withColumn("feasible", F.coalesce(feasible, F.lit(False))))
+
+
+def solve_sized(scenarios: DataFrame, universe: Universe, objectives=("max_sharpe",), fix_psd: bool = False,
+                periods: int = PERIODS_PER_YEAR) -> tuple[DataFrame, MomentModel]:
+    """``solve_scenarios`` for scenarios whose universes are sized first: infeasible ones get their
+    status rows (``psd_fixed`` false, as no covariance is formed) without a model, and the dense model
+    covers only the markets of feasible ones. A large instrument universe therefore needs a dense
+    model only when some feasible scenario really spans it. Returns the solutions and that model.
+    """
+    sized = materialize(universe_sizes(scenarios, universe.members), "scenario_sizes")
+    ok = sized.where("feasible").drop("n", "feasible")
+    if ok.isEmpty():
+        needed = universe.members.limit(0)
+    elif ok.where(F.col("markets").isNull()).isEmpty():
+        markets = ok.select(F.explode("markets").alias("market")).distinct()
+        needed = universe.members.join(broadcast_bounded(markets, DIMENSION_ROWS), "market", "left_semi")
+    else:
+        needed = universe.members
+    model = universe.build(needed.select("name"))
+    solved = solve_scenarios(ok, model, objectives, fix_psd, periods)
+    objective = F.explode(F.array(*[F.lit(o) for o in objectives]))
+    ruled_out = sized.where(~F.col("feasible")).select(
+        "scenario_id", objective.alias("objective"), F.lit("infeasible").alias("status"),
+        F.lit(False).alias("psd_fixed"), F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("double").alias("weight"))
+    return solved.unionByName(ruled_out), model
+
+
 def single_problem(spark: SparkSession, rows: list[tuple], markets=None) -> DataFrame:
     """A scenario table from ``(scenario_id, min_weight, max_weight, risk_free)`` tuples."""
     return spark.createDataFrame(

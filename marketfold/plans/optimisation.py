@@ -3,14 +3,13 @@ candidate cloud."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.operators import optimize as O
 from marketfold.operators import panel as M
 from marketfold.plans.risk import Panel, build_panel
-from marketfold.session import materialize, new_run_dir
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize, new_run_dir
 from marketfold.sources.csv_io import write_csv
 from marketfold.sources.tables import Tables
 
@@ -32,10 +31,39 @@ def pairwise_model(spark: SparkSession, t: Tables, p: Panel | None = None) -> O.
     return O.with_markets(spark, names, mu, sigma, t.instruments)
 
 
+def _members(names: DataFrame, t: Tables) -> DataFrame:
+    """``(name, market)`` for a list of instrument names; a name without instrument row has no market."""
+    meta = broadcast_bounded(t.instruments.select("name", "market"), DIMENSION_ROWS)
+    return names.join(meta, "name", "left")
+
+
+def filled_universe(spark: SparkSession, t: Tables, p: Panel | None = None) -> O.Universe:
+    """Panel assets with their markets; models of any subset use zero-filled moments (a subset's
+    entries equal those of the full model)."""
+    p = build_panel(t) if p is None else p
+
+    def build(names: DataFrame) -> O.MomentModel:
+        assets = p.assets.join(broadcast_bounded(names, DIMENSION_ROWS), "name", "left_semi")
+        ns, mu, sigma = M.filled_moments(p.panel, p.dates, assets)
+        return O.with_markets(spark, ns, mu, sigma, t.instruments)
+
+    return O.Universe(_members(p.assets.select("name"), t), build)
+
+
+def pairwise_universe(spark: SparkSession, t: Tables, p: Panel | None = None) -> O.Universe:
+    """Instruments with a panel return and their markets; models of any subset use pairwise moments."""
+    p = build_panel(t) if p is None else p
+
+    def build(names: DataFrame) -> O.MomentModel:
+        ns, mu, sigma = M.pairwise_moments(p.panel.join(broadcast_bounded(names, DIMENSION_ROWS), "name", "left_semi"))
+        return O.with_markets(spark, ns, mu, sigma, t.instruments)
+
+    return O.Universe(_members(p.panel.select("name").distinct(), t), build)
+
+
 def _scenario_solutions(spark: SparkSession, base: str, objective: str) -> DataFrame:
     t = Tables(spark, base)
-    model = filled_model(spark, t)
-    sol = O.solve_scenarios(t.scenarios, model, (objective,))
+    sol, _ = O.solve_sized(t.scenarios, filled_universe(spark, t), (objective,))
     return sol.select("scenario_id", "status", "name", "weight")
 
 
@@ -77,13 +105,20 @@ def optimal_weights(spark: SparkSession, base: str) -> DataFrame:
     return optimal_weights_from(spark, filled_model(spark, Tables(spark, base)))
 
 
-def profile_portfolios(spark: SparkSession, model: O.MomentModel, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Max-Sharpe portfolio per risk profile cap: summary rows and allocation rows (percent)."""
+def profile_portfolios(spark: SparkSession, universe: O.Universe | O.MomentModel,
+                       profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Max-Sharpe portfolio per risk profile cap: summary rows and allocation rows (percent). Given a
+    universe, profiles are sized first and a model is built only if one of them is feasible."""
     probs = profiles.select(F.xxhash64("profile").alias("scenario_id"), "profile",
                             F.lit(None).cast("array<string>").alias("markets"),
                             F.lit(DEFAULT_FLOOR).alias("min_weight"), "max_weight",
                             F.lit(DEFAULT_RF).alias("risk_free"))
-    sol = O.solve_scenarios(probs, model, ("max_sharpe",)).where(F.col("status") == "ok")
+    if isinstance(universe, O.Universe):
+        sol, model = O.solve_sized(probs, universe, ("max_sharpe",))
+    else:
+        model = universe
+        sol = O.solve_scenarios(probs, model, ("max_sharpe",))
+    sol = sol.where(F.col("status") == "ok")
     sol = sol.join(probs.select("scenario_id", "profile"), "scenario_id")
     metrics = O.weight_metrics(sol.select("profile", "name", "weight"), model, ["profile"], DEFAULT_RF)
     holdings = (sol.groupBy("profile")
@@ -97,7 +132,7 @@ def profile_portfolios(spark: SparkSession, model: O.MomentModel, profiles: Data
 
 def risk_profile_portfolios(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    summary, _ = profile_portfolios(spark, filled_model(spark, t), t.risk_profiles)
+    summary, _ = profile_portfolios(spark, filled_universe(spark, t), t.risk_profiles)
     return summary
 
 
@@ -105,8 +140,8 @@ def what_if_grid(spark: SparkSession, base: str) -> DataFrame:
     """Both objectives for every scenario on pairwise dashboard moments, with each universe's
     covariance made positive semi-definite first (``psd_fixed`` tells when that changed it)."""
     t = Tables(spark, base)
-    model = pairwise_model(spark, t)
-    return O.solve_scenarios(t.scenarios, model, ("max_sharpe", "min_variance"), fix_psd=True)
+    sol, _ = O.solve_sized(t.scenarios, pairwise_universe(spark, t), ("max_sharpe", "min_variance"), fix_psd=True)
+    return sol
 
 
 def candidate_portfolios(spark: SparkSession, base: str, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -132,12 +167,8 @@ def market_scoped_optimisation(spark: SparkSession, base: str, markets: list[str
         latest = (t.scenarios.where(F.col("markets").isNotNull())
                   .orderBy(F.desc("created_at"), F.desc("scenario_id")).select("markets").first())
         markets = list(latest["markets"]) if latest else None
-    model = pairwise_model(spark, t)
-    if markets is not None:
-        keep = np.flatnonzero([m in set(markets) for m in model.markets])
-        model = model.subset(keep)
-    problem = O.single_problem(spark, [(0, DEFAULT_FLOOR, cap, risk_free)])
-    sol = O.solve_scenarios(problem, model, ("max_sharpe", "min_variance"), fix_psd=True)
+    problem = O.single_problem(spark, [(0, DEFAULT_FLOOR, cap, risk_free)], markets)
+    sol, model = O.solve_sized(problem, pairwise_universe(spark, t), ("max_sharpe", "min_variance"), fix_psd=True)
     ok = sol.where(F.col("status") == "ok")
     metrics = O.weight_metrics(ok.select("objective", "name", "weight"), model, ["objective"], risk_free)
     return (sol.join(metrics, "objective", "left")
