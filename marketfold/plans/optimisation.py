@@ -75,18 +75,19 @@ def min_variance_portfolios(spark: SparkSession, base: str) -> DataFrame:
     return _scenario_solutions(spark, base, "min_variance")
 
 
-def default_solutions(spark: SparkSession, model: O.MomentModel) -> DataFrame:
+def default_solutions(spark: SparkSession, universe: O.Universe) -> DataFrame:
     """Both objectives over the whole universe at the default floor, cap and rate."""
     problem = O.single_problem(spark, [(0, DEFAULT_FLOOR, DEFAULT_CAP, DEFAULT_RF)])
-    return O.solve_scenarios(problem, model, ("max_sharpe", "min_variance"))
+    sol, _ = O.solve_sized(problem, universe, ("max_sharpe", "min_variance"))
+    return sol
 
 
-def optimal_weights_from(spark: SparkSession, model: O.MomentModel) -> DataFrame:
+def optimal_weights_from(spark: SparkSession, universe: O.Universe) -> DataFrame:
     """Max-Sharpe and minimum-variance weights in percent (2 dp) side by side; an infeasible problem
-    gives every instrument ``100 / N``."""
-    n = len(model.names)
-    sol = default_solutions(spark, model)
-    names = spark.createDataFrame([(nm,) for nm in model.names], "name string")
+    gives every instrument ``100 / N`` (without building a model)."""
+    names = universe.members.select("name")
+    n = names.count()
+    sol = default_solutions(spark, universe)
     status = sol.groupBy("objective").agg(F.first("status").alias("status"))
     pct = sol.where(F.col("name").isNotNull()).select("objective", "name", F.round(100 * F.col("weight"), 2).alias("pct"))
     equal = round(100.0 / n, 2) if n else None
@@ -102,22 +103,19 @@ def optimal_weights_from(spark: SparkSession, model: O.MomentModel) -> DataFrame
 
 
 def optimal_weights(spark: SparkSession, base: str) -> DataFrame:
-    return optimal_weights_from(spark, filled_model(spark, Tables(spark, base)))
+    t = Tables(spark, base)
+    return optimal_weights_from(spark, filled_universe(spark, t))
 
 
-def profile_portfolios(spark: SparkSession, universe: O.Universe | O.MomentModel,
+def profile_portfolios(spark: SparkSession, universe: O.Universe,
                        profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Max-Sharpe portfolio per risk profile cap: summary rows and allocation rows (percent). Given a
-    universe, profiles are sized first and a model is built only if one of them is feasible."""
+    """Max-Sharpe portfolio per risk profile cap: summary rows and allocation rows (percent). Profiles
+    are sized first, and a model is built only if one of them is feasible."""
     probs = profiles.select(F.xxhash64("profile").alias("scenario_id"), "profile",
                             F.lit(None).cast("array<string>").alias("markets"),
                             F.lit(DEFAULT_FLOOR).alias("min_weight"), "max_weight",
                             F.lit(DEFAULT_RF).alias("risk_free"))
-    if isinstance(universe, O.Universe):
-        sol, model = O.solve_sized(probs, universe, ("max_sharpe",))
-    else:
-        model = universe
-        sol = O.solve_scenarios(probs, model, ("max_sharpe",))
+    sol, model = O.solve_sized(probs, universe, ("max_sharpe",))
     sol = sol.where(F.col("status") == "ok")
     sol = sol.join(probs.select("scenario_id", "profile"), "scenario_id")
     metrics = O.weight_metrics(sol.select("profile", "name", "weight"), model, ["profile"], DEFAULT_RF)
@@ -182,11 +180,13 @@ def portfolio_optimization_run(spark: SparkSession, base: str, candidates: int =
     (``portfolios/profile=<name>``) and the candidate cloud; returns one summary row per portfolio built (kind, return and risk in
     percent, Sharpe ratio, holdings above 0.5%)."""
     t = Tables(spark, base)
+    # The candidate cloud scores random portfolios over every panel asset, so this run needs the full model.
     model = filled_model(spark, t)
+    universe = O.model_universe(spark, model)
     run = new_run_dir(spark, "optimisation")
-    weights = optimal_weights_from(spark, model).persist()
+    weights = optimal_weights_from(spark, universe).persist()
     write_csv(weights, f"{run}/optimal_weights.csv")
-    summary, allocation = profile_portfolios(spark, model, t.risk_profiles)
+    summary, allocation = profile_portfolios(spark, universe, t.risk_profiles)
     allocation = allocation.persist()
     # One allocation file per risk profile, largest weight first, in a single partitioned write.
     (allocation.select("profile", F.col("name").alias("stock"), "weight")

@@ -13,7 +13,8 @@ from marketfold.operators import prices as P
 from marketfold.operators import quotes as Q
 from marketfold.operators import sentiment as S
 from marketfold.plans import common
-from marketfold.plans.optimisation import DEFAULT_RF, default_solutions, filled_model, pairwise_model
+from marketfold.plans.optimisation import (DEFAULT_CAP, DEFAULT_FLOOR, DEFAULT_RF, filled_universe,
+                                           pairwise_universe)
 from marketfold.plans.risk import build_panel
 from marketfold.sources.tables import Tables
 
@@ -45,8 +46,9 @@ def refresh_run_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, day
     """One row per refresh: quotes landed, bars in the run's look-back window, and the default
     max-Sharpe portfolio's return and risk (percent, 2 dp) and Sharpe ratio (4 dp)."""
     t = Tables(spark, base)
-    model = filled_model(spark, t)
-    sol = default_solutions(spark, model).where((F.col("objective") == "max_sharpe") & (F.col("status") == "ok"))
+    problem = O.single_problem(spark, [(0, DEFAULT_FLOOR, DEFAULT_CAP, DEFAULT_RF)])
+    sol, model = O.solve_sized(problem, filled_universe(spark, t), ("max_sharpe",))
+    sol = sol.where(F.col("status") == "ok")
     metrics = O.weight_metrics(sol.select("objective", "name", "weight"), model, ["objective"], DEFAULT_RF)
     quotes = t.quotes.select(F.count(F.lit(1))).scalar()
     bars = P.bars_in_window(t.bars, as_of=as_of, days=days).select(F.count(F.lit(1))).scalar()
@@ -98,8 +100,8 @@ def dashboard_scenarios(spark: SparkSession, base: str) -> DataFrame:
         "risk_proxy", "sharpe_proxy")
 
     p = build_panel(t)
-    model = pairwise_model(spark, t, p)
-    sol = O.solve_scenarios(scen, model, ("max_sharpe",), fix_psd=True).where(F.col("status") == "ok")
+    sol, model = O.solve_sized(scen, pairwise_universe(spark, t, p), ("max_sharpe",), fix_psd=True)
+    sol = sol.where(F.col("status") == "ok")
     rf = scen.select("scenario_id", "risk_free")
     opt = O.weight_metrics(sol.select("scenario_id", "name", "weight"), model, ["scenario_id"], 0.0).join(rf, "scenario_id")
     opt = opt.select("scenario_id", F.round(100 * F.col("ret"), 2).alias("opt_ret_pct"),
