@@ -225,6 +225,29 @@ BACKTEST_SCHEMA = T.StructType([
 ])
 
 
+MOMENTS_SCHEMA = T.StructType([
+    T.StructField("portfolio_id", T.LongType()), T.StructField("s1", T.DoubleType()),
+    T.StructField("s2", T.DoubleType()),
+])
+
+
+def _moments_fn(panel_bc):
+    """Per portfolio of a batch: the sum and the sum of squares of its daily returns."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _, returns = panel_bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rows = np.repeat(np.arange(len(pdf)), pdf["idx"].map(len).to_numpy())
+            wmat = np.zeros((len(pdf), returns.shape[1]))
+            np.add.at(wmat, (rows, np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)),
+                      np.concatenate(pdf["w"].to_numpy()).astype(float))
+            daily = wmat @ returns.T
+            yield pd.DataFrame({"portfolio_id": pdf["portfolio_id"].to_numpy(), "s1": daily.sum(axis=1),
+                                "s2": np.einsum("ij,ij->i", daily, daily)})
+    return run
+
+
 def _backtest_fn(panel_bc, cumulative: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         days, returns = panel_bc.value
@@ -245,7 +268,7 @@ def _backtest_fn(panel_bc, cumulative: bool):
 
 
 def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumulative: bool = False,
-                   max_cells: int = DENSE_PANEL_CELLS) -> DataFrame | None:
+                   max_cells: int = DENSE_PANEL_CELLS, moments: bool = False) -> DataFrame | None:
     """The back-test as one matrix product per batch of portfolios, or None when the panel is too
     large to broadcast (the caller then uses ``backtest_blocked``).
 
@@ -268,6 +291,9 @@ def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumul
     index = spark.createDataFrame(list(enumerate(names)), "idx int, name string")
     packed = (weights.join(F.broadcast(index), "name")
               .groupBy("portfolio_id").agg(F.collect_list("idx").alias("idx"), F.collect_list("w").alias("w")))
+    if moments:
+        # Only the sum and sum of squares of each portfolio's daily returns, one row per portfolio.
+        return packed.mapInPandas(_moments_fn(panel_bc), MOMENTS_SCHEMA)
     out = packed.mapInPandas(_backtest_fn(panel_bc, cumulative), BACKTEST_SCHEMA)
     return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
 
@@ -328,3 +354,34 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, block_portfolios: int
     out = (w.groupBy("batch", "chunk").cogroup(r.groupBy("batch", "chunk"))
            .applyInPandas(_block_product, BACKTEST_SCHEMA))
     return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
+
+
+def panel_metrics(holdings: DataFrame, panel: DataFrame, dates: DataFrame, assets: DataFrame,
+                  periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE) -> DataFrame:
+    """The numbers of ``portfolio_metrics`` on zero-filled panel moments, without forming ``Σ``.
+
+    With holes as 0, ``wᵀμ`` is the mean and ``wᵀΣw`` the sample variance (divisor ``T - 1``) of the
+    portfolio's daily returns ``p_d = Σ w·r`` over the ``T`` panel dates:
+    ``ret = periods · Σp / T`` and ``risk = sqrt(periods · (Σp² - (Σp)² / T) / (T - 1))``. The daily
+    returns come from the back-test (dense when the panel fits its broadcast bound, blocked
+    otherwise) and are summed per portfolio with map-side partial aggregates, so the universe has
+    no size cap and no N x N matrix is built. Weights are fractions of the summed distinct holdings
+    of panel assets, not renormalised.
+    """
+    keep = broadcast_bounded(assets.select("name"), DIMENSION_ROWS)
+    weights = (summed_weights(holdings).join(keep, "name", "left_semi")
+               .select("portfolio_id", "name", (F.col("weight_pct") / 100.0).alias("w")))
+    kept = panel.join(keep, "name", "left_semi")
+    sums = backtest_dense(weights, kept, dates, moments=True)
+    if sums is None:
+        daily = backtest_blocked(weights, kept)
+        sums = daily.groupBy("portfolio_id").agg(F.sum("value").alias("s1"),
+                                                 F.sum(F.col("value") * F.col("value")).alias("s2"))
+    t = dates.count()
+    ret = F.lit(float(periods)) * F.col("s1") / F.lit(float(max(t, 1)))
+    var = ((F.col("s2") - F.col("s1") * F.col("s1") / F.lit(float(max(t, 1)))) / F.lit(float(t - 1))
+           if t >= 2 else F.lit(float("nan")))
+    risk = F.sqrt(F.greatest(F.lit(float(periods)) * var, F.lit(0.0)))
+    out = sums.select("portfolio_id", ret.alias("ret"), risk.alias("risk"))
+    return out.withColumn("sharpe", F.when(F.col("risk") > 0, (F.col("ret") - F.lit(risk_free)) / F.col("risk"))
+                          .otherwise(F.lit(0.0)))

@@ -46,8 +46,7 @@ def portfolio_overview(spark: SparkSession, base: str, investment: float = PF.IN
 def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     p = build_panel(t)
-    names, mu, sigma = M.filled_moments(p.panel, p.dates, p.assets)
-    return PF.portfolio_metrics(t.holdings, names, mu, sigma)
+    return PF.panel_metrics(t.holdings, p.panel, p.dates, p.assets)
 
 
 def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
