@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.operators import solver
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize, to_pandas
 
 PERIODS_PER_YEAR = 252
 
@@ -288,3 +288,97 @@ def frontier_extremes(candidates: DataFrame) -> DataFrame:
     return best.select(pairs.alias("p")).select(
         F.col("p.kind").alias("kind"), F.col("p.c.candidate_id").alias("candidate_id"),
         F.col("p.c.ret").alias("ret"), F.col("p.c.risk").alias("risk"), F.col("p.c.sharpe").alias("sharpe"))
+
+
+# Candidates per task batch, and panel cells per date chunk, when candidates are scored against a
+# return panel too large to broadcast.
+CANDIDATE_BATCH = 500
+CANDIDATE_CHUNK_CELLS = 4_000_000
+# Largest return panel (dates x instruments) broadcast whole for candidate scoring.
+CANDIDATE_PANEL_CELLS = 20_000_000
+
+_SUMS_SCHEMA = T.StructType([
+    T.StructField("candidate_id", T.LongType()), T.StructField("s1", T.DoubleType()),
+    T.StructField("s2", T.DoubleType()),
+])
+
+
+def _draw_weights(seed: int, ids: np.ndarray, n_names: int) -> np.ndarray:
+    u = uniform_draws(seed, ids, n_names)
+    return u / u.sum(axis=1, keepdims=True)
+
+
+def _panel_sums_fn(panel_bc, seed: int):
+    """Sum and sum of squares of each candidate's daily returns against the broadcast panel."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        returns = panel_bc.value
+        for pdf in batches:
+            ids = pdf["id"].to_numpy()
+            for lo in range(0, len(ids), CANDIDATE_BATCH):
+                part = ids[lo:lo + CANDIDATE_BATCH]
+                daily = _draw_weights(seed, part, returns.shape[1]) @ returns.T
+                yield pd.DataFrame({"candidate_id": part, "s1": daily.sum(axis=1),
+                                    "s2": np.einsum("ij,ij->i", daily, daily)})
+    return run
+
+
+def _chunk_sums_fn(seed: int, n: int, batch: int, n_names: int):
+    """Partial sums of one (date chunk, candidate batch) group: the batch's weights, drawn in the
+    task, against the chunk's returns as a dense dates x instruments block."""
+    def run(key, pdf):
+        b = int(key[1])
+        ids = np.arange(b * batch, min(n, (b + 1) * batch), dtype=np.int64)
+        days, day_pos = np.unique(pdf["day"].to_numpy(), return_inverse=True)
+        block = np.zeros((len(days), n_names))
+        block[day_pos, pdf["idx"].to_numpy(dtype=np.int64)] = pdf["r"].to_numpy(dtype=float)
+        daily = _draw_weights(seed, ids, n_names) @ block.T
+        return pd.DataFrame({"candidate_id": ids, "s1": daily.sum(axis=1), "s2": np.einsum("ij,ij->i", daily, daily)})
+    return run
+
+
+def panel_candidates(panel: DataFrame, dates: DataFrame, assets: DataFrame, n: int = 10_000, seed: int = 42,
+                     rf: float = 0.05, periods: int = PERIODS_PER_YEAR, partitions: int | None = None,
+                     max_cells: int = CANDIDATE_PANEL_CELLS, batch: int = CANDIDATE_BATCH,
+                     chunk_cells: int = CANDIDATE_CHUNK_CELLS) -> DataFrame:
+    """The candidates of ``candidate_portfolios`` scored on the zero-filled panel, without ``Σ``.
+
+    Candidate ``id`` draws ``u`` for the panel assets in ascending name order, as before. Its daily
+    returns ``p = w·r`` (holes as 0) give ``ret = periods · Σp / T`` and ``risk² = periods · (Σp² -
+    (Σp)² / T) / (T - 1)``, which equal ``periods · wᵀμ`` and ``periods · wᵀΣw`` on filled moments.
+    A panel within ``max_cells`` is broadcast and each task scores its own ids; a larger one is split
+    into date chunks of at most ``chunk_cells`` cells, each met by every batch of ``batch``
+    candidates in one grouped task, and the partial sums are added per candidate.
+    """
+    from marketfold.operators.panel import name_index
+
+    spark = panel.sparkSession
+    index = name_index(assets)
+    n_names = index.count()
+    t = dates.count()
+    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    cells = (panel.join(broadcast_bounded(index, DIMENSION_ROWS), "name")
+             .select(F.unix_date("date").alias("day"), "idx", F.col("daily_return").alias("r")))
+    if n_names == 0 or t == 0:
+        sums = spark.createDataFrame([], _SUMS_SCHEMA)
+    elif t * n_names <= max_cells:
+        day_list = [r[0] for r in dates.select(F.unix_date("date")).orderBy(1).collect()]
+        pos_day = {d: i for i, d in enumerate(day_list)}
+        pdf = to_pandas(cells)
+        matrix = np.zeros((len(day_list), n_names))
+        matrix[pdf["day"].map(pos_day).to_numpy(), pdf["idx"].to_numpy(dtype=np.int64)] = pdf["r"].to_numpy(dtype=float)
+        panel_bc = spark.sparkContext.broadcast(matrix)
+        sums = spark.range(0, n, numPartitions=parts).mapInPandas(_panel_sums_fn(panel_bc, seed), _SUMS_SCHEMA)
+    else:
+        chunks = max(1, min(t, -(-t * n_names // chunk_cells)))
+        batches = max(1, -(-n // batch))
+        spread = cells.select(F.pmod(F.xxhash64("day"), F.lit(chunks)).alias("chunk"),
+                              F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"), "day", "idx", "r")
+        partial = spread.groupBy("chunk", "batch").applyInPandas(_chunk_sums_fn(seed, n, batch, n_names), _SUMS_SCHEMA)
+        sums = partial.groupBy("candidate_id").agg(F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
+    ret = F.lit(float(periods)) * F.col("s1") / F.lit(float(max(t, 1)))
+    var = ((F.col("s2") - F.col("s1") * F.col("s1") / F.lit(float(max(t, 1)))) / F.lit(float(t - 1))
+           if t >= 2 else F.lit(float("nan")))
+    risk = F.sqrt(F.greatest(F.lit(float(periods)) * var, F.lit(0.0)))
+    scored = sums.select("candidate_id", ret.alias("ret"), risk.alias("risk"))
+    return scored.withColumn("sharpe", F.when(F.col("risk") > 0, (F.col("ret") - F.lit(float(rf))) / F.col("risk"))
+                             .otherwise(F.lit(0.0)))

@@ -143,7 +143,10 @@ def what_if_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def candidate_portfolios(spark: SparkSession, base: str, n: int = 10_000, seed: int = 42) -> DataFrame:
-    return O.candidate_portfolios(spark, filled_model(spark, Tables(spark, base)), n, seed)
+    """Random long-only portfolios over the panel assets, scored on the return panel (no covariance
+    matrix, so the number of assets is not capped)."""
+    p = build_panel(Tables(spark, base))
+    return O.panel_candidates(p.panel, p.dates, p.assets, n, seed)
 
 
 def frontier_summary(spark: SparkSession, base: str) -> DataFrame:

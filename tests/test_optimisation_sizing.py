@@ -81,3 +81,19 @@ def test_no_feasible_scenario_builds_an_empty_model(spark):
     rows = sol.collect()
     assert [(r["scenario_id"], r["status"], r["name"]) for r in rows] == [(7, "infeasible", None)]
     assert sol.where(F.col("psd_fixed")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("max_cells,batch,chunk_cells", [(10**9, 500, 10**6), (0, 70, 500)], ids=["broadcast", "blocked"])
+def test_panel_candidates_match_moment_scores(spark, data_root, folder, max_cells, batch, chunk_cells):
+    """Candidates scored on the return panel equal the same draws scored with the filled mean and
+    covariance."""
+    t = Tables(spark, f"{data_root}/{folder}")
+    p = OP.build_panel(t)
+    want = {r["candidate_id"]: r for r in O.candidate_portfolios(spark, OP.filled_model(spark, t, p), 300, seed=9).collect()}
+    got = {r["candidate_id"]: r for r in O.panel_candidates(p.panel, p.dates, p.assets, 300, seed=9, max_cells=max_cells,
+                                                            batch=batch, chunk_cells=chunk_cells).collect()}
+    assert set(want) == set(got) == set(range(300))
+    for cid, w in want.items():
+        for c in ("ret", "risk", "sharpe"):
+            assert got[cid][c] == pytest.approx(w[c], rel=1e-9, abs=1e-12)
