@@ -368,9 +368,16 @@ def panel_metrics(holdings: DataFrame, panel: DataFrame, dates: DataFrame, asset
     no size cap and no N x N matrix is built. Weights are fractions of the summed distinct holdings
     of panel assets, not renormalised.
     """
+    weights = summed_weights(holdings).select("portfolio_id", "name", (F.col("weight_pct") / 100.0).alias("w"))
+    return weight_set_metrics(weights, panel, dates, assets, periods, risk_free)
+
+
+def weight_set_metrics(weights: DataFrame, panel: DataFrame, dates: DataFrame, assets: DataFrame,
+                       periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE) -> DataFrame:
+    """Return, risk and Sharpe ratio of weight sets ``(portfolio_id, name, w)`` on zero-filled panel
+    moments, as in ``panel_metrics``; names outside ``assets`` and NULL weights are dropped."""
     keep = broadcast_bounded(assets.select("name"), DIMENSION_ROWS)
-    weights = (summed_weights(holdings).join(keep, "name", "left_semi")
-               .select("portfolio_id", "name", (F.col("weight_pct") / 100.0).alias("w")))
+    weights = weights.where(F.col("w").isNotNull()).join(keep, "name", "left_semi")
     kept = panel.join(keep, "name", "left_semi")
     sums = backtest_dense(weights, kept, dates, moments=True)
     if sums is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketfold.operators import optimize as O
 from marketfold.operators import panel as M
+from marketfold.operators import portfolio as PF
 from marketfold.plans.risk import Panel, build_panel
 from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize, new_run_dir
 from marketfold.sources.csv_io import write_csv
@@ -183,9 +184,8 @@ def portfolio_optimization_run(spark: SparkSession, base: str, candidates: int =
     (``portfolios/profile=<name>``) and the candidate cloud; returns one summary row per portfolio built (kind, return and risk in
     percent, Sharpe ratio, holdings above 0.5%)."""
     t = Tables(spark, base)
-    # The candidate cloud scores random portfolios over every panel asset, so this run needs the full model.
-    model = filled_model(spark, t)
-    universe = O.model_universe(spark, model)
+    p = build_panel(t)
+    universe = filled_universe(spark, t, p)
     run = new_run_dir(spark, "optimisation")
     weights = optimal_weights_from(spark, universe).persist()
     write_csv(weights, f"{run}/optimal_weights.csv")
@@ -196,12 +196,15 @@ def portfolio_optimization_run(spark: SparkSession, base: str, candidates: int =
      .repartition("profile").sortWithinPartitions("profile", F.desc("weight"), "stock")
      .write.mode("overwrite").partitionBy("profile").option("header", True).option("escape", '"')
      .csv(f"{run}/portfolios"))
-    cands = O.candidate_portfolios(spark, model, candidates)
+    cands = O.panel_candidates(p.panel, p.dates, p.assets, candidates)
     write_csv(cands, f"{run}/efficient_frontier.csv")
     long_w = weights.select("name", F.col("max_sharpe_wt").alias("max_sharpe"), F.col("min_var_wt").alias("min_variance"))
     default = long_w.unpivot("name", ["max_sharpe", "min_variance"], "portfolio", "pct").select(
         "portfolio", "name", (F.col("pct") / 100.0).alias("weight"))
-    dm = O.weight_metrics(default, model, ["portfolio"], DEFAULT_RF)
+    ids = default.select("portfolio").distinct().select("portfolio", F.xxhash64("portfolio").alias("portfolio_id"))
+    dm = (PF.weight_set_metrics(default.join(ids, "portfolio").select("portfolio_id", "name", F.col("weight").alias("w")),
+                                p.panel, p.dates, p.assets, risk_free=DEFAULT_RF)
+          .join(ids, "portfolio_id").drop("portfolio_id"))
     dh = default.groupBy("portfolio").agg(F.count_if(F.col("weight") * 100 > 0.5).alias("holdings"))
     default_summary = dm.join(dh, "portfolio").select(
         "portfolio", F.round(100 * F.col("ret"), 2).alias("ret_pct"), F.round(100 * F.col("risk"), 2).alias("risk_pct"),
