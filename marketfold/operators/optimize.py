@@ -121,9 +121,9 @@ def solve_scenarios(scenarios: DataFrame, model: MomentModel, objectives=("max_s
 @dataclass
 class Universe:
     """The instruments a scenario may draw from, ``members`` ``(name, market)``, and ``build``, which
-    makes the dense model of any subset of them (a one-column ``name`` table)."""
+    makes the dense model of any subset of them (a one-column ``name`` table, or None for all)."""
     members: DataFrame
-    build: Callable[[DataFrame], MomentModel]
+    build: Callable[[DataFrame | None], MomentModel]
 
 
 def model_universe(spark: SparkSession, model: MomentModel) -> Universe:
@@ -140,9 +140,16 @@ def universe_sizes(scenarios: DataFrame, members: DataFrame) -> DataFrame:
     Sizes are sums of per-market member counts, so a problem is ruled out without any model: with a
     1% floor, for instance, every universe of more than 100 instruments is infeasible.
     """
-    per_market = broadcast_bounded(
-        materialize(members.groupBy("market").agg(F.count(F.lit(1)).alias("_n")), "market_sizes"), DIMENSION_ROWS)
-    total = per_market.select(F.sum("_n")).scalar()
+    spark = scenarios.sparkSession
+    counts = members.groupBy("market").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per market: read once (behind a size check) and joined as a local table.
+    rows = counts.limit(DIMENSION_ROWS + 1).collect()
+    if len(rows) <= DIMENSION_ROWS:
+        per_market = F.broadcast(spark.createDataFrame(rows, "market string, _n long"))
+        total = F.lit(sum(r["_n"] for r in rows))
+    else:
+        per_market = materialize(counts, "market_sizes")
+        total = per_market.select(F.sum("_n")).scalar()
     listed = (scenarios.where(F.col("markets").isNotNull())
               .select("scenario_id", F.explode(F.array_distinct("markets")).alias("market"))
               .join(per_market, "market")
@@ -163,14 +170,16 @@ def solve_sized(scenarios: DataFrame, universe: Universe, objectives=("max_sharp
     """
     sized = materialize(universe_sizes(scenarios, universe.members), "scenario_sizes")
     ok = sized.where("feasible").drop("n", "feasible")
-    if ok.isEmpty():
+    counts = sized.agg(F.count_if("feasible").alias("ok"),
+                       F.count_if(F.col("feasible") & F.col("markets").isNull()).alias("all_markets")).first()
+    if counts["ok"] == 0:
         needed = universe.members.limit(0)
-    elif ok.where(F.col("markets").isNull()).isEmpty():
+    elif counts["all_markets"] == 0:
         markets = ok.select(F.explode("markets").alias("market")).distinct()
         needed = universe.members.join(broadcast_bounded(markets, DIMENSION_ROWS), "market", "left_semi")
     else:
-        needed = universe.members
-    model = universe.build(needed.select("name"))
+        needed = None
+    model = universe.build(None if needed is None else needed.select("name"))
     solved = solve_scenarios(ok, model, objectives, fix_psd, periods)
     objective = F.explode(F.array(*[F.lit(o) for o in objectives]))
     ruled_out = sized.where(~F.col("feasible")).select(

@@ -43,8 +43,8 @@ def filled_universe(spark: SparkSession, t: Tables, p: Panel | None = None) -> O
     entries equal those of the full model)."""
     p = build_panel(t) if p is None else p
 
-    def build(names: DataFrame) -> O.MomentModel:
-        assets = p.assets.join(broadcast_bounded(names, DIMENSION_ROWS), "name", "left_semi")
+    def build(names: DataFrame | None) -> O.MomentModel:
+        assets = p.assets if names is None else p.assets.join(broadcast_bounded(names, DIMENSION_ROWS), "name", "left_semi")
         ns, mu, sigma = M.filled_moments(p.panel, p.dates, assets)
         return O.with_markets(spark, ns, mu, sigma, t.instruments)
 
@@ -55,8 +55,9 @@ def pairwise_universe(spark: SparkSession, t: Tables, p: Panel | None = None) ->
     """Instruments with a panel return and their markets; models of any subset use pairwise moments."""
     p = build_panel(t) if p is None else p
 
-    def build(names: DataFrame) -> O.MomentModel:
-        ns, mu, sigma = M.pairwise_moments(p.panel.join(broadcast_bounded(names, DIMENSION_ROWS), "name", "left_semi"))
+    def build(names: DataFrame | None) -> O.MomentModel:
+        panel = p.panel if names is None else p.panel.join(broadcast_bounded(names, DIMENSION_ROWS), "name", "left_semi")
+        ns, mu, sigma = M.pairwise_moments(panel)
         return O.with_markets(spark, ns, mu, sigma, t.instruments)
 
     return O.Universe(_members(p.panel.select("name").distinct(), t), build)
