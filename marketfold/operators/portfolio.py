@@ -278,7 +278,9 @@ def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumul
     """
     spark = weights.sparkSession
     n_dates = dates.count()
-    names = sorted(r["name"] for r in panel.select("name").distinct().limit(max_cells + 1).collect())
+    # At most max_cells / dates names fit; reading one more proves the panel too large.
+    fit = max_cells // max(n_dates, 1)
+    names = sorted(r["name"] for r in panel.select("name").distinct().limit(fit + 1).collect())
     if not names or n_dates * len(names) > max_cells:
         return None
     day_list = [r[0] for r in dates.select(F.unix_date("date")).orderBy(1).collect()]
