@@ -379,6 +379,8 @@ def panel_candidates(panel: DataFrame, dates: DataFrame, assets: DataFrame, n: i
         sums = spark.range(0, n, numPartitions=parts).mapInPandas(_panel_sums_fn(panel_bc, seed), _SUMS_SCHEMA)
     else:
         chunks = max(1, min(t, -(-t * n_names // chunk_cells)))
+        # A batch's drawn weights (batch x instruments) stay within the same cell bound as a chunk.
+        batch = max(1, min(batch, chunk_cells // n_names))
         batches = max(1, -(-n // batch))
         spread = cells.select(F.pmod(F.xxhash64("day"), F.lit(chunks)).alias("chunk"),
                               F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"), "day", "idx", "r")
