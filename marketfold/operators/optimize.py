@@ -126,12 +126,6 @@ class Universe:
     build: Callable[[DataFrame | None], MomentModel]
 
 
-def model_universe(spark: SparkSession, model: MomentModel) -> Universe:
-    """A universe over an already built model: its names and markets, every subset served by it."""
-    members = spark.createDataFrame(list(zip(model.names, model.markets)), "name string, market string")
-    return Universe(members, lambda names: model)
-
-
 def universe_sizes(scenarios: DataFrame, members: DataFrame) -> DataFrame:
     """``scenarios`` with ``n``, the size of each scenario's universe (members whose market is in its
     ``markets``; NULL markets = all members), and ``feasible`` by the solver's rule (``n > 0``,
