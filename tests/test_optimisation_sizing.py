@@ -97,3 +97,25 @@ def test_panel_candidates_match_moment_scores(spark, data_root, folder, max_cell
     for cid, w in want.items():
         for c in ("ret", "risk", "sharpe"):
             assert got[cid][c] == pytest.approx(w[c], rel=1e-9, abs=1e-12)
+
+
+def test_sizes_agree_with_the_solver_on_missing_markets(spark):
+    """An instrument without a market belongs only to the all-markets universe, and a NULL inside a
+    scenario's market list matches nothing, in the sizes as in the solver."""
+    names = ["a", "b", "c", "d"]
+    markets = ["US", "US", None, "Japan"]
+    model = O.MomentModel(names, markets, np.array([0.001, 0.0008, 0.0005, 0.0009]), np.diag([1e-4, 2e-4, 3e-4, 1.5e-4]))
+    members = spark.createDataFrame(list(zip(names, markets)), "name string, market string")
+    sc = spark.createDataFrame(
+        [(1, None, 0.0, 0.3, 0.0), (2, [None, "US"], 0.0, 0.5, 0.0), (3, [None], 0.0, 1.0, 0.0), (4, ["US", "Japan"], 0.0, 0.3, 0.0)],
+        "scenario_id long, markets array<string>, min_weight double, max_weight double, risk_free double")
+    sizes = {r["scenario_id"]: r["n"] for r in O.universe_sizes(sc, members).collect()}
+    assert sizes == {1: 4, 2: 2, 3: 0, 4: 3}
+    sol, _ = O.solve_sized(sc, O.Universe(members, lambda n: model), ("min_variance",))
+    full = O.solve_scenarios(sc, model, ("min_variance",))
+
+    def picked(df):
+        return {(r["scenario_id"], r["status"], r["name"]): round(r["weight"], 9) if r["weight"] is not None else None
+                for r in df.collect()}
+
+    assert picked(sol) == picked(full)
