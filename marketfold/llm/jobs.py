@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import packing, pii, token_files
+from marketfold.llm import packing, pii, secrets, token_files, warc
 from marketfold.llm.spans import count_of, listed, of_kinds
 from marketfold.llm.tokens import tokenizer_file
 
@@ -44,3 +44,17 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"),
                                           end_id=2)
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return span_report(secrets.find_secrets(docs, out="found").drop("text"), "found", ("assign", "access", "hex"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back; a damaged record fails the job."""
+    records = warc.read_archives(warc.write_archives(table(spark, folder, "pages")))
+    sound = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat(F.lit("damaged record: "), "problem")))
+    return records.select("page_id", "payload_bytes", "payload_digest", F.coalesce(sound.cast("string"), "record_type")
+                          .alias("record_type"), "refers_to")
