@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import packing, pii, secrets, token_files, warc
+from marketfold.llm import fingerprints, jaccard, packing, pii, secret_scan, token_files, toxicity, warc
 from marketfold.llm.spans import count_of, listed, of_kinds
 from marketfold.llm.tokens import tokenizer_file
 
@@ -49,7 +49,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return span_report(secrets.find_secrets(docs, out="found").drop("text"), "found", ("assign", "access", "hex"))
+    return span_report(secret_scan.find_secrets(docs, out="found").drop("text"), "found", ("assign", "access", "hex"))
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +58,24 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     sound = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat(F.lit("damaged record: "), "problem")))
     return records.select("page_id", "payload_bytes", "payload_digest", F.coalesce(sound.cast("string"), "record_type")
                           .alias("record_type"), "refers_to")
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, with their likeness."""
+    return fingerprints.edit_report(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learnt from the labels of three quarters of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    # A bounded draw of the labels, so their texts are found without moving the documents.
+    drawn = labels.select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id")).limit(toxicity.MAX_TRAINING_ROWS)
+    model = toxicity.fit(docs.join(F.broadcast(drawn), "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return jaccard.group_similar(table(spark, folder, "documents"))
