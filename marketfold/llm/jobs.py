@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import fingerprints, jaccard, packing, pii, secret_scan, token_files, toxicity, warc
+from marketfold.llm import decontaminate, fingerprints, jaccard, packing, pii, secret_scan, token_files, toxicity, warc
 from marketfold.llm.spans import count_of, listed, of_kinds
 from marketfold.llm.tokens import tokenizer_file
 
@@ -79,3 +79,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return jaccard.group_similar(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that give away a benchmark question, with the question."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
