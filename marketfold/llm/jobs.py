@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import decontaminate, fingerprints, jaccard, packing, pii, secret_scan, token_files, toxicity, warc
+from marketfold.llm import decontaminate, fingerprints, jaccard, packing, perplexity, pii, secret_scan, token_files, toxicity, warc
 from marketfold.llm.spans import count_of, listed, of_kinds
 from marketfold.llm.tokens import tokenizer_file
 
@@ -84,3 +84,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that give away a benchmark question, with the question."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of all documents under a model of those labelled as good, and whether to keep them."""
+    trusted = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return perplexity.rate_quality(docs, perplexity.fit_quality(docs, trusted)).drop("text")
