@@ -104,17 +104,21 @@ def train(trusted: DataFrame) -> np.ndarray:
     for order in range(ORDER - 1, 0, -1):  # shorter rows count by how many symbols come before them
         shorter = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1).alias("gram")
         levels.append(levels[-1].select(shorter).groupBy("gram").agg(F.count("*").alias("n")))
-    likely = np.full(1, 1 / 64)
+    likely = np.full((1, 1), 1 / 64, np.float32)
     for order, level in enumerate(reversed(levels), 1):
         shares, left = map(to_pandas, discounted(level))
-        weight = np.ones(1 << SYMBOL_BITS * (order - 1))
-        weight[left["context"].to_numpy(np.int64)] = left["left"].to_numpy(np.float64)
-        # A row of symbols is its context and a last symbol; the shorter row drops the first one.
-        rows = np.arange(1 << SYMBOL_BITS * order)
-        longer = weight[rows >> SYMBOL_BITS] * likely[rows & (len(likely) - 1)]
-        longer[shares["gram"].to_numpy(np.int64)] += shares["share"].to_numpy(np.float64)
+        weight = np.ones(1 << SYMBOL_BITS * (order - 1), np.float32)
+        weight[left["context"].to_numpy(np.int64)] = left["left"].to_numpy(np.float32)
+        # A row of symbols is its context and a last symbol; the shorter row lacks the first one.
+        if order == 1:
+            longer = np.repeat(weight * likely[0], 64)
+        else:
+            longer = (weight.reshape(64, -1, 1) * likely.reshape(1, -1, 64)).reshape(-1)
+        longer[shares["gram"].to_numpy(np.int64)] += shares["share"].to_numpy(np.float32)
         likely = longer
-    return np.clip(np.round(-10 * np.log2(np.maximum(likely, 1e-9))), 0, 255).astype(np.uint8)
+    np.log2(np.maximum(likely, 1e-9, out=likely), out=likely)
+    np.multiply(likely, -10, out=likely)
+    return np.clip(likely, 0, 255, out=likely).astype(np.uint8)
 
 
 @dataclass(frozen=True)
