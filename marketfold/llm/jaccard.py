@@ -133,28 +133,32 @@ def block_product(table: pa.Table) -> pa.Table:
     entries = np.unique(np.concatenate([np.frombuffer(e.as_py(), ENTRY) for e in table.column("entries")]))
     starts = np.flatnonzero(np.concatenate([[True], entries["column"][1:] != entries["column"][:-1]]))
     members = np.diff(np.append(starts, len(entries)))
-    left, right, crowds = [], [], []
+    left, right, crowds, uncounted = [], [], [], []
     for n in np.unique(members[members > 1]):
         rows = starts[members == n][:, None] + np.arange(n)
         if n <= CROWD:
             i, j = np.triu_indices(n, 1)
             left.append(rows[:, i].ravel())
             right.append(rows[:, j].ravel())
+            uncounted.append(np.zeros(len(left[-1]), bool))
             continue
         by_size = np.take_along_axis(rows, np.argsort(entries["size"][rows], axis=1, kind="stable"), 1)
         left += [np.repeat(rows[:, 0], n - 1), by_size[:, :-1].ravel()]
         right += [rows[:, 1:].ravel(), by_size[:, 1:].ravel()]
+        uncounted.append(np.ones(2 * rows.shape[0] * (n - 1), bool))
         crowds.append(rows.ravel())
     none = np.zeros(0, np.int64)
     x, y = entries[np.concatenate([none, *left])], entries[np.concatenate([none, *right])]
     close = np.minimum(x["size"], y["size"]) >= must_share(np.maximum(x["size"], y["size"]))
-    x, y = x[close], y[close]
+    x, y, crowded = x[close], y[close], np.concatenate([np.zeros(0, bool), *uncounted])[close]
     swap = x["set"] > y["set"]
     x, y = np.where(swap, y, x), np.where(swap, x, y)
     order = np.lexsort((y["set"], x["set"]))
-    x, y = x[order], y[order]
+    x, y, crowded = x[order], y[order], crowded[order]
     new = np.flatnonzero(np.concatenate([[True], (x["set"][1:] != x["set"][:-1]) | (y["set"][1:] != y["set"][:-1])])[: len(x)])
     shared = np.diff(np.append(new, len(x)))
+    if len(new):  # crowded columns do not count all their pairs, so no bound may drop these
+        shared = np.where(np.logical_or.reduceat(crowded, new), x["size"][new], shared)
     crowd = entries[np.concatenate([none, *crowds])]
     nulls = lambda values, kind, n: pa.concat_arrays([pa.array(values, kind), pa.nulls(n, kind)])
     return pa.table({
