@@ -140,13 +140,16 @@ def level(part: pa.RecordBatch, table: np.ndarray, mean: np.ndarray | float, pri
 def fit_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> QualityModel:
     """Learn from the ``text`` and ``lang`` of the documents that ``trusted_ids`` names.
 
-    A language's limit lies beyond the ``quantile`` of its trusted texts by ``margin`` times that
-    quantile's distance from their median. If nothing is trusted, there is no limit.
+    The model has all of that text. A language's limit lies beyond the ``quantile`` of its trusted texts by
+    ``margin`` times that quantile's distance from their median. It is measured on a quarter of these texts
+    with a model of the others, as a model finds text that it has seen too easy. If nothing is trusted,
+    there is no limit.
     """
     ids = broadcast_bounded(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), BROADCAST_IDS)
     trusted = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").join(ids, "doc_id", "left_semi")
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     table = train(trusted)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(train(trusted.where(~apart)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +157,7 @@ def fit_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANT
                 yield pa.RecordBatch.from_pydict({"lang": part.column("lang"), "symbols": np.diff(text_bytes(part.column("text"))[1]),
                                                   "level": level(part, shared.value, 0.0, 0)})
 
-    known = materialize(trusted.select("lang", "text").mapInArrow(measure, "lang string, symbols long, level double")
+    known = materialize(trusted.where(apart).select("lang", "text").mapInArrow(measure, "lang string, symbols long, level double")
                         .where("symbols > 0"), "trusted-levels")
     mean = F.sum(F.col("level") * F.col("symbols")) / F.sum("symbols")
     overall = known.agg(mean).first()[0]
