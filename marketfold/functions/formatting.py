@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def fixed(c: str | Column, decimals: int = 2) -> Column:
-    """Fixed decimals; ``-0.0`` prints as ``0.00``."""
+    """Fixed decimals; ``-0.0`` prints as ``0.00`` and NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.format_string(f"%.{decimals}f", c + F.lit(0.0))
+    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", c + F.lit(0.0)))
 
 
 def signed_percent(c: str | Column, decimals: int = 2) -> Column:

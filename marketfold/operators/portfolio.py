@@ -45,9 +45,9 @@ def allocation_others(holdings: DataFrame, min_pct: float = 2.0) -> DataFrame:
     big = w.where(F.col("weight_pct") >= min_pct).select(
         "portfolio_id", F.col("name").alias("label"), F.col("weight_pct").alias("weight"))
     rest = (w.where(F.col("weight_pct") < min_pct).groupBy("portfolio_id")
-            .agg(F.round(F.sum("weight_pct"), 2).alias("weight"))
+            .agg(F.sum("weight_pct").alias("weight"))
             .where(F.col("weight") > 0)
-            .select("portfolio_id", F.lit(OTHERS).alias("label"), "weight"))
+            .select("portfolio_id", F.lit(OTHERS).alias("label"), F.round("weight", 2).alias("weight")))
     return big.unionByName(rest)
 
 

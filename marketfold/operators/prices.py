@@ -171,8 +171,11 @@ def load_prices(spark: SparkSession, bars: DataFrame, instruments: DataFrame, st
     """
     batch = classify_bars(in_date_range(bars, start, end), instruments).persist()
     try:
-        (batch.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
-         .write.mode("append").parquet(quarantine_path))
+        rejected = batch.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
+        reported = _read_if_exists(spark, quarantine_path)
+        if reported is not None:  # a load that runs again reports only what is not there yet
+            rejected = materialize(rejected.exceptAll(reported.where(F.col("load_id") == load_id).select(rejected.columns)))
+        rejected.write.mode("append").parquet(quarantine_path)
 
         winners = to_stored(first_landed(batch.where(F.col("reason").isNull())))
         stored = _read_if_exists(spark, store_path)

@@ -54,12 +54,15 @@ def flatten_news_payloads(payloads: DataFrame) -> DataFrame:
     """One row per article of each news response whose body is valid JSON with an ``articles`` array.
 
     NULL bodies, error objects, bodies without the key and truncated JSON parse to no array and
-    yield no rows. ``position`` is the 1-based index; ``published_at`` is the UTC time as given.
+    yield no rows. ``position`` is the 1-based index; ``published_at`` is the UTC time as given,
+    NULL where it is no time.
     """
-    parsed = payloads.select("payload_id", "query",
+    # Inside brackets, a body with more text after its JSON value is no array of one element.
+    whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    parsed = payloads.where(whole).select("payload_id", "query",
                              F.from_json("body", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"))
     exploded = parsed.select("payload_id", "query", F.posexplode("j.articles").alias("pos", "a"))
-    published = F.to_timestamp_ntz(F.regexp_replace("a.publishedAt", r"(Z|[+-]00:?00)$", ""))
+    published = F.regexp_replace("a.publishedAt", r"(Z|[+-]00:?00)$", "").try_cast("timestamp_ntz")
     return exploded.select(
         "payload_id", "query", (F.col("pos") + 1).cast("int").alias("position"),
         F.col("a.title").alias("title"), F.col("a.description").alias("description"),

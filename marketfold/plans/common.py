@@ -11,7 +11,12 @@ from marketfold.sources.tables import Tables
 
 
 def stored(t: Tables) -> DataFrame:
-    """Prices a first-write-wins load of all landed bars stores (default date range)."""
+    """Prices a first-write-wins load of all landed bars stores, whatever their dates."""
+    return P.stored_prices(t.bars, t.instruments)
+
+
+def backfilled(t: Tables) -> DataFrame:
+    """Prices that a history load of the default date range stores."""
     return P.stored_prices(t.bars, t.instruments, P.DEFAULT_START, P.DEFAULT_END)
 
 

@@ -141,7 +141,7 @@ def latest_quote_from_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def newest_bars(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return R.newest_prices(common.stored(t), t.instruments, 8)
+    return R.newest_prices(common.backfilled(t), t.instruments, 8)
 
 
 def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +154,7 @@ def table_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     counts = [
         ("stocks", P.master_candidates(t.instruments)),
-        ("prices", common.stored(t)),
+        ("prices", common.backfilled(t)),
         ("live_prices", Q.quote_log(t.quotes, t.instruments)),
         ("returns", common.returns(t)),
     ]

@@ -34,7 +34,7 @@ def health_checks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     quotes = t.quotes.agg(F.count(F.lit(1)).alias("value"))
     missing = Q.quote_log(t.quotes, t.instruments).agg(F.count_if(F.col("price").isNull()).alias("value"))
-    stored = common.stored(t).agg(F.count(F.lit(1)).alias("value"))
+    stored = common.backfilled(t).agg(F.count(F.lit(1)).alias("value"))
     panel = build_panel(t).assets.agg(F.count(F.lit(1)).alias("value"))
     return (_rule(quotes, "quotes_present", 1, True)
             .unionByName(_rule(missing, "missing_prices", 5, False))

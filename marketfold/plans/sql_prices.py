@@ -8,7 +8,7 @@ engines round the same decimal value half away from zero.
 # first landed per (name, date).
 STORED_PRICES_CTE = """
 known AS (SELECT DISTINCT name FROM instruments),
-in_range AS (SELECT * FROM bars WHERE date >= DATE '2020-01-01' AND date < DATE '2025-01-01'),
+in_range AS (SELECT * FROM bars),
 valid AS (
   SELECT b.* FROM in_range b JOIN known USING (name)
   WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
@@ -58,7 +58,8 @@ stats AS (
          a.n AS data_points
   FROM agg a LEFT JOIN instruments i USING (name))"""
 
-HISTORY_BACKFILL_SQL = f"WITH {STORED_PRICES_CTE}\nSELECT * FROM stored"
+HISTORY_BACKFILL_SQL = f"""WITH {STORED_PRICES_CTE}
+SELECT * FROM stored WHERE date >= DATE '2020-01-01' AND date < DATE '2025-01-01'"""
 
 USD_CLOSES_SQL = f"WITH {USD_CLOSES_CTE}\nSELECT * FROM usd"
 

@@ -65,7 +65,7 @@ ALLOCATION_OTHERS_SQL = f"""WITH {HOLDINGS_CTE}
 SELECT portfolio_id, name AS label, weight_pct AS weight FROM hw WHERE weight_pct >= 2
 UNION ALL
 SELECT portfolio_id, 'Others' AS label, round(sum(weight_pct), 2) AS weight FROM hw WHERE weight_pct < 2
-GROUP BY portfolio_id HAVING round(sum(weight_pct), 2) > 0"""
+GROUP BY portfolio_id HAVING sum(weight_pct) > 0"""
 
 ALLOCATION_TABLE_SQL = f"""WITH {HOLDINGS_CTE}
 SELECT portfolio_id, CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY weight_pct DESC, name) AS INTEGER)
