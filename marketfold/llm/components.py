@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfold.session import materialize
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: of each batch, only those that join two parts of it."""
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            above: dict[int, int] = {}
+
+            def top(node: int) -> int:
+                while (up := above.setdefault(node, node)) != node:
+                    above[node] = node = above[up]
+                return node
+
+            kept = []
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                x, y = top(a), top(b)
+                above[max(x, y)] = min(x, y)
+                kept.append(x != y)
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return links.select("a", "b").mapInArrow(thin, "a long, b long")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for all nodes of the links ``a``-``b``.
 
     Each round takes the smallest label among a node and its neighbours, then the label of that label, so
     long chains shorten quickly. Labels are written every round: a lost executor costs a re-read.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    few = materialize(spanning_links(links), "spanning-links")
+    both = materialize(few.select("a", "b").union(few.select("b", "a")).distinct(), "links")
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
         near = (both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node"))
