@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfold.llm.components import connected_components
@@ -26,7 +26,12 @@ SIMILAR = 75
 # Common shingles known to every task; the order of columns begins with the rare ones.
 COMMON_SHINGLES = 1 << 17
 # Columns with more sets than this are joined through a few pairs first.
-CROWD = 24
+CROWD = 4
+# Hints that each set follows; the rest of a crowded column is completed later.
+HINTS = 12
+# A set's sketch: for each of so many groups of shingles, whether it holds an odd number of them.
+SKETCH_BITS = 512
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 BLOCKS = 256
 BLOCK_ENTRIES = 500_000
 FILTER_BITS = 1 << 22
@@ -44,8 +49,14 @@ def must_share(size: np.ndarray | int) -> np.ndarray | int:
     return (size * SIMILAR + 99) // 100
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The sketch of a set. Two sketches differ in no more bits than their sets do in shingles."""
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """(sets, common, counts): a row with ``doc_id``, ``set`` and ``size`` for each document, and the
+    """(sets, common, counts): a row with ``doc_id``, ``set``, ``size`` and sketch for each document, and the
     shingles that most documents share, sorted, with their counts.
 
     Tasks report what repeats among the distinct sets of a batch. That list steers only the order of
@@ -53,11 +64,12 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, distinct = [], [], {}
+            names, sizes, sketches, distinct = [], [], [], {}
             for part in text_slices(batch):
                 for shingles in shingle_sets(part.column("text"), SHINGLE_WORDS):
                     names.append(set_id(shingles))
                     sizes.append(len(shingles))
+                    sketches.append(sketch(shingles))
                     distinct[names[-1]] = shingles
             every = np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]))
             first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
@@ -66,10 +78,11 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
             repeated = np.stack([every[first[often]].view(np.int64), counts[often]], 1).astype("<i8").tobytes()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "set": pa.array(names, pa.int64()), "size": pa.array(sizes, pa.int32()),
+                **dict(zip(SKETCH, np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T.copy())),
                 "repeated": pa.array([repeated] + [None] * (batch.num_rows - 1), pa.binary())})
 
     rows = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, set long, size int, repeated binary"), "shingle-sets")
+        describe, f"doc_id long, set long, size int, {', '.join(f'{c} long' for c in SKETCH)}, repeated binary"), "shingle-sets")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,51 +134,54 @@ def incidence(docs: DataFrame, common: np.ndarray, counts: np.ndarray, blocks: i
     return docs.select("text").mapInArrow(enter, "block long, entries binary")
 
 
-PRODUCT = "column long, a long, size_a int, b long, size_b int, shared int"
+PRODUCT = "column long, a long, size_a int, b long, size_b int, shared int, hint boolean"
+
+
+def counted_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two lists of entries whose sizes allow them to be similar, the smaller name
+    first, and how often each occurs."""
+    close = np.minimum(x["size"], y["size"]) >= must_share(np.maximum(x["size"], y["size"]))
+    x, y = x[close], y[close]
+    swap = x["set"] > y["set"]
+    x, y = np.where(swap, y, x), np.where(swap, x, y)
+    order = np.lexsort((y["set"], x["set"]))
+    x, y = x[order], y[order]
+    new = np.flatnonzero(np.concatenate([[True], (x["set"][1:] != x["set"][:-1]) | (y["set"][1:] != y["set"][:-1])])[: len(x)])
+    return x[new], y[new], np.diff(np.append(new, len(x)))
 
 
 def block_product(table: pa.Table) -> pa.Table:
     """Shared columns of each pair of sets within one block (``a`` < ``b``).
 
-    A crowded column gives only the pairs of its smallest set and of neighbours by size, and also lists
-    its members (``b`` null), to be completed once it is known which of them are connected anyway.
+    A crowded column lists its members (``b`` null), to be completed once it is known which of them are
+    connected anyway. To connect them, it gives hints: the pairs of one set with all others, and of
+    neighbours by size.
     """
     entries = np.unique(np.concatenate([np.frombuffer(e.as_py(), ENTRY) for e in table.column("entries")]))
     starts = np.flatnonzero(np.concatenate([[True], entries["column"][1:] != entries["column"][:-1]]))
     members = np.diff(np.append(starts, len(entries)))
-    left, right, crowds, uncounted = [], [], [], []
+    none = np.zeros(0, np.int64)
+    pairs, hints, crowds = ([none], [none]), ([none], [none]), [none]
     for n in np.unique(members[members > 1]):
         rows = starts[members == n][:, None] + np.arange(n)
         if n <= CROWD:
             i, j = np.triu_indices(n, 1)
-            left.append(rows[:, i].ravel())
-            right.append(rows[:, j].ravel())
-            uncounted.append(np.zeros(len(left[-1]), bool))
+            pairs[0].append(rows[:, i].ravel())
+            pairs[1].append(rows[:, j].ravel())
             continue
         by_size = np.take_along_axis(rows, np.argsort(entries["size"][rows], axis=1, kind="stable"), 1)
-        left += [np.repeat(rows[:, 0], n - 1), by_size[:, :-1].ravel()]
-        right += [rows[:, 1:].ravel(), by_size[:, 1:].ravel()]
-        uncounted.append(np.ones(2 * rows.shape[0] * (n - 1), bool))
+        hints[0].extend([np.repeat(rows[:, 0], n - 1), by_size[:, :-1].ravel()])
+        hints[1].extend([rows[:, 1:].ravel(), by_size[:, 1:].ravel()])
         crowds.append(rows.ravel())
-    none = np.zeros(0, np.int64)
-    x, y = entries[np.concatenate([none, *left])], entries[np.concatenate([none, *right])]
-    close = np.minimum(x["size"], y["size"]) >= must_share(np.maximum(x["size"], y["size"]))
-    x, y, crowded = x[close], y[close], np.concatenate([np.zeros(0, bool), *uncounted])[close]
-    swap = x["set"] > y["set"]
-    x, y = np.where(swap, y, x), np.where(swap, x, y)
-    order = np.lexsort((y["set"], x["set"]))
-    x, y, crowded = x[order], y[order], crowded[order]
-    new = np.flatnonzero(np.concatenate([[True], (x["set"][1:] != x["set"][:-1]) | (y["set"][1:] != y["set"][:-1])])[: len(x)])
-    shared = np.diff(np.append(new, len(x)))
-    if len(new):  # crowded columns do not count all their pairs, so no bound may drop these
-        shared = np.where(np.logical_or.reduceat(crowded, new), x["size"][new], shared)
-    crowd = entries[np.concatenate([none, *crowds])]
-    nulls = lambda values, kind, n: pa.concat_arrays([pa.array(values, kind), pa.nulls(n, kind)])
-    return pa.table({
-        "column": pa.concat_arrays([pa.nulls(len(new), pa.int64()), pa.array(crowd["column"].view(np.int64))]),
-        "a": np.concatenate([x["set"][new], crowd["set"]]), "size_a": np.concatenate([x["size"][new], crowd["size"]]),
-        "b": nulls(y["set"][new], pa.int64(), len(crowd)), "size_b": nulls(y["size"][new], pa.int32(), len(crowd)),
-        "shared": nulls(shared.astype(np.int32), pa.int32(), len(crowd))})
+    parts = []
+    for (left, right), hint in ((pairs, False), (hints, True)):
+        x, y, shared = counted_pairs(entries[np.concatenate(left)], entries[np.concatenate(right)])
+        parts.append(pa.table({"column": pa.nulls(len(x), pa.int64()), "a": x["set"], "size_a": x["size"], "b": y["set"],
+                               "size_b": y["size"], "shared": shared.astype(np.int32), "hint": np.full(len(x), hint)}))
+    crowd, n = entries[np.concatenate(crowds)], sum(map(len, crowds))
+    parts.append(pa.table({"column": crowd["column"].view(np.int64), "a": crowd["set"], "size_a": crowd["size"], "b": pa.nulls(n, pa.int64()),
+                           "size_b": pa.nulls(n, pa.int32()), "shared": pa.nulls(n, pa.int32()), "hint": np.zeros(n, bool)}))
+    return pa.concat_tables(parts)
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -174,7 +190,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> Data
     Only documents that stand for a set in some pair are read again. They are found through a bitmap of
     fixed size, so other documents may pass it; the joins on set names leave those out.
     """
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(classes, "set")
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(classes.select("set", "doc_id"), "set")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("int").alias("place")
     passes = np.zeros(FILTER_BITS, bool)
     passes[to_pandas(wanted.select(place).distinct())["place"].to_numpy(np.int64)] = True
@@ -206,22 +222,31 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     products = materialize(incidence(docs, common, counts, blocks).groupBy("block").applyInArrow(block_product, PRODUCT), "shared-counts")
     # What two sets share outside their first columns is bounded by the rest of the larger one.
     rest = lambda size: F.ceil(F.col(size) * SIMILAR / 100)
-    pairs = (products.where("b is not null").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    pairs = (products.where("b is not null and not hint").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
              .where((F.col("shared") + F.greatest(rest("size_a"), rest("size_b")) - 1) * (100 + SIMILAR)
                     >= (F.col("size_a") + F.col("size_b")) * SIMILAR))
-    links = materialize(similar_pairs(materialize(pairs.select("a", "b"), "candidates"), docs, classes), "similar-sets")
+    # Of the hints, each set follows those to the sets with which it shares most.
+    best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    hints = (products.where("hint").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS).select("a", "b"))
+    first = materialize(pairs.select("a", "b").union(hints).distinct(), "candidates")
+    links = materialize(similar_pairs(first, docs, classes), "similar-sets")
     found = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
-    # Complete the crowded columns: members outside the column's largest component against all others.
+    # Complete the crowded columns: members outside the column's largest component against all others,
+    # where sizes and sketches allow them to be similar.
+    groups = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component"))
     crowd = products.where("b is null").select("column", F.col("a").alias("set"), F.col("size_a").alias("size"))
-    placed = materialize(crowd.join(classes, "set").join(found, F.col("doc_id") == F.col("node"), "left")
-                         .select("column", "set", "size", F.coalesce("component", "doc_id").alias("component")), "crowds")
+    placed = materialize(crowd.join(groups, "set"), "crowds")
     main = (placed.groupBy("column", "component").count().groupBy("column")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = placed.join(main, "column")
-    others = apart.select("column", F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("part_b"))
-    left = apart.where("component <> main").drop("main", "parts").join(others, "column").where(
-        (F.col("component") != F.col("part_b")) & (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * SIMILAR))
+    apart = placed.join(main, "column").drop("parts").join(classes.select("set", *SKETCH), "set")
+    others = apart.select("column", F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("part_b"),
+                          *(F.col(c).alias(f"{c}_b") for c in SKETCH))
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    possible = ((F.col("component") != F.col("part_b")) & (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * SIMILAR)
+                & (differ * (100 + SIMILAR) <= (F.col("size") + F.col("size_b")) * (100 - SIMILAR)))
+    left = apart.where("component <> main").alias("l").join(others.alias("o"), (F.col("l.column") == F.col("o.column")) & possible)
     left = materialize(left.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct(), "candidates")
     if left.isEmpty():
         return found
@@ -238,7 +263,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     rows each get a row. An empty table gives no rows.
     """
     sets, common, counts = describe_sets(docs)
-    classes = materialize(sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    classes = materialize(sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in SKETCH))
                           .where("doc_id is not null"), "distinct-sets")
     found = linked_sets(docs, sets, classes, common, counts)
     groups = materialize(classes.join(found, F.col("doc_id") == F.col("node"), "left")
