@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 from marketfold.session import materialize
 
 
-def spanning_links(links: DataFrame) -> DataFrame:
-    """Fewer links with the same components: of each batch, only those that join two parts of it."""
+# Links that one task thins at a time, and nodes that it remembers while it does.
+TASK_LINKS = 100_000
+TASK_NODES = 1_000_000
+
+
+def thinned(links: DataFrame) -> DataFrame:
+    """Of the links in each task, only those that join two parts of what the task has seen."""
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            above: dict[int, int] = {}
+        above: dict[int, int] = {}
 
-            def top(node: int) -> int:
-                while (up := above.setdefault(node, node)) != node:
-                    above[node] = node = above[up]
-                return node
+        def top(node: int) -> int:
+            while (up := above.setdefault(node, node)) != node:
+                above[node] = node = above[up]
+            return node
 
+        for batch in batches:
+            if len(above) > TASK_NODES:
+                above.clear()
             kept = []
             for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 x, y = top(a), top(b)
@@ -32,13 +39,30 @@ def spanning_links(links: DataFrame) -> DataFrame:
     return links.select("a", "b").mapInArrow(thin, "a long, b long")
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components.
+
+    Each task thins its own links. What many tasks keep of one component still overlaps, so the rest is
+    thinned again in fewer tasks of bounded size for as long as that halves it.
+    """
+    few = materialize(thinned(links), "spanning-links")
+    n = few.count()
+    while n:
+        tasks = -(-n // TASK_LINKS)
+        few = materialize(thinned(few.coalesce(tasks)), "spanning-links")
+        before, n = n, few.count()
+        if tasks == 1 or n * 2 > before:
+            break
+    return few
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for all nodes of the links ``a``-``b``.
 
     Each round takes the smallest label among a node and its neighbours, then the label of that label, so
     long chains shorten quickly. Labels are written every round: a lost executor costs a re-read.
     """
-    few = materialize(spanning_links(links), "spanning-links")
+    few = spanning_links(links)
     both = materialize(few.select("a", "b").union(few.select("b", "a")).distinct(), "links")
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
