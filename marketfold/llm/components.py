@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketfold.session import materialize
@@ -36,20 +36,22 @@ def thinned(links: DataFrame) -> DataFrame:
                 kept.append(x != y)
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return links.select("a", "b").mapInArrow(thin, "a long, b long")
+    return links.mapInArrow(thin, links.schema)
 
 
-def spanning_links(links: DataFrame) -> DataFrame:
-    """Fewer links with the same components.
+def spanning_links(links: DataFrame, *best: Column) -> DataFrame:
+    """Fewer links with the same components, rather those that come first in the order ``best``.
+    The first two columns of ``links`` are its ends.
 
     Each task thins its own links. What many tasks keep of one component still overlaps, so the rest is
     thinned again in fewer tasks of bounded size for as long as that halves it.
     """
-    few = materialize(thinned(links), "spanning-links")
+    ordered = lambda rows: rows.sortWithinPartitions(*best) if best else rows
+    few = materialize(thinned(ordered(links)), "spanning-links")
     n = few.count()
     while n:
         tasks = -(-n // TASK_LINKS)
-        few = materialize(thinned(few.coalesce(tasks)), "spanning-links")
+        few = materialize(thinned(ordered(few.coalesce(tasks))), "spanning-links")
         before, n = n, few.count()
         if tasks == 1 or n * 2 > before:
             break
@@ -62,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node and its neighbours, then the label of that label, so
     long chains shorten quickly. Labels are written every round: a lost executor costs a re-read.
     """
-    few = spanning_links(links)
+    few = spanning_links(links.select("a", "b"))
     both = materialize(few.select("a", "b").union(few.select("b", "a")).distinct(), "links")
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketfold.llm.components import connected_components
+from marketfold.llm.components import connected_components, spanning_links
 from marketfold.llm.shingles import mixed, shingle_sets
 from marketfold.llm.worker import text_slices
 from marketfold.session import materialize, to_pandas
@@ -191,6 +191,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> Data
     fixed size, so other documents may pass it; the joins on set names leave those out.
     """
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(classes.select("set", "doc_id"), "set")
+    wanted = materialize(wanted, "sets-wanted")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("int").alias("place")
     passes = np.zeros(FILTER_BITS, bool)
     passes[to_pandas(wanted.select(place).distinct())["place"].to_numpy(np.int64)] = True
@@ -206,9 +207,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> Data
                                                   "shingles": pa.ListArray.from_arrays(ends, values)})
 
     known = docs.where("doc_id is not null").select(place, "text")
-    sets = (known.mapInArrow(read_again, "set long, shingles array<long>").join(wanted, "set")
-            .dropDuplicates(["set"]).select("set", "doc_id", "shingles"))
-    sets = materialize(sets, "sets-compared")
+    # Written as read, so that both sides of the comparison share one shuffle of the shingles.
+    read = materialize(known.mapInArrow(read_again, "set long, shingles array<long>"), "sets-compared")
+    sets = read.dropDuplicates(["set"]).join(wanted, "set")
     side = lambda name: sets.select(F.col("set").alias(name), F.col("doc_id").alias(f"doc_{name}"), F.col("shingles").alias(f"in_{name}"))
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
@@ -228,14 +229,19 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     # Of the hints, each set follows those to the sets with which it shares most.
     best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
     hints = (products.where("hint").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS).select("a", "b"))
-    first = materialize(pairs.select("a", "b").union(hints).distinct(), "candidates")
-    links = materialize(similar_pairs(first, docs, classes), "similar-sets")
+             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS).select("a", "b", "shared"))
+    # Compare just enough pairs to connect all that may be connected; the others wait for the result.
+    pairs = materialize(pairs.select("a", "b", "shared"), "candidates")
+    first = spanning_links(pairs.union(hints), F.desc("shared"))
+    links = materialize(similar_pairs(first.select("a", "b").distinct(), docs, classes), "similar-sets")
     found = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
     # Complete the crowded columns: members outside the column's largest component against all others,
     # where sizes and sketches allow them to be similar.
     groups = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component"))
+    part = lambda end: groups.select(F.col("set").alias(end), F.col("component").alias(f"part_{end}"))
+    waiting = (pairs.join(first, ["a", "b"], "left_anti").join(part("a"), "a").join(part("b"), "b")
+               .where("part_a <> part_b").select("a", "b"))
     crowd = products.where("b is null").select("column", F.col("a").alias("set"), F.col("size_a").alias("size"))
     placed = materialize(crowd.join(groups, "set"), "crowds")
     main = (placed.groupBy("column", "component").count().groupBy("column")
@@ -247,7 +253,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     possible = ((F.col("component") != F.col("part_b")) & (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * SIMILAR)
                 & (differ * (100 + SIMILAR) <= (F.col("size") + F.col("size_b")) * (100 - SIMILAR)))
     left = apart.where("component <> main").alias("l").join(others.alias("o"), (F.col("l.column") == F.col("o.column")) & possible)
-    left = materialize(left.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct(), "candidates")
+    left = materialize(left.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).union(waiting).distinct(), "candidates")
     if left.isEmpty():
         return found
     more = similar_pairs(left, docs, classes)
