@@ -113,16 +113,13 @@ def pair_sums(panel: DataFrame, block_names: int = BLOCK_NAMES, task_cells: int
     more than two blocks of one date chunk, whatever the number of instruments, and the sizes come
     from HyperLogLog estimates, so planning costs one map-side pass.
     """
-    spark = panel.sparkSession
     est = panel.agg(F.approx_count_distinct("name").alias("names"),
                     F.approx_count_distinct("date").alias("dates")).first()
     n_names, n_dates = int(est["names"] or 0), int(est["dates"] or 0)
     blocks = max(1, math.ceil(n_names / block_names))
     width = max(1, min(n_names, 2 * block_names))
-    block_pairs = blocks * (blocks + 1) // 2
-    slots = max(spark.sparkContext.defaultParallelism, 1)
-    chunks = max(math.ceil(n_dates * width / task_cells), math.ceil(slots / block_pairs))
-    chunks = max(1, min(chunks, max(n_dates, 1)))
+    # Each chunk emits every pair, so there are no more chunks than the cells of a task demand.
+    chunks = max(1, min(math.ceil(n_dates * width / task_cells), n_dates))
     rows = panel.select(
         "name", "date", F.col("daily_return").alias("r"),
         F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block"),

@@ -206,6 +206,27 @@ def portfolio_backtest(weights: DataFrame, panel: DataFrame, dates: DataFrame) -
             .select("portfolio_id", "date", F.coalesce("r", F.lit(0.0)).alias("port_return")))
 
 
+def drawdowns(series: DataFrame) -> DataFrame:
+    """The largest loss from a peak of each portfolio's ``port_return`` series, with its dates.
+
+    A portfolio starts at value 1, which counts as its first peak and has no date. Ties go to the
+    earliest trough. The windows share one partitioning by portfolio, whose rows are its trading days.
+    """
+    days = Window.partitionBy("portfolio_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("portfolio_id")
+    valued = series.select("portfolio_id", "date", F.product(1.0 + F.col("port_return")).over(days).alias("value"))
+    peaked = valued.withColumn("peak", F.greatest(F.lit(1.0), F.max("value").over(days)))
+    low = F.struct((1 - F.col("value") / F.col("peak")).alias("loss"), (-F.unix_date("date")).alias("back"), "date", "peak")
+    rows = peaked.withColumn("low", F.max(low).over(whole))
+    fell, before = F.col("low.loss") > 0, F.col("date") <= F.col("low.date")
+    at_peak = F.col("value") >= F.col("low.peak")
+    return rows.groupBy("portfolio_id").agg(
+        (100.0 * F.max("low.loss")).alias("max_drawdown_pct"),
+        F.min(F.when(fell & before & at_peak & (F.col("low.peak") > 1), F.col("date"))).alias("peak_date"),
+        F.min(F.when(fell, F.col("low.date"))).alias("trough_date"),
+        F.min(F.when(fell & ~before & at_peak, F.col("date"))).alias("recovery_date"))
+
+
 def cumulative(series: DataFrame, key: str, value: str) -> DataFrame:
     """Running compounded return in percent, ``100 · (Π(1 + r) - 1)`` over each series' dates.
 
@@ -215,94 +236,16 @@ def cumulative(series: DataFrame, key: str, value: str) -> DataFrame:
     return series.select(key, "date", (100.0 * (F.product(1.0 + F.col(value)).over(w) - 1.0)).alias("cum_return_pct"))
 
 
-# Largest return panel (dates x instruments) the dense back-test broadcasts; beyond it the blocked
-# product runs.
-DENSE_PANEL_CELLS = 20_000_000
-
 BACKTEST_SCHEMA = T.StructType([
     T.StructField("portfolio_id", T.LongType()), T.StructField("day", T.IntegerType()),
     T.StructField("value", T.DoubleType()),
 ])
 
 
-MOMENTS_SCHEMA = T.StructType([
-    T.StructField("portfolio_id", T.LongType()), T.StructField("s1", T.DoubleType()),
-    T.StructField("s2", T.DoubleType()),
-])
-
-
-def _moments_fn(panel_bc):
-    """Per portfolio of a batch: the sum and the sum of squares of its daily returns."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        _, returns = panel_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = np.repeat(np.arange(len(pdf)), pdf["idx"].map(len).to_numpy())
-            wmat = np.zeros((len(pdf), returns.shape[1]))
-            np.add.at(wmat, (rows, np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)),
-                      np.concatenate(pdf["w"].to_numpy()).astype(float))
-            daily = wmat @ returns.T
-            yield pd.DataFrame({"portfolio_id": pdf["portfolio_id"].to_numpy(), "s1": daily.sum(axis=1),
-                                "s2": np.einsum("ij,ij->i", daily, daily)})
-    return run
-
-
-def _backtest_fn(panel_bc, cumulative: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        days, returns = panel_bc.value
-        n_names = returns.shape[1]
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = np.repeat(np.arange(len(pdf)), pdf["idx"].map(len).to_numpy())
-            wmat = np.zeros((len(pdf), n_names))
-            np.add.at(wmat, (rows, np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)),
-                      np.concatenate(pdf["w"].to_numpy()).astype(float))
-            daily = wmat @ returns.T
-            values = 100.0 * (np.cumprod(1.0 + daily, axis=1) - 1.0) if cumulative else daily
-            yield pd.DataFrame({"portfolio_id": np.repeat(pdf["portfolio_id"].to_numpy(), len(days)),
-                                "day": np.tile(days, len(pdf)).astype(np.int32),
-                                "value": values.ravel()})
-    return run
-
-
-def backtest_dense(weights: DataFrame, panel: DataFrame, dates: DataFrame, cumulative: bool = False,
-                   max_cells: int = DENSE_PANEL_CELLS, moments: bool = False) -> DataFrame | None:
-    """The back-test as one matrix product per batch of portfolios, or None when the panel is too
-    large to broadcast (the caller then uses ``backtest_blocked``).
-
-    The zero-filled panel (dates x instruments) is size-checked and broadcast; each portfolio's
-    weights travel as one array row, and a task turns a batch of portfolios into their daily (or
-    compounded, in percent) returns on every panel date.
-    """
-    spark = weights.sparkSession
-    n_dates = dates.count()
-    # At most max_cells / dates names fit; reading one more proves the panel too large.
-    fit = max_cells // max(n_dates, 1)
-    names = sorted(r["name"] for r in panel.select("name").distinct().limit(fit + 1).collect())
-    if not names or n_dates * len(names) > max_cells:
-        return None
-    day_list = [r[0] for r in dates.select(F.unix_date("date")).orderBy(1).collect()]
-    pos_day = {d: i for i, d in enumerate(day_list)}
-    pos_name = {nm: i for i, nm in enumerate(names)}
-    cells = to_pandas(panel.select(F.unix_date("date").alias("day"), "name", "daily_return"))
-    matrix = np.zeros((len(day_list), len(names)))
-    matrix[cells["day"].map(pos_day).to_numpy(), cells["name"].map(pos_name).to_numpy()] = cells["daily_return"]
-    panel_bc = spark.sparkContext.broadcast((np.asarray(day_list, dtype=np.int64), matrix))
-    index = spark.createDataFrame(list(enumerate(names)), "idx int, name string")
-    packed = (weights.join(F.broadcast(index), "name")
-              .groupBy("portfolio_id").agg(F.collect_list("idx").alias("idx"), F.collect_list("w").alias("w")))
-    if moments:
-        # Only the sum and sum of squares of each portfolio's daily returns, one row per portfolio.
-        return packed.mapInPandas(_moments_fn(panel_bc), MOMENTS_SCHEMA)
-    out = packed.mapInPandas(_backtest_fn(panel_bc, cumulative), BACKTEST_SCHEMA)
-    return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
-
-
-# Portfolios per batch, and panel cells (dates x instruments) per date chunk, of the blocked back-test.
-BLOCK_PORTFOLIOS = 2000
-BLOCK_PANEL_CELLS = 4_000_000
+# Products of a weight and a return, and panel cells (dates x instruments), that one task of the
+# back-test holds.
+TASK_PRODUCTS = 4_000_000
+TASK_PANEL_CELLS = 4_000_000
 
 
 def _block_product(weights: pd.DataFrame, returns: pd.DataFrame) -> pd.DataFrame:
@@ -325,26 +268,29 @@ def _block_product(weights: pd.DataFrame, returns: pd.DataFrame) -> pd.DataFrame
                          "value": out.T.ravel()})
 
 
-def backtest_blocked(weights: DataFrame, panel: DataFrame, block_portfolios: int = BLOCK_PORTFOLIOS,
-                     chunk_cells: int = BLOCK_PANEL_CELLS) -> DataFrame:
-    """The back-test ``W · Rᵀ`` as a blocked product, for panels too large to broadcast.
+def blocked_layout(weight_rows: int, panel_rows: int, n_dates: int, n_names: int, task_products: int = TASK_PRODUCTS,
+                   chunk_cells: int = TASK_PANEL_CELLS) -> tuple[int, int]:
+    """``(batches, chunks)`` of the back-test: portfolios and dates are split so that a task stays within
+    its bounds. Each weight is copied once per chunk and each return once per batch; of the splits with
+    enough tasks, this one copies the fewest rows."""
+    tasks = max(1, math.ceil(weight_rows * n_dates / task_products))
+    balanced = math.sqrt(tasks * panel_rows / max(weight_rows, 1))
+    chunks = max(1, min(n_dates, max(round(balanced), math.ceil(n_dates * n_names / chunk_cells))))
+    return math.ceil(tasks / chunks), chunks
+
+
+def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int = TASK_PRODUCTS,
+                     chunk_cells: int = TASK_PANEL_CELLS) -> DataFrame:
+    """The back-test ``W · Rᵀ`` as a blocked product.
 
-    Portfolios are hashed into batches of about ``block_portfolios`` and panel dates into chunks of
-    at most ``chunk_cells`` cells; each batch's weights meet each chunk's returns in one cogrouped
-    task. Shuffle volume is holdings x chunks plus panel cells x batches, instead of holdings x dates
-    for a join on the instrument, and no task holds more than one chunk and one batch. Output rows
-    ``(portfolio_id, date, value)`` cover every date of the panel; sizes come from HyperLogLog
-    estimates.
+    Portfolios are hashed into batches and panel dates into chunks (``blocked_layout``); each batch's
+    weights meet each chunk's returns in one cogrouped task. Shuffle volume is holdings x chunks plus
+    panel rows x batches, instead of holdings x dates for a join on the instrument. Output rows
+    ``(portfolio_id, date, value)`` cover every date of the panel.
     """
-    spark = weights.sparkSession
-    est = panel.agg(F.approx_count_distinct("name").alias("names"),
-                    F.approx_count_distinct("date").alias("dates")).first()
-    n_names, n_dates = int(est["names"] or 0), int(est["dates"] or 0)
-    n_portfolios = int(weights.agg(F.approx_count_distinct("portfolio_id")).first()[0] or 0)
-    batches = max(1, math.ceil(n_portfolios / block_portfolios))
-    chunks = max(1, math.ceil(n_dates * max(n_names, 1) / chunk_cells))
-    slots = max(spark.sparkContext.defaultParallelism, 1)
-    chunks = max(1, min(max(n_dates, 1), max(chunks, math.ceil(slots / batches))))
+    seen = panel.agg(F.count("*").alias("rows"), F.approx_count_distinct("name").alias("names"),
+                     F.approx_count_distinct("date").alias("dates")).first()
+    batches, chunks = blocked_layout(weights.count(), seen["rows"], seen["dates"], seen["names"], task_products, chunk_cells)
     w = weights.select(
         F.pmod(F.xxhash64("portfolio_id"), F.lit(batches)).alias("batch"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")).alias("chunk"),
@@ -365,9 +311,8 @@ def panel_metrics(holdings: DataFrame, panel: DataFrame, dates: DataFrame, asset
     With holes as 0, ``wᵀμ`` is the mean and ``wᵀΣw`` the sample variance (divisor ``T - 1``) of the
     portfolio's daily returns ``p_d = Σ w·r`` over the ``T`` panel dates:
     ``ret = periods · Σp / T`` and ``risk = sqrt(periods · (Σp² - (Σp)² / T) / (T - 1))``. The daily
-    returns come from the back-test (dense when the panel fits its broadcast bound, blocked
-    otherwise) and are summed per portfolio with map-side partial aggregates, so the universe has
-    no size cap and no N x N matrix is built. Weights are fractions of the summed distinct holdings
+    returns come from the back-test and are summed per portfolio with map-side partial aggregates, so
+    the universe has no size cap and no N x N matrix is built. Weights are fractions of the summed distinct holdings
     of panel assets, not renormalised.
     """
     weights = summed_weights(holdings).select("portfolio_id", "name", (F.col("weight_pct") / 100.0).alias("w"))
@@ -381,11 +326,8 @@ def weight_set_metrics(weights: DataFrame, panel: DataFrame, dates: DataFrame, a
     keep = broadcast_bounded(assets.select("name"), DIMENSION_ROWS)
     weights = weights.where(F.col("w").isNotNull()).join(keep, "name", "left_semi")
     kept = panel.join(keep, "name", "left_semi")
-    sums = backtest_dense(weights, kept, dates, moments=True)
-    if sums is None:
-        daily = backtest_blocked(weights, kept)
-        sums = daily.groupBy("portfolio_id").agg(F.sum("value").alias("s1"),
-                                                 F.sum(F.col("value") * F.col("value")).alias("s2"))
+    daily = backtest_blocked(weights, kept)
+    sums = daily.groupBy("portfolio_id").agg(F.sum("value").alias("s1"), F.sum(F.col("value") * F.col("value")).alias("s2"))
     t = dates.count()
     ret = F.lit(float(periods)) * F.col("s1") / F.lit(float(max(t, 1)))
     var = ((F.col("s2") - F.col("s1") * F.col("s1") / F.lit(float(max(t, 1)))) / F.lit(float(t - 1))

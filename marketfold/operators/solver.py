@@ -9,7 +9,7 @@ is done in Spark before. Nothing here touches Spark.
 - ``max_sharpe``: the tangency portfolio lies on the efficient frontier ``w(t) = argmin periods·wᵀΣw -
   t·aᵀw`` (``a = periods·μ - rf``). The Sharpe ratio is unimodal along that curve, so a log-spaced
   scan of ``t`` followed by golden-section refinement finds it. When no portfolio beats the
-  risk-free rate the ratio is not pseudo-concave and a projected-gradient polish follows.
+  risk-free rate the best ratio lies at a corner of the simplex, and a search over corners finds it.
 """
 
 from __future__ import annotations
@@ -198,34 +198,48 @@ def max_sharpe(mu: np.ndarray, sigma: np.ndarray, lo: float, hi: float, rf: floa
     candidates = [cache[t][0] for t in cache] + [top]
     w = max(candidates, key=lambda v: sharpe(v, mu, sigma, rf, periods))
     if float(a @ top) <= 0:
-        # No portfolio beats the risk-free rate: the ratio is no longer pseudo-concave, so the
-        # frontier point is improved locally.
-        w = _polish(w, mu, sigma, lo, hi, rf, periods)
+        w = max([w, *_best_corners(a, sigma, lo, hi)], key=lambda v: sharpe(v, mu, sigma, rf, periods))
     return Solution("ok", w, sharpe(w, mu, sigma, rf, periods))
 
 
-def _polish(w: np.ndarray, mu, sigma, lo, hi, rf, periods, steps: int = 200) -> np.ndarray:
-    """Projected gradient ascent on the Sharpe ratio with backtracking; keeps only improvements."""
-    f = sharpe(w, mu, sigma, rf, periods)
-    step = 1.0
-    for _ in range(steps):
-        var = float(periods * w @ sigma @ w)
-        if var <= 0:
-            break
-        ex = float(periods * w @ mu) - rf
-        grad = (periods * mu) / math.sqrt(var) - ex * periods * (sigma @ w) / var ** 1.5
-        improved = False
-        while step > 1e-14:
-            cand = project(w + step * grad, lo, hi)
-            fc = sharpe(cand, mu, sigma, rf, periods)
-            if fc > f + 1e-15 * abs(f):
-                w, f, improved = cand, fc, True
-                step *= 2.0
+# Corners from which the search starts, besides the one with the largest return.
+CORNER_STARTS = 100
+
+
+def _best_corners(excess: np.ndarray, sigma: np.ndarray, lo: float, hi: float) -> list[np.ndarray]:
+    """Corners of the capped simplex that no neighbour beats, for when no portfolio has a return above
+    the risk-free rate.
+
+    The Sharpe ratio is then minus a shortfall over the risk. Risk over shortfall, a convex function
+    over a positive linear one, is largest at a corner. Neighbours differ by the weight that one pair of
+    assets exchanges. A start fills one asset first and then those that move with it most.
+    """
+    spread = np.diag(sigma)
+    alone = excess / np.sqrt(np.maximum(spread, 1e-300))
+    starts = [max_return_vertex(excess, lo, hi)]
+    for first in np.argsort(-alone, kind="stable")[:CORNER_STARTS]:
+        along = sigma[first].copy()
+        along[first] = np.inf
+        starts.append(max_return_vertex(along, lo, hi))
+    pair_spread = spread[:, None] + spread[None, :] - 2 * sigma
+    tops = []
+    for w in starts:
+        best = -math.inf
+        while True:
+            cov = sigma @ w
+            moved = np.maximum(np.minimum.outer(w - lo, hi - w), 0.0)  # from the row's asset to the column's
+            var = w @ cov + 2 * moved * (cov[None, :] - cov[:, None]) + moved ** 2 * pair_spread
+            gain = excess @ w + moved * (excess[None, :] - excess[:, None])
+            ratio = np.where(var > 0, gain / np.sqrt(np.maximum(var, 1e-300)), -math.inf)
+            i, j = np.unravel_index(int(np.argmax(ratio)), ratio.shape)
+            if not ratio[i, j] > best + 1e-12 * abs(best) if math.isfinite(best) else not math.isfinite(ratio[i, j]):
                 break
-            step *= 0.5
-        if not improved:
-            break
-    return w
+            best, step = ratio[i, j], moved[i, j]
+            w = w.copy()
+            w[i] -= step
+            w[j] += step
+        tops.append(w)
+    return tops
 
 
 def psd_clip(sigma: np.ndarray, rel_tol: float = 1e-12) -> tuple[np.ndarray, bool]:

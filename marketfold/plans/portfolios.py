@@ -50,30 +50,22 @@ def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
-    """Daily in-sample return of every saved portfolio on every panel date: the dense matrix path
-    when the panel fits the broadcast bound, else the blocked product."""
+    """Daily in-sample return of every saved portfolio on every panel date."""
     t = Tables(spark, base)
     p = build_panel(t)
-    weights = PF.backtest_weights(t.holdings, p.panel)
-    dense = PF.backtest_dense(weights, p.panel, p.dates)
-    if dense is not None:
-        return dense.withColumnRenamed("value", "port_return")
-    return PF.backtest_blocked(weights, p.panel).withColumnRenamed("value", "port_return")
+    return PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel).withColumnRenamed("value", "port_return")
+
+
+def portfolio_drawdowns(spark: SparkSession, base: str) -> DataFrame:
+    """Largest loss from a peak of every back-tested portfolio, with the dates of peak, trough and recovery."""
+    return PF.drawdowns(portfolio_backtest(spark, base))
 
 
 def cumulative_returns(spark: SparkSession, base: str) -> DataFrame:
     """Compounded return in percent of every back-tested portfolio and of the equal-weight benchmark."""
     t = Tables(spark, base)
     p = build_panel(t)
-    weights = PF.backtest_weights(t.holdings, p.panel)
-    bench = M.equal_weight_benchmark(p.panel).select(F.lit("benchmark").alias("series"), "date",
-                                                      F.col("bench_return").alias("r"))
-    bench_cum = PF.cumulative(bench, "series", "r")
-    dense = PF.backtest_dense(weights, p.panel, p.dates, cumulative=True)
-    if dense is not None:
-        series = dense.select(F.col("portfolio_id").cast("string").alias("series"), "date",
-                              F.col("value").alias("cum_return_pct"))
-        return series.unionByName(bench_cum)
-    bt = PF.backtest_blocked(weights, p.panel)
-    series = bt.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("value").alias("r"))
-    return PF.cumulative(series, "series", "r").unionByName(bench_cum)
+    bench = M.equal_weight_benchmark(p.panel).select(F.lit("benchmark").alias("series"), "date", F.col("bench_return").alias("r"))
+    held = PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel)
+    held = held.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("value").alias("r"))
+    return PF.cumulative(held.unionByName(bench), "series", "r")

@@ -1,6 +1,7 @@
 """Hand-built edge cases. All rows here are made up for the tests."""
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -274,6 +275,32 @@ def test_solver_beats_feasible_samples():
     assert loose.objective >= best.objective - 1e-12
 
 
+@pytest.mark.parametrize("lo,hi", [(0.0, 1.0), (0.02, 0.3), (0.0, 0.45)])
+def test_best_sharpe_where_nothing_beats_the_rate(lo, hi):
+    """Every corner is tried: some assets at the cap, one in between, the others at the floor."""
+    for seed in range(12):
+        rng = np.random.default_rng(seed)
+        sigma, mu = np.cov(rng.normal(size=(60, 8)) * rng.uniform(0.005, 0.03, 8), rowvar=False), rng.uniform(-0.001, 0.0001, 8)
+        full = int((1 - 8 * lo) / (hi - lo) + 1e-9)
+        best = -np.inf
+        for capped in itertools.combinations(range(8), full):
+            for between in set(range(8)) - set(capped):
+                w = np.full(8, lo)
+                w[list(capped)] = hi
+                w[between] += 1 - w.sum()
+                best = max(best, solver.sharpe(w, mu, sigma, 0.05))
+        assert solver.max_sharpe(mu, sigma, lo, hi, 0.05).objective == pytest.approx(best, rel=1e-9)
+
+
+def test_backtest_layout_copies_few_rows():
+    weights, returns, days = 10**9, 10**7, 2500
+    batches, chunks = PF.blocked_layout(weights, returns, days, n_names=4000)
+    tasks = weights * days / PF.TASK_PRODUCTS
+    assert batches * chunks >= tasks
+    least = min(tasks / c * returns + c * weights for c in range(1, days + 1))
+    assert batches * returns + chunks * weights <= 1.01 * least < 0.1 * weights * days
+
+
 def test_scenarios_report_infeasible(spark):
     model = O.MomentModel(["a", "b"], ["US", "Japan"], np.array([0.001, 0.0005]), np.diag([1e-4, 2e-4]))
     sc = spark.createDataFrame([(1, ["US"], 0.01, 0.2, 0.05), (2, None, 0.01, 0.8, 0.05), (3, ["Mars"], 0.01, 0.5, 0.0)],
@@ -372,8 +399,8 @@ def test_consecutive_ids_across_partitions(spark):
     assert sorted((r["k"], r["rid"]) for r in rows) == [(k, k + 11) for k in range(1000)]
 
 
-@pytest.mark.parametrize("block_portfolios,chunk_cells", [(1, 5), (2, 40), (1000, 10_000_000)])
-def test_blocked_backtest_matches_brute_force(spark, block_portfolios, chunk_cells):
+@pytest.mark.parametrize("task_products,chunk_cells", [(60, 5), (300, 40), (10_000_000, 10_000_000)])
+def test_blocked_backtest_matches_brute_force(spark, task_products, chunk_cells):
     # Made-up panel with holes, and portfolios including one whose only name has few returns.
     rng = np.random.default_rng(5)
     days = [D(2024, 5, 1) + dt.timedelta(days=d) for d in range(30)]
@@ -385,7 +412,7 @@ def test_blocked_backtest_matches_brute_force(spark, block_portfolios, chunk_cel
     panel = spark.createDataFrame(panel_rows, "name string, date date, daily_return double").repartition(4)
     weights = spark.createDataFrame(weight_rows, "portfolio_id bigint, name string, w double")
     got = {(r["portfolio_id"], r["date"]): r["value"] for r in
-           PF.backtest_blocked(weights, panel, block_portfolios=block_portfolios, chunk_cells=chunk_cells).collect()}
+           PF.backtest_blocked(weights, panel, task_products=task_products, chunk_cells=chunk_cells).collect()}
     ret = {(n, d): r for n, d, r in panel_rows}
     expected = {}
     for pid in {p for p, _, _ in weight_rows}:
