@@ -48,6 +48,23 @@ def mod97(text: Column) -> Column:
         (total * F.when(c >= "A", F.lit(100)).otherwise(F.lit(10)) + value(c)) % 97))
 
 
+# Characters of an account number (IBAN) by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def iban_pattern() -> str:
+    """Account numbers of each country's length, in groups of four or without spaces, so that a capital
+    word or number that follows is no part of them."""
+    rest = lambda n: f"(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    lengths = "|".join(f"(?<=(?:{codes.replace(' ', '|')})..){rest(n)}" for n, codes in IBAN_COUNTRIES.items())
+    return rf"[A-Z]{{2}}[0-9]{{2}}(?<![A-Za-z0-9].{{4}})(?:{lengths})(?![A-Za-z0-9])"
+
+
 # Each pattern begins with the rarest character it can, and its look-behinds then hold it to the start
 # of a run of such characters: the same spans as with the plain pattern, in linear time. An address is
 # found at its "@", which must follow a local part that no earlier address has taken.
@@ -64,7 +81,7 @@ BASE_KINDS = (
 )
 
 EXTRA_KINDS = (
-    Kind("iban", r"[A-Z]{2}[0-9]{2}(?<![A-Za-z0-9].{4})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", iban_pattern(),
          lambda m: mod97(m) == 1, 0.8, "iban|account|bank"),
     Kind("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?<![0-9-].{11})(?![0-9-])",
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.2, "ssn|social security|tax id"),
