@@ -28,6 +28,8 @@ CONTEXT = re.compile(r"""(?:passphrase|password|passwd|pwd|passcode|secret|token
 # How the names in both patterns begin: plain searches for these are much faster than the patterns.
 STEMS = ("pass", "pwd", "secret", "token", "credential", "auth", "bearer", "api", "private", "access")
 MIN_GUESSES_LOG10 = 10.0
+# Marks that close a phrase or a statement; at the end of a value they are no part of it.
+CLOSING = ",;:)]}"
 
 # Common parts of passwords, the most common first: the rank is the number of guesses.
 WORDS = ("password", "admin", "welcome", "login", "user", "test", "secret", "master", "dragon", "monkey", "letmein",
@@ -113,12 +115,17 @@ def secret_spans(text: str, min_guesses: float = MIN_GUESSES_LOG10,
     found = [(match.start(), rank, kind, match.end(), guesses_log10(match[1]))
              for rank, ((kind, least), each) in enumerate(zip(FORMATS.items(), matches))
              for match in each if len(match[1]) >= least]
+    known = sorted((start, end) for start, _, _, end, _ in found)
     for match in named_values(text, CONTEXT):
         start, end = match.span(1)
-        if any(s < end and start < e for s, _, _, e, _ in found):
+        inside = [(s, e) for s, e in known if s < end and start < e]
+        open_at = start
+        for s, e in inside:
+            open_at = max(open_at, e) if s <= open_at else open_at
+        if inside and not text[open_at:end].strip(CLOSING):
             continue
         guesses = guesses_log10(match[1])
-        if guesses >= min_guesses:
+        if inside or guesses >= min_guesses:  # what is left of a value with a known secret is secret too
             found.append((start, len(FORMATS), "credential", end, guesses))
     return sorted(found)
 
@@ -161,8 +168,8 @@ def find_secrets(docs: DataFrame, text: str = "text", out: str = "secrets", reda
                  min_guesses: float = MIN_GUESSES_LOG10) -> DataFrame:
     """Add ``out``: the spans of secrets in each text, offsets in code points, the end exclusive.
 
-    Spans in a known format are all kept; a ``credential`` is another value named as one that takes
-    10 ** ``min_guesses`` guesses or more. With ``redact`` the spans are also replaced in the text.
+    Spans in a known format are all kept; a ``credential`` is a value named as one that takes
+    10 ** ``min_guesses`` guesses or more, or that goes on beyond a known format. With ``redact`` the spans are also replaced in the text.
 
     A null or empty text has no spans and stays as it is. All rows and columns are kept, repeated rows
     included; a column that is already called ``out`` is replaced. An empty table stays empty.
