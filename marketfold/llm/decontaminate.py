@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of a question's
 template that occur in a document are found by a hash join; the values behind the placeholders must
-then change in a consistent way for the match to count.
+then change in a consistent way for the match to count. Only questions need to show by capitals which
+words are names: a document may have any word in their place, in any case.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     words begin and end in the list, and the bytes that they came from.
 
     A word with a digit is a number, a unit after one is a unit, and a capitalised word that does not open a
-    sentence is a name. Marks without letters or digits are left out.
+    sentence is a name; names keep the codes of their letters. Marks without letters or digits are left out.
     """
     data, ends = text_bytes(texts)
     # Accented capitals of Western European languages are C3 80 to C3 9E in UTF-8, small letters 32 later.
@@ -93,39 +94,65 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     after_number = np.concatenate([[False], digit[:-1]])
     kinds[after_number & (units[np.minimum(np.searchsorted(units, codes), len(units) - 1)] == codes)] = UNIT
     kinds[digit] = NUMBER
-    codes = np.where(kinds == PLAIN, codes, kinds.astype(np.uint64))
+    codes = np.where((kinds == PLAIN) | (kinds == NAME), codes, kinds.astype(np.uint64))
     kept = digit | lettered
     return codes[kept], kinds[kept], np.searchsorted(starts[kept], ends), starts[kept], data
 
 
-WINDOWS = "id long, place int, window long, slots array<string>, windows int"
+def named_windows(codes: np.ndarray, names: int) -> np.ndarray:
+    """A hash for each window, with names at the places whose bits are set in ``names``."""
+    codes, n = codes.astype(np.uint64), max(len(codes) - WINDOW_WORDS + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for k, factor in enumerate(powers(0x9E3779B97F4A7C15, WINDOW_WORDS)):
+        total += np.uint64(NAME) * factor if names >> k & 1 else codes[k: k + n] * factor
+    return mixed(total)
 
 
-def template_windows(texts: DataFrame, passes: np.ndarray | None = None) -> DataFrame:
-    """Windows of the template of each ``text``: where they begin (``place``), their hash, the values of
-    their placeholders in order, and how many ``windows`` the text has. ``passes`` keeps only windows
-    whose hash has its bit set."""
+def filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of the filter that stand for each hash."""
+    last = np.uint64(FILTER_BITS - 1)
+    return (hashes & last).astype(np.int64), (hashes >> np.uint64(32) & last).astype(np.int64)
+
+
+WINDOWS = "id long, place int, window long, names int, slots array<string>, windows int"
+
+
+def template_windows(texts: DataFrame, patterns: list[int] | None = None, passes: np.ndarray | None = None) -> DataFrame:
+    """Windows of the template of each ``text``: where they begin (``place``), their hash, which places hold
+    ``names`` (as bits), the values of their placeholders in order, and how many ``windows`` the text has.
+
+    With ``patterns``, each window is read once with names at the places of each pattern, whatever its words
+    look like, and only windows whose hash has its bits set in ``passes`` are kept.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 codes, kinds, bounds, starts, data = templates(part.column("text"))
-                hashes = window_hashes(codes, WINDOW_WORDS)
-                if not len(hashes):
+                n = len(codes) - WINDOW_WORDS + 1
+                if n <= 0:
                     continue
-                plain = np.concatenate([[0], np.cumsum(kinds == PLAIN)])
-                valid = plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= PLAIN_WORDS
-                row = np.searchsorted(bounds, np.arange(len(hashes)), side="right") - 1
-                valid &= np.arange(len(hashes)) + WINDOW_WORDS <= bounds[row + 1]
-                total = np.bincount(row[valid], minlength=part.num_rows)
-                if passes is not None:
-                    valid &= passes[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
-                at = np.flatnonzero(valid)
+                row = np.searchsorted(bounds, np.arange(n), side="right") - 1
+                whole = np.arange(n) + WINDOW_WORDS <= bounds[row + 1]
                 value = lambda w: bytes(data[starts[w]: starts[w] + 64]).split(maxsplit=1)[0].strip(b".,;:!?()\"'").decode("utf-8", "replace").lower()
-                slots = [[value(w) for w in range(i, i + WINDOW_WORDS) if kinds[w] != PLAIN] for i in at]
-                yield pa.RecordBatch.from_pydict({
-                    "id": part.column("id").take(pa.array(row[at])), "place": pa.array((at - bounds[row[at]]).astype(np.int32)),
-                    "window": hashes[at].view(np.int64), "slots": pa.array(slots, pa.list_(pa.string())),
-                    "windows": pa.array(total[row[at]].astype(np.int32))})
+                if patterns is None:
+                    plain = np.concatenate([[0], np.cumsum(kinds == PLAIN)])
+                    valid = whole & (plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= PLAIN_WORDS)
+                    named = sum((kinds[k: k + n] == NAME).astype(np.int32) << k for k in range(WINDOW_WORDS))
+                    readings = [(window_hashes(np.where(kinds == NAME, np.uint64(NAME), codes), WINDOW_WORDS), valid, named)]
+                else:
+                    readings = ((named_windows(codes, names), whole, np.broadcast_to(np.int32(names), n)) for names in patterns)
+                for hashes, valid, named in readings:
+                    total = np.bincount(row[valid], minlength=part.num_rows)
+                    if passes is not None:
+                        one, two = filter_places(hashes)
+                        valid = valid & passes[one] & passes[two]
+                    at = np.flatnonzero(valid)
+                    slots = [[value(i + k) for k in range(WINDOW_WORDS) if names >> k & 1 or kinds[i + k] in (NUMBER, UNIT)]
+                             for i, names in zip(at.tolist(), named[at].tolist())]
+                    yield pa.RecordBatch.from_pydict({
+                        "id": part.column("id").take(pa.array(row[at])), "place": pa.array((at - bounds[row[at]]).astype(np.int32)),
+                        "window": hashes[at].view(np.int64), "names": pa.array(named[at]), "slots": pa.array(slots, pa.list_(pa.string())),
+                        "windows": pa.array(total[row[at]].astype(np.int32))})
 
     return texts.mapInArrow(cut, WINDOWS)
 
@@ -134,26 +161,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     """One row for each document and question that it gives away: ``doc_id``, ``item_id``, the ``share``
     of the question's windows that it holds in one stretch, and ``changed``, whether values differ.
 
-    Values must map one to one: every occurrence of a number, name or unit of the question is the same
-    value in the document. Questions of fewer than eight words are never found. Null texts and rows with
+    Every occurrence of a number, name or unit of the question must be the same value in the document; two
+    of its values may become one. Questions of fewer than eight words are never found. Null texts and rows with
     a null id give nothing; repeated rows give one result. Without questions there are no leaks.
     """
     items = materialize(template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text").distinct())
-                        .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window",
+                        .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", "names",
                                 F.col("slots").alias("item_slots"), F.col("windows").alias("item_windows")), "question-windows")
     # A bitmap of fixed size keeps nearly all other windows out of the join, which then compares hashes.
-    bits = to_pandas(items.select(F.expr(f"cast(window & {FILTER_BITS - 1} as int)").alias("bit")).distinct())["bit"]
+    patterns = [r.names for r in items.select("names").distinct().collect()]
+    last = FILTER_BITS - 1
+    places = F.explode(F.array(F.expr(f"window & {last}"), F.expr(f"shiftright(window, 32) & {last}")))
     passes = np.zeros(FILTER_BITS, bool)
-    passes[bits.to_numpy(np.int64)] = True
-    found = template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text"), passes)
-    pairs = found.drop("windows").join(broadcast_bounded(items), "window")
+    passes[to_pandas(items.select(places.alias("bit")).distinct())["bit"].to_numpy(np.int64)] = True
+    found = template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text"), patterns, passes)
+    pairs = found.drop("windows").join(broadcast_bounded(items), ["window", "names"])
     values = F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given"))
     # Windows of one copy lie on one diagonal: as far apart in the document as in the question.
     copies = (pairs.withColumn("value", F.explode_outer(values))
               .groupBy(F.col("id").alias("doc_id"), "item_id", "item_windows", (F.col("place") - F.col("item_place")).alias("diagonal"))
               .agg(F.count_distinct("item_place").alias("held"), F.collect_set("value").alias("values")))
-    each = lambda name: F.size(F.array_distinct(F.transform("values", lambda v: v[name])))
-    consistent = (F.size("values") == each("asked")) & (F.size("values") == each("given"))
+    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))
     return (copies.where(consistent).groupBy("doc_id", "item_id")
             .agg(F.least(F.lit(1.0), F.sum("held") / F.first("item_windows")).alias("share"),
                  F.max(F.exists("values", lambda v: v["asked"] != v["given"])).alias("changed"))
