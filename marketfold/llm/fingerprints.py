@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from marketfold.llm.worker import text_slices
 from marketfold.session import to_pandas
 
-WINDOW = 16
+WINDOW = 8
+# A feature is the rarest of 2 ** STEPS windows in a row. This is the same for all texts, so that near copies
+# of any length share their features.
+STEPS = 3
 FILTER_BYTES = 256
 FILTER_FEATURES = 128
 HASHES = 5
@@ -55,18 +58,16 @@ def rarest_ahead(rarity: np.ndarray, steps: int) -> np.ndarray:
 
 def features(text: str, information: np.ndarray) -> np.ndarray:
     """Distinct hashes of the improbable windows of a text, in order; a text shorter than a window is
-    one feature itself. Short texts have short windows, and all of them count. Neighbourhoods widen with
-    the text, and what is rarest in a wide one is so in a narrow one too."""
+    one feature itself."""
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    size, steps = (4, 0) if len(text) < 64 else (WINDOW, 2 if len(text) < 512 else 4 if len(text) < 4096 else 5)
-    if len(raw) < size:
+    if len(raw) < WINDOW:
         return np.array([np.sum((raw + np.uint64(1)) * _MIX[: len(raw)])], np.uint64)[: len(raw)]
     pairs = information[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
     sums = np.concatenate([[0], np.cumsum((pairs * 1024).astype(np.int64))])
-    rarity = sums[size - 1:] - sums[: len(sums) - size + 1]
-    chosen = np.flatnonzero(rarest_ahead(rarity, steps) | rarest_ahead(rarity[::-1], steps)[::-1])
-    windows = np.lib.stride_tricks.sliding_window_view(raw, size)[chosen]
-    hashes = (windows + np.uint64(1)) @ _MIX[:size]
+    rarity = sums[WINDOW - 1:] - sums[: len(sums) - WINDOW + 1]
+    chosen = np.flatnonzero(rarest_ahead(rarity, STEPS) | rarest_ahead(rarity[::-1], STEPS)[::-1])
+    windows = np.lib.stride_tricks.sliding_window_view(raw, WINDOW)[chosen]
+    hashes = (windows + np.uint64(1)) @ _MIX
     hashes ^= hashes >> np.uint64(29)
     return hashes[np.sort(np.unique(hashes, return_index=True)[1])]
 
@@ -74,14 +75,11 @@ def features(text: str, information: np.ndarray) -> np.ndarray:
 def fingerprint(text: str, information: np.ndarray) -> list[np.ndarray]:
     """Bloom filters (as bits) of the features of a text, each filled before the next one begins."""
     found = features(text, information)
-    filters = []
-    for start in range(0, len(found), FILTER_FEATURES):
-        part = found[start: start + FILTER_FEATURES]
-        bits = np.zeros(FILTER_BYTES * 8, bool)
-        for k in range(HASHES):
-            bits[(part * np.uint64(2 * k + 0x632BE59BD9B4E019) >> np.uint64(40)) % np.uint64(FILTER_BYTES * 8)] = True
-        filters.append(bits)
-    return filters
+    filters = np.zeros((-(-len(found) // FILTER_FEATURES), FILTER_BYTES * 8), bool)
+    row = np.arange(len(found)) // FILTER_FEATURES
+    for k in range(HASHES):
+        filters[row, (found * np.uint64(2 * k + 0x632BE59BD9B4E019) >> np.uint64(40)) % np.uint64(FILTER_BYTES * 8)] = True
+    return list(filters)
 
 
 def written(filters: list[np.ndarray]) -> str:
