@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import decontaminate, fingerprints, jaccard, packing, perplexity, pii, secret_scan, token_files, toxicity, warc
+from marketfold.llm import alignment, bit_slices, decontaminate, fingerprints, jaccard, packing, perplexity, pii, secret_scan, token_files, toxicity, warc
 from marketfold.llm.spans import count_of, listed, of_kinds
 from marketfold.llm.tokens import tokenizer_file
 
@@ -91,3 +91,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     trusted = table(spark, folder, "labels").where("quality = 1").select("doc_id")
     docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
     return perplexity.rate_quality(docs, perplexity.fit_quality(docs, trusted)).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, exactly."""
+    vectors = bit_slices.quantised(table(spark, folder, "embeddings"))
+    return bit_slices.top_k(bit_slices.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
