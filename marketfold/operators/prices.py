@@ -116,11 +116,11 @@ def first_landed(valid: DataFrame) -> DataFrame:
                     F.col("b.volume").alias("volume"), F.col("b.fetched_at").alias("fetched_at")))
 
 
-def to_stored(bars: DataFrame) -> DataFrame:
-    """Stored price layout: prices rounded half-up to DECIMAL(12,4), volume as landed."""
+def to_stored(bars: DataFrame, *more: str) -> DataFrame:
+    """Stored price layout: prices rounded half-up to DECIMAL(12,4), volume and ``more`` as landed."""
     return bars.select("name", "date",
                        *[F.round(F.col(c), 4).cast(PRICE_DECIMAL).alias(c) for c in PRICE_COLS],
-                       "volume")
+                       "volume", *more)
 
 
 def stored_prices(bars: DataFrame, instruments: DataFrame, start=None, end=None) -> DataFrame:
@@ -152,10 +152,14 @@ class LoadResult:
     audit: DataFrame
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where nothing has been written to its path yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        # A folder without any data file cannot tell its schema: a first write was stopped there.
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -172,13 +176,13 @@ def load_prices(spark: SparkSession, bars: DataFrame, instruments: DataFrame, st
     batch = classify_bars(in_date_range(bars, start, end), instruments).persist()
     try:
         rejected = batch.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
-        reported = _read_if_exists(spark, quarantine_path)
+        reported = read_if_exists(spark, quarantine_path)
         if reported is not None:  # a load that runs again reports only what is not there yet
             rejected = materialize(rejected.exceptAll(reported.where(F.col("load_id") == load_id).select(rejected.columns)))
         rejected.write.mode("append").parquet(quarantine_path)
 
         winners = to_stored(first_landed(batch.where(F.col("reason").isNull())))
-        stored = _read_if_exists(spark, store_path)
+        stored = read_if_exists(spark, store_path)
         if stored is not None:
             existing = in_date_range(stored, start, end).select("name", "date")
             winners = winners.join(existing, ["name", "date"], "left_anti")
@@ -244,7 +248,7 @@ def merge_bar_batch(spark: SparkSession, history_path: str, batch: DataFrame, ve
 def read_history(spark: SparkSession, history_path: str, with_month: bool = False,
                  before_version: int | None = None) -> DataFrame | None:
     """The current bar history: every month from the newest version that wrote it."""
-    raw = _read_if_exists(spark, history_path)
+    raw = read_if_exists(spark, history_path)
     if raw is None:
         return None
     if before_version is not None:
@@ -289,7 +293,7 @@ def load_master(spark: SparkSession, batch: DataFrame, master_path: str, run_ts)
 
     Loading the same batch again appends nothing. Returns the number of rows appended.
     """
-    master = _read_if_exists(spark, master_path)
+    master = read_if_exists(spark, master_path)
     rows = materialize(new_master_rows(batch, master, run_ts))
     n = rows.count()
     if n or master is None:

@@ -18,17 +18,18 @@ PERIODS_PER_YEAR = 252
 RISK_FREE = 0.05
 
 
-def usd_closes(prices: DataFrame, instruments: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Stored closes in US dollars. A NULL or unlisted currency uses rate 1 and sets ``fx_missing``."""
+def usd_closes(prices: DataFrame, instruments: DataFrame, fx_rates: DataFrame, *more: str) -> DataFrame:
+    """Stored closes in US dollars. A NULL or unlisted currency uses rate 1 and sets ``fx_missing``.
+    ``more`` names columns of ``prices`` to keep."""
     cur = broadcast_bounded(instruments.select("name", "currency"), DIMENSION_ROWS)
     fx = broadcast_bounded(fx_rates.select("currency", "fx_rate"), LOOKUP_ROWS)
-    return (prices.select("name", "date", F.col("close").cast("double").alias("close"))
+    return (prices.select("name", "date", F.col("close").cast("double").alias("close"), *more)
             .join(cur, "name", "left")
             .join(fx, "currency", "left")
             .select("name", "date", "currency", "close",
                     F.coalesce("fx_rate", F.lit(1.0)).alias("fx_rate"),
                     (F.col("close") * F.coalesce("fx_rate", F.lit(1.0))).alias("close_usd"),
-                    F.col("fx_rate").isNull().alias("fx_missing")))
+                    F.col("fx_rate").isNull().alias("fx_missing"), *more))
 
 
 def currency_counts(usd: DataFrame) -> DataFrame:
@@ -148,10 +149,10 @@ def store_returns(spark, rets: DataFrame, path: str) -> int:
 
     One append job of the keys not stored yet; re-running inserts nothing. Returns rows inserted.
     """
-    from marketfold.operators.prices import _read_if_exists
+    from marketfold.operators.prices import read_if_exists
 
     rows = rets.select("name", "date", F.round("daily_return", 6).try_cast(RETURN_DECIMAL).alias("daily_return"))
-    stored = _read_if_exists(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is not None:
         rows = rows.join(stored.select("name", "date"), ["name", "date"], "left_anti")
     rows = materialize(rows.withColumn("year", F.year("date")))

@@ -12,6 +12,7 @@ from marketfold.functions.formatting import report_columns as format_report
 from marketfold.operators import prices as P
 from marketfold.operators import quotes as Q
 from marketfold.operators import returns as R
+from marketfold.operators import store as S
 from marketfold.plans import common
 from marketfold.session import DIMENSION_ROWS, broadcast_bounded, new_run_dir
 from marketfold.sources.csv_io import write_csv
@@ -80,6 +81,23 @@ def _weekly_runs(lo: dt.date, hi: dt.date, weeks: int = 13) -> list[dt.date]:
     return sorted(r for r in runs if r > lo)
 
 
+def scheduled_store_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh one lasting store month by month until every landing day is in, and report what each day added
+    to each table. A last refresh finds nothing new."""
+    t = Tables(spark, base)
+    store = new_run_dir(spark, "store")
+    refresh = lambda through=None: S.refresh(spark, store, t.instruments, t.bars, t.quotes, t.fx_rates, through)
+    for day in month_ends(S.landing_days(t.bars, t.quotes, None, None)):
+        refresh(day)
+    refresh()
+    return S.run_report(spark, store)
+
+
+def month_ends(days: list[dt.date]) -> list[dt.date]:
+    """The last of the sorted ``days`` in each month."""
+    return sorted({(d.year, d.month): d for d in days}.values())
+
+
 def normalized_bars(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return P.normalized_bars(t.bars, t.instruments)

@@ -180,3 +180,29 @@ SELECT 'stocks' AS table_name, (SELECT count(DISTINCT name) FROM instruments) AS
 UNION ALL SELECT 'prices', (SELECT count(*) FROM stored)
 UNION ALL SELECT 'live_prices', (SELECT count(*) FROM quotes WHERE name IN (SELECT name FROM instruments))
 UNION ALL SELECT 'returns', (SELECT count(*) FROM returns)"""
+
+# Per landing day and stored table: rows added, and rows in the table after it. A return is added on the first
+# day on which its own bar and an earlier one of the name are stored.
+STORE_REFRESH_SQL = """
+WITH days AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS run_date FROM bars
+              UNION SELECT DISTINCT CAST(fetched_at AS DATE) FROM quotes),
+landed AS (
+  SELECT name, date, min(CAST(fetched_at AS DATE)) AS run_date FROM bars
+  WHERE name IN (SELECT name FROM instruments)
+    AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)) AND close > 0 AND high >= low
+    AND greatest(abs(open), abs(high), abs(low), abs(close)) < 99999999.99995
+  GROUP BY name, date),
+returned AS (
+  SELECT greatest(run_date, min(run_date) OVER (PARTITION BY name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS run_date,
+         row_number() OVER (PARTITION BY name ORDER BY date) AS n FROM landed),
+added AS (
+  SELECT (SELECT min(run_date) FROM days) AS run_date, 'stocks' AS table_name, count(DISTINCT name) AS n FROM instruments
+  UNION ALL SELECT run_date, 'prices', count(*) FROM landed GROUP BY run_date
+  UNION ALL SELECT run_date, 'returns', count(*) FROM returned WHERE n > 1 GROUP BY run_date
+  UNION ALL SELECT CAST(q.fetched_at AS DATE), 'live_prices', count(*) FROM quotes q JOIN instruments i ON i.name = q.name GROUP BY 1)
+SELECT d.run_date, t.table_name, CAST(coalesce(a.n, 0) AS BIGINT) AS inserted,
+       CAST(sum(coalesce(a.n, 0)) OVER (PARTITION BY t.table_name ORDER BY d.run_date) AS BIGINT) AS total
+FROM days d CROSS JOIN (VALUES ('stocks'), ('prices'), ('live_prices'), ('returns')) t(table_name)
+LEFT JOIN added a ON a.run_date = d.run_date AND a.table_name = t.table_name
+"""

@@ -31,7 +31,7 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instrumen
     if touched.isEmpty():
         return
     winners = loadable
-    stored = P._read_if_exists(spark, store_path)
+    stored = P.read_if_exists(spark, store_path)
     if stored is not None:
         winners = winners.join(stored.select("name", "date"), ["name", "date"], "left_anti")
     # Written out first, not cached: the rows are defined by an anti-join against the store, and a cached
