@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from marketfold.functions.text import (LETTERS_DIGITS, article_text, clean, fold_case,
                                        letter_tokens_lower, tokens)
-from marketfold.session import DIMENSION_ROWS, LOOKUP_ROWS, broadcast_bounded
+from marketfold.session import DIMENSION_ROWS, LOOKUP_ROWS, broadcast_bounded, materialize
 
 BAND = 0.15
 LEXICON_WEIGHT, CLASSIFIER_WEIGHT = 0.3, 0.7
@@ -74,10 +74,10 @@ def distinct_articles(articles: DataFrame) -> DataFrame:
     """One row per ``article_id`` with its title and description.
 
     Repeats normally carry the same text; when they do not, the text of the best-ranked, earliest
-    landed row is used (then the smallest title and description), so the choice is deterministic.
+    landed row is used (then the smallest text), so the choice is deterministic.
     """
     order = [c for c in ("relevance_rank", "fetched_at") if c in articles.columns]
-    best = F.min(F.struct(*order, "title", "description"))
+    best = F.min(F.struct(*order, article_text().alias("text"), "title", "description"))
     return (articles.groupBy("article_id").agg(best.alias("b"))
             .select("article_id", F.col("b.title").alias("title"), F.col("b.description").alias("description")))
 
@@ -94,17 +94,47 @@ def instrument_terms(instruments: DataFrame) -> DataFrame:
 def match_articles(articles: DataFrame, instruments: DataFrame) -> DataFrame:
     """``(name, article_id)`` for every article whose text contains every term of the instrument.
 
-    Article tokens are exploded once per distinct token and equi-joined to the (broadcast) term list;
-    a pair matches when the number of distinct terms found equals the instrument's term count.
+    Each instrument is looked up by its rarest term alone, and its other terms are checked in the articles
+    that hold it. A word that many instruments share so brings up only those that have nothing rarer.
     """
-    arts = distinct_articles(articles)
-    art_tokens = arts.select(
-        "article_id",
-        F.explode(F.array_distinct(F.transform(tokens(article_text(), LETTERS_DIGITS), fold_case))).alias("term"))
-    terms = broadcast_bounded(instrument_terms(instruments), DIMENSION_ROWS)
-    hits = art_tokens.join(terms, "term")
-    return (hits.groupBy("name", "article_id").agg(F.count(F.lit(1)).alias("found"), F.first("terms").alias("terms"))
-            .where(F.col("found") == F.col("terms")).select("name", "article_id"))
+    words = F.array_distinct(F.transform(tokens(article_text(), LETTERS_DIGITS), fold_case))
+    arts = materialize(distinct_articles(articles).select("article_id", words.alias("words")), "article-words")
+    terms = instrument_terms(instruments)
+    known = broadcast_bounded(terms.select("term").distinct(), DIMENSION_ROWS)
+    held = arts.select(F.explode("words").alias("term")).join(known, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # A term that no article holds has no count and comes first: its instrument matches nothing.
+    rarest = (terms.join(held, "term", "left").groupBy("name")
+              .agg(F.min(F.struct("n", "term")).alias("rarest"), F.collect_set("term").alias("terms"))
+              .select("name", "rarest.term", "terms"))
+    return (arts.select("article_id", "words", F.explode("words").alias("term")).join(broadcast_bounded(rarest, DIMENSION_ROWS), "term")
+            .where(F.size(F.array_except("terms", "words")) == 0).select("name", "article_id"))
+
+
+def price_reaction(articles: DataFrame, instruments: DataFrame, scores: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per instrument and tone of its English articles: how many there were, the mean return that followed, and
+    the share of returns above 0.
+
+    An article counts once for each instrument whose search key is its query, on the day it was first published.
+    Its return is that of the instrument's first later date that has one; articles without any are left out.
+
+    Articles are counted by day and tone first, so an instrument in every headline has no more rows than days.
+    Then returns and articles form one timeline per instrument, and one pass from its end finds each next return.
+    """
+    keys = broadcast_bounded(instruments.select("name", F.coalesce("search_alias", "name").alias("query")), DIMENSION_ROWS)
+    published = (articles.where(F.col("language") == "en").groupBy("query", "article_id")
+                 .agg(F.min("published_at").alias("published_at")).join(keys, "query"))
+    counted = (published.join(scores.select("article_id", band_label(F.col("compound")).alias("tone")), "article_id")
+               .groupBy("name", F.to_date("published_at").alias("date"), "tone").agg(F.count(F.lit(1)).alias("articles")))
+    timeline = returns.select("name", "date", F.struct("daily_return").alias("next"), F.lit(False).alias("news")).unionByName(
+        counted.withColumn("news", F.lit(True)), allowMissingColumns=True)
+    # Backwards in time, articles of a day come before its return, so they see only later ones.
+    onwards = Window.partitionBy("name").orderBy(F.desc("date"), F.desc("news")).rowsBetween(Window.unboundedPreceding, 0)
+    followed = (timeline.withColumn("next", F.last("next", ignorenulls=True).over(onwards)).where("news and next is not null")
+                .select("name", "tone", "articles", "next.daily_return"))
+    share = lambda value: F.sum(F.col("articles") * value) / F.sum("articles")
+    return followed.groupBy("name", "tone").agg(
+        F.sum("articles").alias("articles"), share(F.col("daily_return")).alias("mean_return"),
+        share((F.col("daily_return") > 0).cast("double")).alias("share_up"))
 
 
 def _ts(value) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketfold.operators import classifier as C
 from marketfold.operators import sentiment as S
 from marketfold.operators.returns import ranked_ends
+from marketfold.plans import common
 from marketfold.session import DIMENSION_ROWS, broadcast_bounded, new_run_dir
 from marketfold.sources.csv_io import write_csv
 from marketfold.sources.tables import Tables
@@ -39,6 +40,12 @@ def lexicon_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return S.lexicon_sentiment(t.articles, t.lexicon)
 
 
+def news_price_reaction(spark: SparkSession, base: str) -> DataFrame:
+    """Returns that followed positive, negative and neutral articles, per instrument."""
+    t = Tables(spark, base)
+    return S.price_reaction(t.articles, t.instruments, S.lexicon_sentiment(t.articles, t.lexicon), common.returns(t))
+
+
 def top_headlines(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return S.top_headlines(S.recent_articles(t.articles, t.instruments))

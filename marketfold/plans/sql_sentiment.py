@@ -3,6 +3,8 @@
 Run date 2025-01-01 00:00, a seven-day window and ten articles per instrument, as the jobs default.
 """
 
+from marketfold.plans.sql_prices import RETURNS_CTE
+
 RECENT_CTE = """
 keys AS (SELECT name, coalesce(search_alias, name) AS q FROM instruments),
 win AS (SELECT * FROM articles WHERE language = 'en'
@@ -21,7 +23,7 @@ recent AS (SELECT * FROM (
 LEXICON_CTE = """
 arts AS (SELECT article_id, title, description FROM (
            SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY relevance_rank, fetched_at,
-                                        title NULLS FIRST, description NULLS FIRST) AS rn
+                                        coalesce(title, '') || '. ' || coalesce(description, '')) AS rn
            FROM articles) WHERE rn = 1),
 txt AS (SELECT article_id, coalesce(title, '') || '. ' || coalesce(description, '') AS t FROM arts),
 toks AS (SELECT article_id, lower(unnest(regexp_extract_all(t, '\\p{L}+'))) AS token FROM txt),
@@ -98,7 +100,7 @@ SELECT 'bottom' AS side, pos AS rank, name, score, label FROM ordered WHERE pos
 MATCH_ARTICLES_SQL = """WITH
 arts AS (SELECT article_id, title, description FROM (
            SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY relevance_rank, fetched_at,
-                                        title NULLS FIRST, description NULLS FIRST) AS rn
+                                        coalesce(title, '') || '. ' || coalesce(description, '')) AS rn
            FROM articles) WHERE rn = 1),
 atok AS (SELECT DISTINCT article_id,
                 lower(upper(unnest(regexp_extract_all(coalesce(title, '') || '. ' || coalesce(description, ''),
@@ -109,3 +111,14 @@ itok AS (SELECT DISTINCT name,
 nterms AS (SELECT name, count(*) AS terms FROM itok GROUP BY name)
 SELECT i.name, a.article_id FROM itok i JOIN atok a ON a.term = i.term JOIN nterms n ON n.name = i.name
 GROUP BY i.name, a.article_id, n.terms HAVING count(*) = n.terms"""
+
+NEWS_PRICE_REACTION_SQL = f"""WITH {LEXICON_CTE},
+{RETURNS_CTE},
+news AS (SELECT i.name, a.article_id, min(a.published_at) AS published_at FROM articles a
+         JOIN instruments i ON a.query = coalesce(i.search_alias, i.name) WHERE a.language = 'en' GROUP BY i.name, a.article_id),
+followed AS (SELECT n.name, l.compound,
+                    (SELECT arg_min(r.daily_return, r.date) FROM returns r WHERE r.name = n.name AND r.date > CAST(n.published_at AS DATE)) AS next
+             FROM news n JOIN lex l ON l.article_id = n.article_id)
+SELECT name, CASE WHEN compound > 0.15 THEN 'positive' WHEN compound < -0.15 THEN 'negative' ELSE 'neutral' END AS tone,
+       count(*) AS articles, avg(next) AS mean_return, avg(CASE WHEN next > 0 THEN 1.0 ELSE 0.0 END) AS share_up
+FROM followed WHERE next IS NOT NULL GROUP BY 1, 2"""

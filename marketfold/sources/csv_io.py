@@ -28,6 +28,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+def write_csv_by(df: DataFrame, path: str, key: str) -> None:
+    """One CSV file for each value of ``key``, in a folder of its own, with all columns inside.
+
+    Text keeps its outer spaces, and times their microseconds. All rows of one value pass through one task.
+    """
+    folder = F.concat(F.lit("_"), F.coalesce(F.col(key).cast("string"), F.lit("")))  # so that empty text has a name too
+    (df.withColumn("file", F.hex(folder.cast("binary"))).repartition("file").write.partitionBy("file")
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+
+
 def read_matrix_csv(spark: SparkSession, path: str, label: str, value_type=T.DoubleType()) -> DataFrame:
     """A wide matrix file (first column = row label) as long ``(label, name, value)`` rows.
 
