@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from marketfold.operators import panel as M
 from marketfold.operators import portfolio as PF
+from marketfold.operators import walk_forward as WF
 from marketfold.plans import common
 from marketfold.plans.risk import build_panel
+from marketfold.session import LOOKUP_ROWS, new_run_dir, require_bounded
 from marketfold.sources.tables import Tables
 
 
@@ -69,3 +71,19 @@ def cumulative_returns(spark: SparkSession, base: str) -> DataFrame:
     held = PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel)
     held = held.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("value").alias("r"))
     return PF.cumulative(held.unionByName(bench), "series", "r")
+
+
+def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Every risk profile through time: each month holds weights optimised on earlier returns only. The weights are
+    written as a table, by profile."""
+    t = Tables(spark, base)
+    profiles = t.risk_profiles.select("profile", "max_weight")
+    require_bounded(profiles, LOOKUP_ROWS, "risk profiles")
+    caps = sorted(r.max_weight for r in profiles.select("max_weight").distinct().collect())
+    returns = common.returns(t)
+    weights, calendar = WF.walk_forward_weights(returns, caps)
+    held = WF.held_through_month(weights, returns, calendar)
+    first_days = spark.createDataFrame(list(enumerate(calendar.months)), "number int, month date")
+    (weights.withColumnRenamed("month", "number").join(F.broadcast(first_days), "number").join(F.broadcast(profiles), "max_weight")
+     .select("profile", "month", "name", "weight").write.partitionBy("profile").parquet(new_run_dir(spark, "walk_forward") + "/weights"))
+    return held.join(F.broadcast(profiles), "max_weight").select("profile", "month", "status", "past_sharpe", "month_return")
