@@ -6,8 +6,8 @@ into dense per-pair sums with NumPy (``n``, ``Σa``, ``Σb``, ``Σa²``, ``Σb²
 and Spark adds the partial sums per pair. No self-join on date emits pairs row by row, and no task
 holds more than two name blocks of one date chunk.
 
-Long pair outputs (every ordered pair) are generated from a distributed name index. Wide outputs
-(one column per instrument) and dense solver models are size-checked against MAX_MATRIX_NAMES.
+Long pair outputs (every ordered pair) are generated from a distributed name index. Dense solver models
+are size-checked against MAX_MATRIX_NAMES.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ from marketfold.session import DIMENSION_ROWS, broadcast_bounded, is_bounded, ma
 
 DATE_COVERAGE = 0.7
 ASSET_COVERAGE = 0.8
-# Largest number of instruments a wide matrix output (one column per name) or a dense solver model
-# may have.
+# Largest number of instruments that a dense solver model may have.
 MAX_MATRIX_NAMES = 4000
 
 PAIR_SCHEMA = T.StructType([
@@ -133,14 +132,6 @@ def pair_sums(panel: DataFrame, block_names: int = BLOCK_NAMES, task_cells: int
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
 
 
-def matrix_names(names: DataFrame, column: str = "name") -> list[str]:
-    """The distinct names of a wide or dense matrix output, ascending, checked against
-    MAX_MATRIX_NAMES (such an output has one column per name)."""
-    distinct = names.select(F.col(column).alias("name")).distinct()
-    require_bounded(distinct, MAX_MATRIX_NAMES, "instrument list for a wide matrix")
-    return sorted(r["name"] for r in distinct.collect())
-
-
 def name_index(names: DataFrame, column: str = "name", driver_rows: int = DIMENSION_ROWS) -> DataFrame:
     """``(idx, name)`` for the distinct names, ``idx`` = 0, 1, ... in ascending name order.
 
@@ -226,8 +217,9 @@ def correlation(panel: DataFrame, names: DataFrame, sums: DataFrame | None = Non
     return grid.join(corr, ["name_a", "name_b"], "left")
 
 
-def returns_pivot(panel: DataFrame, names: list[str]) -> DataFrame:
-    """The panel as a wide table: one row per date, one column per instrument in ``names`` order."""
+def returns_pivot(panel: DataFrame) -> DataFrame:
+    """The panel as a wide table: one row per date, and one column per instrument, in ascending order."""
+    names = sorted(r["name"] for r in panel.select("name").distinct().collect())
     return panel.groupBy("date").pivot("name", names).agg(F.avg("daily_return")).orderBy("date")
 
 

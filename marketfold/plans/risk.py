@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketfold.operators import panel as M
 from marketfold.plans import common
-from marketfold.session import is_bounded, materialize, new_run_dir
-from marketfold.sources.csv_io import write_csv, write_matrix_csv
+from marketfold.session import materialize, new_run_dir
+from marketfold.sources.matrix_files import write_matrix
 from marketfold.sources.tables import Tables
 
 
@@ -60,29 +59,17 @@ def correlation_run(spark: SparkSession, base: str) -> DataFrame:
     as a wide CSV matrix whose first column labels the row."""
     p = build_panel(Tables(spark, base))
     corr = materialize(M.correlation(p.panel, p.returns.select("name")))
-    run = new_run_dir(spark, "correlation")
-    if is_bounded(corr.select("name_a").distinct(), M.MAX_MATRIX_NAMES):
-        write_matrix_csv(corr, run + "/correlation_matrix.csv", "name_a", "name_b", "corr",
-                         M.matrix_names(corr, "name_a"))
-    else:
-        # Too many instruments for one column each: the matrix is written in its long form.
-        write_csv(corr, run + "/correlation_pairs.csv")
+    write_matrix(corr, new_run_dir(spark, "correlation") + "/correlation_matrix.csv", "name_a", "name_b", "corr")
     return corr
 
 
 def returns_pivot_export(spark: SparkSession, base: str) -> DataFrame:
     """The return panel as a wide date x instrument table with sorted axes, written as CSV."""
     p = build_panel(Tables(spark, base))
-    wide = M.returns_pivot(p.panel, M.matrix_names(p.panel))
-    write_csv(wide, new_run_dir(spark, "returns_pivot") + "/returns_pivot.csv")
-    return wide
+    panel = materialize(p.panel)
+    write_matrix(panel, new_run_dir(spark, "returns_pivot") + "/returns_pivot.csv", "date", "name", "daily_return")
+    return M.returns_pivot(panel)
 
 
 def equal_weight_benchmark(spark: SparkSession, base: str) -> DataFrame:
     return M.equal_weight_benchmark(build_panel(Tables(spark, base)).panel)
-
-
-def panel_size(p: Panel) -> DataFrame:
-    """One row: panel dates and panel assets."""
-    return p.dates.agg(F.count(F.lit(1)).alias("dates")).select(
-        "dates", p.assets.select(F.count(F.lit(1))).scalar().alias("assets"))

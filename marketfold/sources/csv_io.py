@@ -1,4 +1,4 @@
-"""CSV edges: header CSV reads and writes, and wide matrix files whose first column labels the row.
+"""CSV edges: header CSV reads and writes.
 
 Text fields follow the common quoting convention (doubled quotes inside quoted fields, embedded
 newlines), so reads set ``escape='"'`` and ``multiLine``.
@@ -37,30 +37,3 @@ def write_csv_by(df: DataFrame, path: str, key: str) -> None:
     (df.withColumn("file", F.hex(folder.cast("binary"))).repartition("file").write.partitionBy("file")
      .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
-
-
-def read_matrix_csv(spark: SparkSession, path: str, label: str, value_type=T.DoubleType()) -> DataFrame:
-    """A wide matrix file (first column = row label) as long ``(label, name, value)`` rows.
-
-    Empty cells are dropped. The header gives the column names, so the schema is read from the file.
-    """
-    wide = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-            .csv(path))
-    first = wide.columns[0]
-    cols = wide.columns[1:]
-    longf = wide.unpivot([first], cols, "name", "value")
-    return (longf.where(F.col("value").isNotNull() & (F.col("value") != ""))
-            .select(F.col(first).alias(label), "name", F.col("value").cast(value_type).alias("value")))
-
-
-def write_matrix_csv(long_df: DataFrame, path: str, row: str, column: str, value: str,
-                     column_values: list[str]) -> DataFrame:
-    """Pivot long ``(row, column, value)`` cells to a wide table with sorted axes and write it as CSV.
-
-    ``column_values`` fixes the column order (and saves Spark a pass to find the distinct values).
-    Returns the wide DataFrame.
-    """
-    wide = (long_df.groupBy(row).pivot(column, column_values).agg(F.first(value))
-            .orderBy(row))
-    write_csv(wide, path)
-    return wide
