@@ -184,6 +184,17 @@ def block_product(table: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
+def sketches_allow(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs of sets whose sizes and sketches allow them to be similar."""
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("set").alias(end), F.col("size").alias(f"n_{end}"),
+                                          F.array(*SKETCH).alias(f"sketch_{end}")), end)
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR)
+            .where(differ * (100 + SIMILAR) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR))
+            .drop("n_a", "n_b", "sketch_a", "sketch_b"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs of sets (``a``, ``b``) that are similar in full, as links of their documents.
 
@@ -231,8 +242,9 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     hints = (products.where("hint").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS).select("a", "b", "shared"))
     # Compare just enough pairs to connect all that may be connected; the others wait for the result.
-    pairs = materialize(pairs.select("a", "b", "shared"), "candidates")
-    first = spanning_links(pairs.union(hints), F.desc("shared"))
+    allowed = lambda some: materialize(sketches_allow(some.select("a", "b", "shared"), classes).select("a", "b", "shared"), "candidates")
+    pairs = allowed(pairs)
+    first = spanning_links(pairs.union(allowed(hints)), F.desc("shared"))
     links = materialize(similar_pairs(first.select("a", "b").distinct(), docs, classes), "similar-sets")
     found = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
@@ -269,7 +281,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     rows each get a row. An empty table gives no rows.
     """
     sets, common, counts = describe_sets(docs)
-    classes = materialize(sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in SKETCH))
+    classes = materialize(sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in SKETCH))
                           .where("doc_id is not null"), "distinct-sets")
     found = linked_sets(docs, sets, classes, common, counts)
     groups = materialize(classes.join(found, F.col("doc_id") == F.col("node"), "left")
