@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 BLOCKS = 256
 BLOCK_ENTRIES = 500_000
 FILTER_BITS = 1 << 22
+# Shingles of each side that a task compares at a time.
+CELL_SHINGLES = 1_000_000
 
 ENTRY = np.dtype([("column", "<u8"), ("set", "<i8"), ("size", "<i4")])
 
@@ -195,37 +198,65 @@ def sketches_allow(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .drop("n_a", "n_b", "sketch_a", "sketch_b"))
 
 
+def compare_cell(table: pa.Table) -> pa.Table:
+    """The similar pairs of one cell, which holds pairs of sets (``b`` given) and the shingles of all their sets."""
+    is_pair = pc.is_valid(table["b"])
+    pairs, sets = table.filter(is_pair), table.filter(pc.invert(is_pair))
+    shingles = sets["shingles"].combine_chunks()
+    values, ends = shingles.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(shingles).to_numpy()))
+    held = {name: (doc_id, values[ends[i]:ends[i + 1]]) for i, (name, doc_id) in enumerate(zip(sets["a"].to_pylist(), sets["doc_id"].to_pylist()))}
+    found = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        (doc_a, x), (doc_b, y) = held[a], held[b]
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        if shared * 100 >= (len(x) + len(y) - shared) * SIMILAR:
+            found.append((a, b, doc_a, doc_b))
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T.copy()), ["a", "b", "doc_a", "doc_b"])
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs of sets (``a``, ``b``) that are similar in full, as links of their documents.
 
+    Pairs are dealt to cells with the sets they need, so that a set is sent once for many pairs: all pairs of one
+    ``b`` go where its smallest ``a`` leads, and sets with the same neighbours meet there. Where too many do,
+    both sides are cut into chunks, and a cell holds one chunk of each.
+
     Only documents that stand for a set in some pair are read again. They are found through a bitmap of
-    fixed size, so other documents may pass it; the joins on set names leave those out.
+    fixed size, so other documents may pass it; the join on their ids leaves those out.
     """
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(classes.select("set", "doc_id"), "set")
-    wanted = materialize(wanted, "sets-wanted")
+    led = pairs.select("a", "b", F.min("a").over(Window.partitionBy("b")).alias("lead"))
+    side = lambda end: led.select("lead", F.lit(end).alias("side"), F.col(end).alias("set")).distinct()
+    members = materialize(side("a").union(side("b")).join(classes.select("set", "doc_id", "size"), "set"), "sets-wanted")
+    total = members.agg(F.sum("size")).first()[0] or 0
+    chunks = lambda end: F.ceil(F.coalesce(F.sum(F.when(F.col("side") == end, F.col("size"))), F.lit(1)) / CELL_SHINGLES).alias(f"n_{end}")
+    leads = members.groupBy("lead").agg(chunks("a"), chunks("b"))
+    bucket = F.pmod(F.xxhash64("lead"), F.lit(total // CELL_SHINGLES + 1)).alias("bucket")
+    chunk = lambda name, end: F.pmod(F.xxhash64(name), F.col(f"n_{end}"))
+    every = lambda end: F.sequence(F.lit(0).cast("long"), F.col(f"n_{end}") - 1)
+    own = lambda end: F.when(F.col("side") == end, F.array(chunk("set", end))).otherwise(every(end))
+    sent = (members.join(leads, "lead").select("set", "doc_id", bucket, F.explode(own("a")).alias("x"), own("b").alias("ys"))
+            .select("set", "doc_id", "bucket", "x", F.explode("ys").alias("y")).distinct())
+    tasks = led.join(leads, "lead").select("a", "b", bucket, chunk("a", "a").alias("x"), chunk("b", "b").alias("y"))
+
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("int").alias("place")
     passes = np.zeros(FILTER_BITS, bool)
-    passes[to_pandas(wanted.select(place).distinct())["place"].to_numpy(np.int64)] = True
+    passes[to_pandas(members.select(place).distinct())["place"].to_numpy(np.int64)] = True
 
     def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(passes[batch.column(0).to_numpy()]))
             for part in text_slices(chosen):
-                sets = [s for s in shingle_sets(part.column("text"), SHINGLE_WORDS) if len(s)]
+                sets = list(shingle_sets(part.column("text"), SHINGLE_WORDS))
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
                 values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-                yield pa.RecordBatch.from_pydict({"set": pa.array(map(set_id, sets), pa.int64()),
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "set": pa.array(map(set_id, sets), pa.int64()),
                                                   "shingles": pa.ListArray.from_arrays(ends, values)})
 
-    known = docs.where("doc_id is not null").select(place, "text")
-    # Written as read, so that both sides of the comparison share one shuffle of the shingles.
-    read = materialize(known.mapInArrow(read_again, "set long, shingles array<long>"), "sets-compared")
-    sets = read.dropDuplicates(["set"]).join(wanted, "set")
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("doc_id").alias(f"doc_{name}"), F.col("shingles").alias(f"in_{name}"))
-    shared = F.size(F.array_intersect("in_a", "in_b"))
-    return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-            .where(shared * 100 >= (F.size("in_a") + F.size("in_b") - shared) * SIMILAR)
-            .select("a", "b", F.col("doc_a"), F.col("doc_b")))
+    known = docs.where("doc_id is not null").select(place, F.col("doc_id").cast("long"), "text")
+    read = known.mapInArrow(read_again, "doc_id long, set long, shingles array<long>")
+    held = read.join(sent, ["doc_id", "set"]).withColumnRenamed("set", "a")
+    return (held.unionByName(tasks, allowMissingColumns=True).groupBy("bucket", "x", "y")
+            .applyInArrow(compare_cell, "a long, b long, doc_a long, doc_b long"))
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
