@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ BLOCKS = 256
 BLOCK_ENTRIES = 500_000
 FILTER_BITS = 1 << 22
 # Shingles of each side that a task compares at a time.
-CELL_SHINGLES = 1_000_000
+CELL_SHINGLES = 2_000_000
 
 ENTRY = np.dtype([("column", "<u8"), ("set", "<i8"), ("size", "<i4")])
 
@@ -200,13 +199,16 @@ def sketches_allow(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def compare_cell(table: pa.Table) -> pa.Table:
     """The similar pairs of one cell, which holds pairs of sets (``b`` given) and the shingles of all their sets."""
-    is_pair = pc.is_valid(table["b"])
-    pairs, sets = table.filter(is_pair), table.filter(pc.invert(is_pair))
-    shingles = sets["shingles"].combine_chunks()
-    values, ends = shingles.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(shingles).to_numpy()))
-    held = {name: (doc_id, values[ends[i]:ends[i + 1]]) for i, (name, doc_id) in enumerate(zip(sets["a"].to_pylist(), sets["doc_id"].to_pylist()))}
-    found = []
-    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+    held, pairs, found = {}, [], []
+    for batch in table.to_batches():  # the sets stay where they are
+        shingles = batch.column("shingles")
+        values, ends = shingles.values.to_numpy(), shingles.offsets.to_numpy()
+        for i, (a, b, doc_id) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "b", "doc_id")))):
+            if b is None:
+                held[a] = doc_id, values[ends[i]:ends[i + 1]]
+            else:
+                pairs.append((a, b))
+    for a, b in pairs:
         (doc_a, x), (doc_b, y) = held[a], held[b]
         shared = len(np.intersect1d(x, y, assume_unique=True))
         if shared * 100 >= (len(x) + len(y) - shared) * SIMILAR:
@@ -217,14 +219,19 @@ def compare_cell(table: pa.Table) -> pa.Table:
 def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs of sets (``a``, ``b``) that are similar in full, as links of their documents.
 
-    Pairs are dealt to cells with the sets they need, so that a set is sent once for many pairs: all pairs of one
-    ``b`` go where its smallest ``a`` leads, and sets with the same neighbours meet there. Where too many do,
-    both sides are cut into chunks, and a cell holds one chunk of each.
+    Pairs are dealt to cells with the sets they need, so that a set is sent once for many pairs: each pair goes
+    where the smallest set within two steps leads, and sets that have neighbours in common meet there. Where
+    too many do, both sides are cut into chunks, and a cell holds one chunk of each.
 
     Only documents that stand for a set in some pair are read again. They are found through a bitmap of
     fixed size, so other documents may pass it; the join on their ids leaves those out.
     """
-    led = pairs.select("a", "b", F.min("a").over(Window.partitionBy("b")).alias("lead"))
+    pairs = materialize(pairs.select("a", "b"), "pairs")
+    both = pairs.union(pairs.select("b", "a"))
+    near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("near"))
+    lead = both.join(near.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("near").alias("lead"))
+    led = (pairs.join(lead, "a").join(lead.select(F.col("a").alias("b"), F.col("lead").alias("other")), "b")
+           .select("a", "b", F.least("lead", "other").alias("lead")))
     side = lambda end: led.select("lead", F.lit(end).alias("side"), F.col(end).alias("set")).distinct()
     members = materialize(side("a").union(side("b")).join(classes.select("set", "doc_id", "size"), "set"), "sets-wanted")
     total = members.agg(F.sum("size")).first()[0] or 0
