@@ -239,11 +239,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> Data
     leads = members.groupBy("lead").agg(chunks("a"), chunks("b"))
     bucket = F.pmod(F.xxhash64("lead"), F.lit(total // CELL_SHINGLES + 1)).alias("bucket")
     chunk = lambda name, end: F.pmod(F.xxhash64(name), F.col(f"n_{end}"))
-    every = lambda end: F.sequence(F.lit(0).cast("long"), F.col(f"n_{end}") - 1)
-    own = lambda end: F.when(F.col("side") == end, F.array(chunk("set", end))).otherwise(every(end))
-    sent = (members.join(leads, "lead").select("set", "doc_id", bucket, F.explode(own("a")).alias("x"), own("b").alias("ys"))
-            .select("set", "doc_id", "bucket", "x", F.explode("ys").alias("y")).distinct())
-    tasks = led.join(leads, "lead").select("a", "b", bucket, chunk("a", "a").alias("x"), chunk("b", "b").alias("y"))
+    tasks = materialize(led.join(leads, "lead").select("a", "b", bucket, chunk("a", "a").alias("x"), chunk("b", "b").alias("y")), "pairs-dealt")
+    cells = lambda end: tasks.select(F.col(end).alias("set"), "bucket", "x", "y")
+    sent = cells("a").union(cells("b")).distinct().join(members.select("set", "doc_id").distinct(), "set")
 
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("int").alias("place")
     passes = np.zeros(FILTER_BITS, bool)
