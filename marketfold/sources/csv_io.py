@@ -1,22 +1,13 @@
-"""CSV edges: header CSV reads and writes.
+"""CSV files written with a header line. ``file_import`` reads them.
 
 Text fields follow the common quoting convention (doubled quotes inside quoted fields, embedded
-newlines), so reads set ``escape='"'`` and ``multiLine``.
+newlines).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
-    """A header CSV read with an explicit schema; empty fields are NULL."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("escape", '"').option("multiLine", multiline)
-            .option("mode", "PERMISSIVE")
-            .csv(path))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
