@@ -159,7 +159,7 @@ def template_windows(texts: DataFrame, patterns: list[int] | None = None, passes
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """One row for each document and question that it gives away: ``doc_id``, ``item_id``, the ``share``
-    of the question's windows that it holds in one stretch, and ``changed``, whether values differ.
+    of the question's windows that it holds, each counted once, and ``changed``, whether values differ.
 
     Every occurrence of a number, name or unit of the question must be the same value in the document; two
     of its values may become one. Questions of fewer than eight words are never found. Null texts and rows with
@@ -180,9 +180,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     # Windows of one copy lie on one diagonal: as far apart in the document as in the question.
     copies = (pairs.withColumn("value", F.explode_outer(values))
               .groupBy(F.col("id").alias("doc_id"), "item_id", "item_windows", (F.col("place") - F.col("item_place")).alias("diagonal"))
-              .agg(F.count_distinct("item_place").alias("held"), F.collect_set("value").alias("values")))
+              .agg(F.collect_set("item_place").alias("held"), F.collect_set("value").alias("values")))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))
-    return (copies.where(consistent).groupBy("doc_id", "item_id")
-            .agg(F.least(F.lit(1.0), F.sum("held") / F.first("item_windows")).alias("share"),
-                 F.max(F.exists("values", lambda v: v["asked"] != v["given"])).alias("changed"))
+    changed = F.exists("values", lambda v: v["asked"] != v["given"]).alias("changed")
+    # A window counts once, however often the document repeats it.
+    return (copies.where(consistent).select("doc_id", "item_id", "item_windows", changed, F.explode("held").alias("item_place"))
+            .groupBy("doc_id", "item_id")
+            .agg((F.count_distinct("item_place") / F.first("item_windows")).alias("share"), F.max("changed").alias("changed"))
             .where(F.col("share") >= min_share))

@@ -81,7 +81,8 @@ class TextEncoder:
             return self._word(space, word)
         known = self._rest if space else self._first
         letters = word.rstrip(_PUNCTUATION)
-        if letters.isalpha():
+        # A normal form that ends in a combining mark, as that of a dotted capital I, runs on into the punctuation.
+        if letters.isalpha() and (letters.isascii() or self._normal(letters).isalpha()):
             return known[letters] + self._first[word[len(letters):]]
         line, end, more = word.partition("\n")
         if end and line and more and not line[-1].isspace() and not more[0].isspace():

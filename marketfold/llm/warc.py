@@ -28,16 +28,17 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
 
 def mark_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Pages with their ``payload``, its ``digest``, and ``refers_to``: of equal payloads of ``min_bytes``
-    or more, the page with the largest id is kept whole and the others refer to it."""
+    or more, the page with the largest id is kept whole and the others refer to it. Pages that share an id
+    are told apart by their digests, which shorter payloads do not have."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    all_pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    all_pages = (pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+                 .withColumn("digest", F.when(F.length("payload") >= min_bytes, F.sha1("payload"))))
     # Only ids and digests move to find equal payloads; the pages themselves move once, by their id.
-    digests = materialize(all_pages.where(F.length("payload") >= min_bytes)
-                          .select("page_id", F.sha1("payload").alias("digest")), "page-digests")
+    digests = materialize(all_pages.where("digest is not null").select("page_id", "digest"), "page-digests")
     last = materialize(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
                        .where("n > 1").drop("n"), "page-copies")
-    revisits = digests.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return all_pages.join(revisits, "page_id", "left")
+    revisits = digests.join(last, "digest").where("page_id < refers_to").distinct()
+    return all_pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
