@@ -28,9 +28,10 @@ ORDER = 5
 # Each text is read between these two characters, so that its first and last ones have neighbours too.
 START, END = "\x02", "\x03"
 COUNTED_BYTES = 4_000_000
-# The most frequent grams go to every task, about this many, in a table of fixed size.
+# The most frequent grams go to every task, about this many, in two tables of fixed size: the second one is
+# for grams whose slot in the first is taken. Each has its slots by other bits of the hash (first bit, bits).
 FREQUENT_GRAMS = 400_000
-SLOT_BITS = 22
+SLOTS = ((42, 22), (0, 20))
 # Bits for each of the other grams, and the most bits, of the filter that keeps unknown grams out of the join.
 FILTER_BITS_PER_GRAM = 16
 MAX_FILTER_BITS = 27
@@ -134,8 +135,7 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 class QualityModel:
     """The grams of trusted text, and the perplexities at which it lies."""
 
-    tags: np.ndarray  # frequent grams: the rest of the hash of the gram in each slot, and its weight
-    saved: np.ndarray
+    frequent: list[tuple[np.ndarray, np.ndarray]]  # for each slot of each table: the rest of the gram's hash, and its weight
     known: np.ndarray  # a bit for the hash of each other gram
     others: DataFrame  # the other grams: hash, weight, and whether they occur once
     unknown: float
@@ -145,9 +145,9 @@ class QualityModel:
     limit: float = float("inf")
 
 
-def slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each hash in the table of frequent grams, and the tag that tells it from others there."""
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (hashes >> np.uint64(8)).astype(np.uint32)
+def slots(hashes: np.ndarray, first: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each hash in a table of frequent grams, and the tag that tells it from others there."""
+    return (hashes >> np.uint64(first) & np.uint64((1 << bits) - 1)).astype(np.int64), (hashes >> np.uint64(8)).astype(np.uint32)
 
 
 def train(trusted: DataFrame, ids: DataFrame) -> QualityModel:
@@ -167,41 +167,47 @@ def train(trusted: DataFrame, ids: DataFrame) -> QualityModel:
     share = max(0.0, 1 - FREQUENT_GRAMS / max(total, 1))
     least = max(1, table.agg(F.percentile_approx("seen", share, 10_000)).first()[0] or 1) if share else 1
     # Grams that occur once are never sent: a trusted text must not count those that only it has.
-    slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS)
-    frequent = materialize(table.where(F.col("seen") > least).groupBy(slot.alias("slot"))
-                           .agg(F.max_by(F.struct("hash", "weight"), F.struct("seen", "hash")).alias("top")).select("top.*"), "frequent-grams")
-    top = to_pandas(frequent)  # one for each slot at most
-    tags, saved = np.zeros(1 << SLOT_BITS, np.uint32), np.zeros(1 << SLOT_BITS, np.float32)
-    at, tag = slots(top["hash"].to_numpy(np.int64).view(np.uint64))
-    tags[at], saved[at] = tag, top["weight"].to_numpy(np.float32)
-    others = materialize(table.join(frequent.select("hash"), "hash", "left_anti").select("hash", "weight", (F.col("seen") == 1).alias("once")), "other-grams")
+    waiting, others, frequent = table.where(F.col("seen") > least), table, []
+    for first, bits in SLOTS:
+        slot = F.shiftrightunsigned("hash", first).bitwiseAND((1 << bits) - 1)
+        placed = materialize(waiting.groupBy(slot.alias("slot")).agg(F.max_by(F.struct("hash", "weight"), F.struct("seen", "hash")).alias("top"))
+                             .select("top.*"), "frequent-grams")
+        top = to_pandas(placed)  # one for each slot at most
+        tags, saved = np.zeros(1 << bits, np.uint32), np.zeros(1 << bits, np.float32)
+        at, tag = slots(top["hash"].to_numpy(np.int64).view(np.uint64), first, bits)
+        tags[at], saved[at] = tag, top["weight"].to_numpy(np.float32)
+        frequent.append((tags, saved))
+        waiting, others = (rows.join(placed.select("hash"), "hash", "left_anti") for rows in (waiting, others))
+    others = materialize(others.select("hash", "weight", (F.col("seen") == 1).alias("once")), "other-grams")
     bits = min(MAX_FILTER_BITS, max(15, int(total * FILTER_BITS_PER_GRAM).bit_length()))
     bit = F.shiftrightunsigned("hash", 64 - bits)
     known = np.zeros((1 << bits) // 32768 * 4096, np.uint8)
     parts = others.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits"))
     for row in parts.toLocalIterator():  # 4 KB each, 4,096 at most
         known[row.part * 4096: (row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return QualityModel(tags, saved, known, others, unknown, ids)
+    return QualityModel(frequent, known, others, unknown, ids)
 
 
 def levels(docs: DataFrame, key: str, model: QualityModel) -> DataFrame:
     """The ``symbols`` of each text and the mean ``bits`` of one, by ``key``; repeated keys give one row.
     A trusted text does not profit from grams that only it has."""
-    shared, unknown = docs.sparkSession.sparkContext.broadcast((model.tags, model.saved, model.known)), model.unknown
+    shared, unknown = docs.sparkSession.sparkContext.broadcast((model.frequent, model.known)), model.unknown
     marked = docs.join(broadcast_bounded(model.trusted.withColumn("trusted", F.lit(True)), BROADCAST_IDS), "doc_id", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tags, saved, known = shared.value
+        frequent, known = shared.value
         shift = np.uint64(64 - (len(known) * 8).bit_length() + 1)
         for batch in batches:
             for part in text_slices(batch):
                 codes, begins = characters(part.column("text").to_pylist())
                 total, places, rare = np.zeros(len(codes), np.float32), [], []
                 for hashes in gram_hashes(codes):
-                    slot, tag = slots(hashes)
-                    hit = tags[slot] == tag
-                    total += saved[slot] * hit
-                    at = np.flatnonzero(~hit)
+                    at = slice(None)
+                    for (tags, saved), table in zip(frequent, SLOTS):
+                        slot, tag = slots(hashes[at], *table)
+                        hit = tags[slot] == tag
+                        total[at] += saved[slot] * hit
+                        at = np.flatnonzero(~hit) if isinstance(at, slice) else at[~hit]
                     bit = (hashes[at] >> shift).astype(np.int64)
                     at = at[known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
                     places.append(at)
