@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfold.llm.components import connected_components, spanning_links
@@ -29,7 +29,8 @@ COMMON_SHINGLES = 1 << 17
 CROWD = 4
 # Hints that each set follows; the rest of a crowded column is completed later.
 HINTS = 12
-# A set's sketch: for each of so many groups of shingles, whether it holds an odd number of them.
+# A set's sketch: for each of so many groups of shingles, whether it holds an odd number of them. Large sets have
+# a finer sketch too, with a group for each shingle at least, as a coarse one looks alike for all of them.
 SKETCH_BITS = 512
 SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 BLOCKS = 256
@@ -52,8 +53,10 @@ def must_share(size: np.ndarray | int) -> np.ndarray | int:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a set. Two sketches differ in no more bits than their sets do in shingles."""
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """The finer sketch of a set. Two sketches of one length differ in no more bits than their sets do in shingles.
+    A sketch's halves, one laid over the other by XOR, are the sketch of half the length."""
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -73,6 +76,8 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
                     sizes.append(len(shingles))
                     sketches.append(sketch(shingles))
                     distinct[names[-1]] = shingles
+            coarse = [np.bitwise_xor.reduce(s.reshape(-1, len(SKETCH))) for s in sketches]
+            fine = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sketches)], dtype=np.int32), np.concatenate([np.zeros(0, np.int64), *sketches]))
             every = np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]))
             first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
             counts = np.diff(np.append(first, len(every)))
@@ -80,11 +85,11 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
             repeated = np.stack([every[first[often]].view(np.int64), counts[often]], 1).astype("<i8").tobytes()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "set": pa.array(names, pa.int64()), "size": pa.array(sizes, pa.int32()),
-                **dict(zip(SKETCH, np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T.copy())),
+                **dict(zip(SKETCH, np.array(coarse, np.int64).reshape(-1, len(SKETCH)).T.copy())), "fine": fine,
                 "repeated": pa.array([repeated] + [None] * (batch.num_rows - 1), pa.binary())})
 
     rows = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, f"doc_id long, set long, size int, {', '.join(f'{c} long' for c in SKETCH)}, repeated binary"), "shingle-sets")
+        describe, f"doc_id long, set long, size int, {', '.join(f'{c} long' for c in SKETCH)}, fine array<long>, repeated binary"), "shingle-sets")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,11 +194,17 @@ def block_product(table: pa.Table) -> pa.Table:
 def sketches_allow(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs of sets whose sizes and sketches allow them to be similar."""
     for end in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("set").alias(end), F.col("size").alias(f"n_{end}"),
-                                          F.array(*SKETCH).alias(f"sketch_{end}")), end)
-    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR)
-            .where(differ * (100 + SIMILAR) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR))
+        pairs = pairs.join(classes.select(F.col("set").alias(end), F.col("size").alias(f"n_{end}"), F.col("fine").alias(f"sketch_{end}")), end)
+
+    def fitted(end: str, other: str) -> Column:  # sets of similar sizes have sketches of one length, or one of twice the other's
+        size, longer = F.size(other), F.size(end) > F.size(other)
+        halves = F.zip_with(F.slice(end, F.lit(1), size), F.slice(end, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(longer, halves).otherwise(F.col(end))
+
+    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR)
+    differ = F.aggregate(F.zip_with(fitted("sketch_a", "sketch_b"), fitted("sketch_b", "sketch_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda n, x: n + x)
+    return (pairs.where(differ * (100 + SIMILAR) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR))
             .drop("n_a", "n_b", "sketch_a", "sketch_b"))
 
 
@@ -301,7 +312,8 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     possible = ((F.col("component") != F.col("part_b")) & (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * SIMILAR)
                 & (differ * (100 + SIMILAR) <= (F.col("size") + F.col("size_b")) * (100 - SIMILAR)))
     left = apart.where("component <> main").alias("l").join(others.alias("o"), (F.col("l.column") == F.col("o.column")) & possible)
-    left = materialize(left.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).union(waiting).distinct(), "candidates")
+    left = left.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct()
+    left = materialize(sketches_allow(left, classes).select("a", "b").union(waiting).distinct(), "candidates")
     if left.isEmpty():
         return found
     more = similar_pairs(left, docs, classes)
@@ -317,7 +329,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     rows each get a row. An empty table gives no rows.
     """
     sets, common, counts = describe_sets(docs)
-    classes = materialize(sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in SKETCH))
+    classes = materialize(sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in [*SKETCH, "fine"]))
                           .where("doc_id is not null"), "distinct-sets")
     found = linked_sets(docs, sets, classes, common, counts)
     groups = materialize(classes.join(found, F.col("doc_id") == F.col("node"), "left")
