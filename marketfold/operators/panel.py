@@ -1,22 +1,23 @@
 """The return panel and its moments: coverage rules, means, covariance and correlation.
 
 The panel stays long, ``(name, date, daily_return)``. Pairwise moments come from a blocked Gram
-product: names are hashed into blocks and dates into chunks, each (chunk, block pair) group is folded
-into dense per-pair sums with NumPy (``n``, ``Σa``, ``Σb``, ``Σa²``, ``Σb²``, ``Σab`` over shared dates),
-and Spark adds the partial sums per pair. No self-join on date emits pairs row by row, and no task
-holds more than two name blocks of one date chunk.
+product: names are hashed into blocks, and each pair of blocks is folded into dense per-pair sums with
+NumPy (``n``, ``Σa``, ``Σb``, ``Σa²``, ``Σb²``, ``Σab`` over shared dates). No self-join on date emits
+pairs row by row, and no task holds more than two name blocks.
 
-Long pair outputs (every ordered pair) are generated from a distributed name index. Dense solver models
-are size-checked against MAX_MATRIX_NAMES.
+Dense solver models are size-checked against MAX_MATRIX_NAMES.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,67 +70,91 @@ def mean_returns(panel: DataFrame, dates: DataFrame, assets: DataFrame) -> DataF
 # ---------------------------------------------------------------------------------------------
 # Pairwise sums
 
-# Names per block of the pairwise layout: one task folds the returns of two name blocks over one
-# chunk of dates and emits at most 2 * BLOCK_NAMES² pair rows.
+# Names per block of the pairwise layout: one task holds the returns of two name blocks.
 BLOCK_NAMES = 1000
 # Largest number of (date, name) cells one pairwise task holds at once.
 TASK_CELLS = 4_000_000
-
-
-def _gram_block(key, pdf):
-    """Pair sums of one (date chunk, block a, block b) group: names of block a against names of
-    block b over the group's dates, both orders when the blocks differ."""
-    bi, bj = int(key[1]), int(key[2])
-    wide = pdf.pivot(index="date", columns="name", values="r")
-    names = wide.columns.to_numpy(dtype=object)
-    block = pdf.drop_duplicates("name").set_index("name")["block"].reindex(wide.columns).to_numpy()
-    x = wide.to_numpy(dtype=float)
+# Pairs that a task hands on at a time.
+BATCH_PAIRS = 200_000
+
+
+def packed_returns(panel: DataFrame, *keys: str | Column) -> DataFrame:
+    """The ``days`` (as numbers) and ``returns`` of each instrument and key, as two arrays in a row."""
+    cells = F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col("daily_return").alias("r")))
+    packed = panel.groupBy("name", *keys).agg(cells.alias("_cells"))
+    return packed.select("*", F.col("_cells.day").alias("days"), F.col("_cells.r").alias("returns")).drop("_cells")
+
+
+def dense_returns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(days, matrix) of packed returns: a line for each row, and NaN where it has no return."""
+    days, returns = (rows.column(c).combine_chunks() for c in ("days", "returns"))
+    lengths = pc.fill_null(pc.list_value_length(days), 0).to_numpy(zero_copy_only=False)
+    line = np.repeat(np.arange(len(rows)), lengths)
+    known, place = np.unique(days.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+    at = line * len(known) + place
+    if len(at) and np.bincount(at).max() > 1:
+        raise ValueError("an instrument has more than one return on a date")
+    matrix = np.full(len(rows) * len(known), np.nan)
+    matrix[at] = returns.flatten().to_numpy(zero_copy_only=False)
+    return known, matrix.reshape(len(rows), len(known))
+
+
+def _pair_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of every pair of a name of one block and a name of another, in both orders."""
+    rows = pa.Table.from_batches(batches)
+    _, x = dense_returns(rows)
     m = (~np.isnan(x)).astype(float)
-    x0 = np.where(m > 0, x, 0.0)
-    ia, ib = np.flatnonzero(block == bi), np.flatnonzero(block == bj)
-    xa, ma, xb, mb = x0[:, ia], m[:, ia], x0[:, ib], m[:, ib]
-    n = ma.T @ mb
-    sums = {"sa": xa.T @ mb, "sb": ma.T @ xb, "saa": (xa * xa).T @ mb, "sbb": ma.T @ (xb * xb), "sab": xa.T @ xb}
-    r, c = np.nonzero(n > 0)
-    parts = [pd.DataFrame({"name_a": names[ia[r]], "name_b": names[ib[c]], "n": n[r, c].astype(np.int64),
-                           **{k: v[r, c] for k, v in sums.items()}})]
-    if bi != bj:
-        parts.append(pd.DataFrame({
-            "name_a": names[ib[c]], "name_b": names[ia[r]], "n": n[r, c].astype(np.int64),
-            "sa": sums["sb"][r, c], "sb": sums["sa"][r, c], "saa": sums["sbb"][r, c],
-            "sbb": sums["saa"][r, c], "sab": sums["sab"][r, c]}))
-    return pd.concat(parts, ignore_index=True)
+    x = np.where(m > 0, x, 0.0)
+    block, names = rows.column("block").to_numpy(), rows.column("name").combine_chunks()
+    ia, ib = (np.flatnonzero(block == k.as_py()) for k in key)
+    xa, ma, na = x[ia], m[ia], names.take(pa.array(ia))
+    if key[0] == key[1]:
+        sa, saa = xa @ ma.T, (xa * xa) @ ma.T
+        yield from _pair_batches(na, na, ma @ ma.T, sa, sa.T, saa, saa.T, xa @ xa.T)
+        return
+    xb, mb, nb = x[ib], m[ib], names.take(pa.array(ib))
+    n, sa, sb, saa, sbb, sab = ma @ mb.T, xa @ mb.T, ma @ xb.T, (xa * xa) @ mb.T, ma @ (xb * xb).T, xa @ xb.T
+    yield from _pair_batches(na, nb, n, sa, sb, saa, sbb, sab)
+    yield from _pair_batches(nb, na, n.T, sb.T, sa.T, sbb.T, saa.T, sab.T)
+
+
+def _pair_batches(first: pa.Array, second: pa.Array, n: np.ndarray, *sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    step = max(1, BATCH_PAIRS // max(len(second), 1))
+    for start in range(0, len(first) if len(second) else 0, step):
+        count = n[start:start + step]
+        a, b = np.indices(count.shape)
+        shared = pa.array(count.ravel().astype(np.int64), mask=count.ravel() == 0)
+        yield pa.RecordBatch.from_arrays([first.take(pa.array(a.ravel() + start)), second.take(pa.array(b.ravel())), shared,
+                                          *(pa.array(s[start:start + step].ravel()) for s in sums)], PAIR_SCHEMA.names)
+
+
+def every_pair(panel: DataFrame, names: DataFrame | None = None, block_names: int = BLOCK_NAMES,
+               task_cells: int = TASK_CELLS) -> DataFrame:
+    """The sums of ``pair_sums`` for every ordered pair of ``names`` (those of the panel by default), with
+    ``n`` NULL where two instruments share no date.
+
+    Blocked layout of the Gram product ``XᵀX`` of the dates x names panel: an instrument's returns travel
+    as one row, names are hashed into blocks, and each pair of blocks is one dense NumPy product. It is
+    complete, so pairs are neither shuffled nor added up afterwards. The longer the history, the fewer
+    names a block has, so a task holds about ``task_cells`` cells.
+    """
+    packed = packed_returns(panel)
+    if names is not None:
+        packed = names.select("name").distinct().join(packed, "name", "left")
+    packed = packed.where("name is not null")
+    est = panel.agg(F.approx_count_distinct("date").alias("dates")).first()
+    size = max(1, min(block_names, task_cells // (2 * max(est["dates"], 1))))
+    blocks = max(1, math.ceil((panel if names is None else names).agg(F.approx_count_distinct("name")).first()[0] / size))
+    spread = (packed.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+              .withColumn("bi", F.least("block", "other")).withColumn("bj", F.greatest("block", "other")).drop("other"))
+    return spread.groupBy("bi", "bj").applyInArrow(_pair_block, PAIR_SCHEMA)
 
 
 def pair_sums(panel: DataFrame, block_names: int = BLOCK_NAMES, task_cells: int = TASK_CELLS) -> DataFrame:
     """Per ordered pair of instruments sharing at least one date: shared-date count and the sums
-    ``sa, sb, saa, sbb, sab`` of their returns over those dates.
-
-    Blocked layout of the Gram product ``XᵀX`` of the dates x names panel: names are hashed into
-    ``B = ⌈N / block_names⌉`` blocks and dates into ``C`` chunks, each return row is sent to the ``B``
-    block pairs its block takes part in, and every (chunk, block pair) group is one dense NumPy fold of
-    at most ``task_cells`` cells. Spark then adds the chunks' partial sums per pair. No task holds
-    more than two blocks of one date chunk, whatever the number of instruments, and the sizes come
-    from HyperLogLog estimates, so planning costs one map-side pass.
-    """
-    est = panel.agg(F.approx_count_distinct("name").alias("names"),
-                    F.approx_count_distinct("date").alias("dates")).first()
-    n_names, n_dates = int(est["names"] or 0), int(est["dates"] or 0)
-    blocks = max(1, math.ceil(n_names / block_names))
-    width = max(1, min(n_names, 2 * block_names))
-    # Each chunk emits every pair, so there are no more chunks than the cells of a task demand.
-    chunks = max(1, min(math.ceil(n_dates * width / task_cells), n_dates))
-    rows = panel.select(
-        "name", "date", F.col("daily_return").alias("r"),
-        F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block"),
-        F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
-    spread = (rows.select("*", other.alias("other"))
-              .select("chunk", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"),
-                      "name", "date", "r", "block"))
-    partial = spread.groupBy("chunk", "bi", "bj").applyInPandas(_gram_block, PAIR_SCHEMA)
-    return partial.groupBy("name_a", "name_b").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    ``sa, sb, saa, sbb, sab`` of their returns over those dates."""
+    return every_pair(panel, None, block_names, task_cells).where("n is not null")
 
 
 def name_index(names: DataFrame, column: str = "name", driver_rows: int = DIMENSION_ROWS) -> DataFrame:
@@ -161,6 +186,13 @@ def pair_grid(index: DataFrame) -> DataFrame:
             .join(a, "ia").join(b, "ib").select("name_a", "name_b"))
 
 
+def _all_sums(panel: DataFrame, names: DataFrame, sums: DataFrame | None) -> DataFrame:
+    """Every ordered pair of ``names`` with its sums, which may be given."""
+    if sums is None:
+        return every_pair(panel, names)
+    return pair_grid(name_index(names)).join(sums, ["name_a", "name_b"], "left")
+
+
 def _centered(s_xy: str, s_x: str, s_y: str, n: str) -> F.Column:
     return F.col(s_xy) - F.col(s_x) * F.col(s_y) / F.col(n)
 
@@ -168,11 +200,8 @@ def _centered(s_xy: str, s_x: str, s_y: str, n: str) -> F.Column:
 def covariance_pairwise(panel: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Sample covariance of each ordered pair over the dates both have (divisor shared - 1), NULL with
     fewer than two shared dates; every ordered pair of instruments with a panel return appears."""
-    sums = pair_sums(panel) if sums is None else sums
-    cov = sums.select("name_a", "name_b",
-                      F.when(F.col("n") >= 2, _centered("sab", "sa", "sb", "n") / (F.col("n") - 1)).alias("cov"))
-    grid = pair_grid(name_index(panel))
-    return grid.join(cov, ["name_a", "name_b"], "left")
+    return _all_sums(panel, panel, sums).select(
+        "name_a", "name_b", F.when(F.col("n") >= 2, _centered("sab", "sa", "sb", "n") / (F.col("n") - 1)).alias("cov"))
 
 
 def covariance_filled(panel: DataFrame, dates: DataFrame, assets: DataFrame,
@@ -184,14 +213,11 @@ def covariance_filled(panel: DataFrame, dates: DataFrame, assets: DataFrame,
     """
     t = dates.select(F.count(F.lit(1))).scalar()
     kept = panel.join(broadcast_bounded(assets.select("name"), DIMENSION_ROWS), "name", "left_semi")
-    sums = pair_sums(kept) if sums is None else sums
     totals = kept.groupBy("name").agg(F.sum("daily_return").alias("s"))
-    grid = pair_grid(name_index(assets))
     totals = broadcast_bounded(materialize(totals, "asset_totals"), DIMENSION_ROWS)
     ta = totals.select(F.col("name").alias("name_a"), F.col("s").alias("ta"))
     tb = totals.select(F.col("name").alias("name_b"), F.col("s").alias("tb"))
-    joined = (grid.join(sums.select("name_a", "name_b", "sab"), ["name_a", "name_b"], "left")
-              .join(ta, "name_a").join(tb, "name_b"))
+    joined = _all_sums(kept, assets, sums).join(ta, "name_a").join(tb, "name_b")
     cov = F.when(t >= 2, (F.coalesce("sab", F.lit(0.0)) - F.col("ta") * F.col("tb") / t) / (t - 1))
     return joined.select("name_a", "name_b", cov.alias("cov"))
 
@@ -204,7 +230,6 @@ def correlation(panel: DataFrame, names: DataFrame, sums: DataFrame | None = Non
     """Pearson correlation of each ordered pair over the panel dates both have, for every pair of
     ``names``. NULL with fewer than two shared dates or a zero variance on either side; the diagonal
     is exactly 1 where defined."""
-    sums = pair_sums(panel) if sums is None else sums
     va = _centered("saa", "sa", "sa", "n")
     vb = _centered("sbb", "sb", "sb", "n")
     ok = ((F.col("n") >= 2) & (va > F.lit(_ZERO_VARIANCE) * F.col("saa"))
@@ -212,9 +237,7 @@ def correlation(panel: DataFrame, names: DataFrame, sums: DataFrame | None = Non
     # Rounding can overshoot [-1, 1] slightly; clamp defined values only (greatest/least skip NULLs).
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _centered("sab", "sa", "sb", "n") / F.sqrt(va * vb)))
     r = F.when(ok & (F.col("name_a") == F.col("name_b")), F.lit(1.0)).when(ok, clamped)
-    corr = sums.select("name_a", "name_b", r.alias("corr"))
-    grid = pair_grid(name_index(names))
-    return grid.join(corr, ["name_a", "name_b"], "left")
+    return _all_sums(panel, names, sums).select("name_a", "name_b", r.alias("corr"))
 
 
 def returns_pivot(panel: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,14 @@ def test_blocked_pair_sums_match_brute_force(spark, block_names, task_cells):
     assert len(got) == expected
 
 
+def test_pairs_leave_a_block_in_bounded_batches():
+    # Made-up returns of 700 names on two dates.
+    rows = pa.record_batch({"name": [f"n{i}" for i in range(700)], "days": [[1, 2]] * 700, "returns": [[0.1, i / 700] for i in range(700)],
+                            "block": [0] * 700})
+    sizes = [batch.num_rows for batch in M._pair_block((pa.scalar(0), pa.scalar(0)), iter([rows]))]
+    assert sum(sizes) == 700 * 700 and max(sizes) <= M.BATCH_PAIRS
+
+
 @pytest.mark.parametrize("driver_rows", [1000, 10])
 def test_name_index_is_consecutive_and_sorted(spark, driver_rows):
     # Made-up names, with a repeat, a NULL and non-ASCII names that must sort like Spark sorts.
