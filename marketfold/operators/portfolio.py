@@ -13,10 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketfold.operators.panel import dense_returns, packed_returns
 from marketfold.session import DIMENSION_ROWS, broadcast_bounded, to_pandas
 
 OTHERS = "Others"
@@ -242,30 +245,34 @@ BACKTEST_SCHEMA = T.StructType([
 ])
 
 
-# Products of a weight and a return, and panel cells (dates x instruments), that one task of the
-# back-test holds.
-TASK_PRODUCTS = 4_000_000
+# Products of a weight and a return that one task of the back-test adds up, and those that it holds at a
+# time; panel cells (dates x instruments) that it holds.
+TASK_PRODUCTS = 100_000_000
+BATCH_PRODUCTS = 4_000_000
 TASK_PANEL_CELLS = 4_000_000
 
 
-def _block_product(weights: pd.DataFrame, returns: pd.DataFrame) -> pd.DataFrame:
+def _block_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Daily returns of one batch of portfolios on one chunk of dates: ``Σ w · r`` per (portfolio,
-    day), holes as 0. Holdings gather their instrument's column of the chunk, so the batch's weights
-    are never expanded to a dense portfolios x instruments matrix."""
-    if weights.empty or returns.empty:
-        return pd.DataFrame({f.name: [] for f in BACKTEST_SCHEMA.fields})
-    wide = returns.pivot(index="day", columns="name", values="r").fillna(0.0)
-    days = wide.index.to_numpy(dtype=np.int32)
-    col = wide.columns.get_indexer(weights["name"])
-    portfolios, slot = np.unique(weights["portfolio_id"].to_numpy(dtype=np.int64), return_inverse=True)
-    out = np.zeros((len(days), len(portfolios)))
-    keep = col >= 0
-    if keep.any():
-        contrib = wide.to_numpy()[:, col[keep]] * weights["w"].to_numpy(dtype=float)[keep]
-        np.add.at(out.T, slot[keep], contrib.T)
-    return pd.DataFrame({"portfolio_id": np.repeat(portfolios, len(days)),
-                         "day": np.tile(days, len(portfolios)),
-                         "value": out.T.ravel()})
+    day), holes as 0. Rows with ``days`` are an instrument's returns, the others are weights. Holdings gather
+    their instrument's returns, a few portfolios at a time."""
+    rows = pa.Table.from_batches(batches)
+    is_weight = rows.column("days").is_null()
+    held, priced = rows.filter(is_weight).sort_by("portfolio_id"), rows.filter(pc.invert(is_weight))
+    if not len(held) or not len(priced):
+        return
+    days, returns = dense_returns(priced)
+    returns = np.vstack([np.nan_to_num(returns, nan=0.0, posinf=np.inf, neginf=-np.inf), np.zeros((1, len(days)))])
+    names = priced.column("name").combine_chunks()
+    line = pc.fill_null(pc.index_in(held.column("name").combine_chunks(), names), len(names)).to_numpy()
+    w = held.column("w").to_numpy()
+    portfolios, starts = np.unique(held.column("portfolio_id").to_numpy(), return_index=True)
+    part = starts * len(days) // BATCH_PRODUCTS
+    for at in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(part)) + 1):
+        begin, end = starts[at[0]], starts[at[-1] + 1] if at[-1] + 1 < len(starts) else len(w)
+        sums = np.add.reduceat(returns[line[begin:end]] * w[begin:end, None], starts[at] - begin, axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(portfolios[at], len(days))), pa.array(np.tile(days, len(at)).astype(np.int32)),
+                                          pa.array(sums.ravel())], BACKTEST_SCHEMA.names)
 
 
 def blocked_layout(weight_rows: int, panel_rows: int, n_dates: int, n_names: int, task_products: int = TASK_PRODUCTS,
@@ -284,8 +291,9 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
     """The back-test ``W · Rᵀ`` as a blocked product.
 
     Portfolios are hashed into batches and panel dates into chunks (``blocked_layout``); each batch's
-    weights meet each chunk's returns in one cogrouped task. Shuffle volume is holdings x chunks plus
-    panel rows x batches, instead of holdings x dates for a join on the instrument. Output rows
+    weights meet each chunk's returns in one task. An instrument's returns in a chunk travel as one row.
+    Shuffle volume is holdings x chunks plus panel rows x batches, instead of holdings x dates for a join
+    on the instrument; as a task adds up many products piece by piece, both are few. Output rows
     ``(portfolio_id, date, value)`` cover every date of the panel.
     """
     seen = panel.agg(F.count("*").alias("rows"), F.approx_count_distinct("name").alias("names"),
@@ -295,12 +303,9 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
         F.pmod(F.xxhash64("portfolio_id"), F.lit(batches)).alias("batch"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")).alias("chunk"),
         F.col("portfolio_id").cast("long").alias("portfolio_id"), "name", "w")
-    r = panel.select(
-        F.explode(F.sequence(F.lit(0), F.lit(batches - 1)).cast("array<long>")).alias("batch"),
-        F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"),
-        F.unix_date("date").alias("day"), "name", F.col("daily_return").alias("r"))
-    out = (w.groupBy("batch", "chunk").cogroup(r.groupBy("batch", "chunk"))
-           .applyInPandas(_block_product, BACKTEST_SCHEMA))
+    r = (packed_returns(panel, F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"))
+         .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1)).cast("array<long>"))))
+    out = w.unionByName(r, allowMissingColumns=True).groupBy("batch", "chunk").applyInArrow(_block_product, BACKTEST_SCHEMA)
     return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
 
 

@@ -310,6 +310,13 @@ def test_backtest_layout_copies_few_rows():
     assert batches * returns + chunks * weights <= 1.01 * least < 0.1 * weights * days
 
 
+def test_backtest_copies_stay_below_its_result():
+    # 1.2 million portfolios of 15 holdings, 24,000 instruments, 1,305 dates.
+    weights, returns = 18_000_000, 24_000 * 1305
+    batches, chunks = PF.blocked_layout(weights, returns, 1305, n_names=24_000)
+    assert batches * returns + chunks * weights < 1_200_000 * 1305
+
+
 def test_scenarios_report_infeasible(spark):
     model = O.MomentModel(["a", "b"], ["US", "Japan"], np.array([0.001, 0.0005]), np.diag([1e-4, 2e-4]))
     sc = spark.createDataFrame([(1, ["US"], 0.01, 0.2, 0.05), (2, None, 0.01, 0.8, 0.05), (3, ["Mars"], 0.01, 0.5, 0.0)],
