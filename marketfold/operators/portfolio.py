@@ -247,7 +247,7 @@ BACKTEST_SCHEMA = T.StructType([
 
 # Products of a weight and a return that one task of the back-test adds up, and those that it holds at a
 # time; panel cells (dates x instruments) that it holds.
-TASK_PRODUCTS = 100_000_000
+TASK_PRODUCTS = 50_000_000
 BATCH_PRODUCTS = 4_000_000
 TASK_PANEL_CELLS = 4_000_000
 
@@ -305,7 +305,9 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
         F.col("portfolio_id").cast("long").alias("portfolio_id"), "name", "w")
     r = (packed_returns(panel, F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"))
          .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1)).cast("array<long>"))))
-    out = w.unionByName(r, allowMissingColumns=True).groupBy("batch", "chunk").applyInArrow(_block_product, BACKTEST_SCHEMA)
+    # Few bytes go into a group and many rows come out, so groups must not be put together by their size.
+    dealt = w.unionByName(r, allowMissingColumns=True).repartition(max(1, 2 * batches * chunks), "batch", "chunk")
+    out = dealt.groupBy("batch", "chunk").applyInArrow(_block_product, BACKTEST_SCHEMA)
     return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
 
 
