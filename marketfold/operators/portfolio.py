@@ -239,10 +239,7 @@ def cumulative(series: DataFrame, key: str, value: str) -> DataFrame:
     return series.select(key, "date", (100.0 * (F.product(1.0 + F.col(value)).over(w) - 1.0)).alias("cum_return_pct"))
 
 
-BACKTEST_SCHEMA = T.StructType([
-    T.StructField("portfolio_id", T.LongType()), T.StructField("day", T.IntegerType()),
-    T.StructField("value", T.DoubleType()),
-])
+BACKTEST_SCHEMA = "portfolio_id long, day array<int>, value array<double>"
 
 
 # Products of a weight and a return that one task of the back-test adds up, and those that it holds at a
@@ -250,11 +247,13 @@ BACKTEST_SCHEMA = T.StructType([
 TASK_PRODUCTS = 50_000_000
 BATCH_PRODUCTS = 4_000_000
 TASK_PANEL_CELLS = 4_000_000
+# Daily returns that one task sorts where a portfolio's history is needed as a whole.
+TASK_SERIES_ROWS = 2_000_000
 
 
 def _block_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Daily returns of one batch of portfolios on one chunk of dates: ``Σ w · r`` per (portfolio,
-    day), holes as 0. Rows with ``days`` are an instrument's returns, the others are weights. Holdings gather
+    day), holes as 0, with a row for each portfolio. Rows with ``days`` are an instrument's returns, the others are weights. Holdings gather
     their instrument's returns, a few portfolios at a time."""
     rows = pa.Table.from_batches(batches)
     is_weight = rows.column("days").is_null()
@@ -271,8 +270,9 @@ def _block_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for at in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(part)) + 1):
         begin, end = starts[at[0]], starts[at[-1] + 1] if at[-1] + 1 < len(starts) else len(w)
         sums = np.add.reduceat(returns[line[begin:end]] * w[begin:end, None], starts[at] - begin, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(portfolios[at], len(days))), pa.array(np.tile(days, len(at)).astype(np.int32)),
-                                          pa.array(sums.ravel())], BACKTEST_SCHEMA.names)
+        ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * len(days))
+        yield pa.RecordBatch.from_arrays([pa.array(portfolios[at]), pa.ListArray.from_arrays(ends, pa.array(np.tile(days, len(at)).astype(np.int32))),
+                                          pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))], ["portfolio_id", "day", "value"])
 
 
 def blocked_layout(weight_rows: int, panel_rows: int, n_dates: int, n_names: int, task_products: int = TASK_PRODUCTS,
@@ -287,7 +287,7 @@ def blocked_layout(weight_rows: int, panel_rows: int, n_dates: int, n_names: int
 
 
 def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int = TASK_PRODUCTS,
-                     chunk_cells: int = TASK_PANEL_CELLS) -> DataFrame:
+                     chunk_cells: int = TASK_PANEL_CELLS, whole: bool = False) -> DataFrame:
     """The back-test ``W · Rᵀ`` as a blocked product.
 
     Portfolios are hashed into batches and panel dates into chunks (``blocked_layout``); each batch's
@@ -295,10 +295,14 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
     Shuffle volume is holdings x chunks plus panel rows x batches, instead of holdings x dates for a join
     on the instrument; as a task adds up many products piece by piece, both are few. Output rows
     ``(portfolio_id, date, value)`` cover every date of the panel.
+
+    With ``whole``, all rows of a portfolio are in one partition, as windows over its history need. Its returns
+    in a chunk travel there as one row, not day by day.
     """
     seen = panel.agg(F.count("*").alias("rows"), F.approx_count_distinct("name").alias("names"),
                      F.approx_count_distinct("date").alias("dates")).first()
-    batches, chunks = blocked_layout(weights.count(), seen["rows"], seen["dates"], seen["names"], task_products, chunk_cells)
+    held = weights.agg(F.count("*").alias("rows"), F.approx_count_distinct("portfolio_id").alias("portfolios")).first()
+    batches, chunks = blocked_layout(held["rows"], seen["rows"], seen["dates"], seen["names"], task_products, chunk_cells)
     w = weights.select(
         F.pmod(F.xxhash64("portfolio_id"), F.lit(batches)).alias("batch"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")).alias("chunk"),
@@ -308,7 +312,10 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
     # Few bytes go into a group and many rows come out, so groups must not be put together by their size.
     dealt = w.unionByName(r, allowMissingColumns=True).repartition(max(1, 2 * batches * chunks), "batch", "chunk")
     out = dealt.groupBy("batch", "chunk").applyInArrow(_block_product, BACKTEST_SCHEMA)
-    return out.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
+    if whole:
+        out = out.repartition(math.ceil(held["portfolios"] * seen["dates"] / TASK_SERIES_ROWS) or 1, "portfolio_id")
+    daily = out.select("portfolio_id", F.inline(F.arrays_zip("day", "value")))
+    return daily.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
 
 
 def panel_metrics(holdings: DataFrame, panel: DataFrame, dates: DataFrame, assets: DataFrame,

@@ -51,26 +51,27 @@ def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
     return PF.panel_metrics(t.holdings, p.panel, p.dates, p.assets)
 
 
-def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
+def portfolio_backtest(spark: SparkSession, base: str, whole: bool = False) -> DataFrame:
     """Daily in-sample return of every saved portfolio on every panel date."""
     t = Tables(spark, base)
     p = build_panel(t)
-    return PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel).withColumnRenamed("value", "port_return")
+    daily = PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel, whole=whole)
+    return daily.withColumnRenamed("value", "port_return")
 
 
 def portfolio_drawdowns(spark: SparkSession, base: str) -> DataFrame:
     """Largest loss from a peak of every back-tested portfolio, with the dates of peak, trough and recovery."""
-    return PF.drawdowns(portfolio_backtest(spark, base))
+    return PF.drawdowns(portfolio_backtest(spark, base, whole=True))
 
 
 def cumulative_returns(spark: SparkSession, base: str) -> DataFrame:
     """Compounded return in percent of every back-tested portfolio and of the equal-weight benchmark."""
     t = Tables(spark, base)
     p = build_panel(t)
-    bench = M.equal_weight_benchmark(p.panel).select(F.lit("benchmark").alias("series"), "date", F.col("bench_return").alias("r"))
-    held = PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel)
-    held = held.select(F.col("portfolio_id").cast("string").alias("series"), "date", F.col("value").alias("r"))
-    return PF.cumulative(held.unionByName(bench), "series", "r")
+    bench = M.equal_weight_benchmark(p.panel).withColumn("series", F.lit("benchmark"))
+    held = PF.backtest_blocked(PF.backtest_weights(t.holdings, p.panel), p.panel, whole=True)
+    held = PF.cumulative(held, "portfolio_id", "value").withColumn("series", F.col("portfolio_id").cast("string"))
+    return held.select("series", "date", "cum_return_pct").unionByName(PF.cumulative(bench, "series", "bench_return"))
 
 
 def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:

@@ -440,3 +440,20 @@ def test_blocked_backtest_matches_brute_force(spark, task_products, chunk_cells)
     dates = panel.select("date").distinct()
     joined = {(r["portfolio_id"], r["date"]): r["port_return"] for r in PF.portfolio_backtest(weights, panel, dates).collect()}
     assert set(joined) == set(got)
+
+
+def test_histories_travel_whole_to_the_windows_over_them(spark, monkeypatch):
+    monkeypatch.setattr(PF, "TASK_SERIES_ROWS", 200)
+    # Made-up returns of five names on 40 days, and 30 portfolios; small tasks cut the history into many chunks.
+    panel = spark.range(200).selectExpr("concat('n', id % 5) name", "date_add(date'2024-01-01', cast(id / 5 as int)) date", "sin(id) / 20 daily_return")
+    weights = spark.range(60).selectExpr("id % 30 portfolio_id", "concat('n', id % 4) name", "0.5D w")
+    bounds = {"task_products": 100, "chunk_cells": 50}
+    whole = PF.backtest_blocked(weights, panel, **bounds, whole=True)
+    placed = whole.withColumn("place", F.spark_partition_id())
+    places = placed.groupBy("portfolio_id").agg(F.countDistinct("place").alias("places"), F.count("*").alias("days"))
+    assert {(r.places, r.days) for r in places.collect()} == {(1, 40)}
+    falls = PF.drawdowns(whole.withColumnRenamed("value", "port_return"))
+    plan = falls._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(portfolio_id") == 1  # of packed returns; the windows need no other
+    apart = PF.drawdowns(PF.backtest_blocked(weights, panel, **bounds).withColumnRenamed("value", "port_return"))
+    assert sorted(falls.collect()) == sorted(apart.collect())
