@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from marketfold.session import DIMENSION_ROWS, broadcast_bounded
 
 # Cells in one batch of rows on their way back to Spark.
 BATCH_CELLS = 500_000
+# Cells in one file, about, as a task reads a file at once; a line is never cut.
+FILE_CELLS = 500_000
 
 CELLS = "row_label string, name string, value double"
 
@@ -53,7 +56,8 @@ def write_matrix(cells: DataFrame, path: str, row: str, column: str, value: str)
                 yield pa.RecordBatch.from_pydict({"value": [header]})
             yield batch
 
-    (lines.repartitionByRange("label").sortWithinPartitions("label")
+    files = math.ceil(cells.select(row).distinct().count() * len(columns) / FILE_CELLS)
+    (lines.repartitionByRange(max(1, files), "label").sortWithinPartitions("label")
      .select(F.concat(quoted(F.col("label")), F.array_join(fields, ""), rest).alias("value"))
      .mapInArrow(with_header, "value string").write.text(path))
 

@@ -4,6 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from marketfold.sources import matrix_files
 from marketfold.sources.matrix_files import read_matrix, write_matrix
 
 NAMES = ["a", "A", " lead", "trail ", 'q"uo"te', "co,mma", "line\nbreak", "cr\r\nx", "東京", "", "NaN", "\\"]
@@ -27,6 +28,15 @@ def test_five_thousand_columns(spark, scratch):
     assert found.count() == cells.count() and found.exceptAll(cells).isEmpty()
 
 
+def test_a_large_matrix_has_more_files_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(matrix_files, "FILE_CELLS", 500)
+    cells = spark.range(0, 60 * 50).select((F.col("id") % 60).alias("r"), F.floor(F.col("id") / 60).cast("string").alias("c"), (F.col("id") / 7).alias("v"))
+    write_matrix(cells, f"{scratch}/m", "r", "c", "v")
+    lines = [sum(1 for _ in open(file)) - 1 for file in glob.glob(f"{scratch}/m/part-*")]
+    assert sum(lines) == 60 and max(lines) * 50 <= 2 * 500
+    assert read_matrix(spark, f"{scratch}/m").count() == 60 * 50
+
+
 def test_an_empty_matrix(spark, scratch):
     write_matrix(spark.createDataFrame([], "r string, c string, v double"), f"{scratch}/m", "r", "c", "v")
     assert read_matrix(spark, f"{scratch}/m").count() == 0
