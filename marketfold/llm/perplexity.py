@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from marketfold.session import broadcast_bounded, materialize, to_pandas
 ORDER = 5
 # Each text is read between these two characters, so that its first and last ones have neighbours too.
 START, END = "\x02", "\x03"
-COUNTED_BYTES = 4_000_000
+# Texts whose grams a task counts at a time.
+COUNTED_BYTES = 2_000_000
 # The most frequent grams go to every task, about this many, in two tables of fixed size: the second one is
 # for grams whose slot in the first is taken. Each has its slots by other bits of the hash (first bit, bits).
 FREQUENT_GRAMS = 400_000
@@ -75,7 +77,8 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 predicted = np.ones(len(codes), bool)
                 predicted[(begins[:-1, None] + np.arange(ORDER - 1)).ravel()] = False
                 at = np.flatnonzero(predicted)
-                *_, hashes = gram_hashes(codes)
+                for hashes in gram_hashes(codes):  # only the last ones are kept, those of whole grams
+                    pass
                 _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
                 rows = codes[at[first][:, None] + np.arange(1 - ORDER, 1)]
                 yield pa.RecordBatch.from_pydict({"gram": pa.array(np.ascontiguousarray(rows).view(f"<U{ORDER}").ravel()), "n": n})
@@ -135,8 +138,9 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 class QualityModel:
     """The grams of trusted text, and the perplexities at which it lies."""
 
-    frequent: list[tuple[np.ndarray, np.ndarray]]  # for each slot of each table: the rest of the gram's hash, and its weight
-    known: np.ndarray  # a bit for the hash of each other gram
+    # Sent once for all uses, as every executor keeps a copy on disk. For each slot of each table of frequent grams: the
+    # rest of the gram's hash, and its weight. Then a bit for the hash of each other gram.
+    shared: Broadcast[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]]
     others: DataFrame  # the other grams: hash, weight, and whether they occur once
     unknown: float
     trusted: DataFrame  # doc_id
@@ -185,13 +189,13 @@ def train(trusted: DataFrame, ids: DataFrame) -> QualityModel:
     parts = others.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits"))
     for row in parts.toLocalIterator():  # 4 KB each, 4,096 at most
         known[row.part * 4096: (row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return QualityModel(frequent, known, others, unknown, ids)
+    return QualityModel(trusted.sparkSession.sparkContext.broadcast((frequent, known)), others, unknown, ids)
 
 
 def levels(docs: DataFrame, key: str, model: QualityModel) -> DataFrame:
     """The ``symbols`` of each text and the mean ``bits`` of one, by ``key``; repeated keys give one row.
     A trusted text does not profit from grams that only it has."""
-    shared, unknown = docs.sparkSession.sparkContext.broadcast((model.frequent, model.known)), model.unknown
+    shared, unknown = model.shared, model.unknown
     marked = docs.join(broadcast_bounded(model.trusted.withColumn("trusted", F.lit(True)), BROADCAST_IDS), "doc_id", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

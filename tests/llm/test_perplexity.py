@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from marketfold.llm import perplexity
 from marketfold.llm.perplexity import END, ORDER, START
@@ -64,3 +65,11 @@ def test_shuffled_letters_and_foreign_scripts_are_rejected(spark):
     docs = spark.createDataFrame(good + shuffled + [(2000, None, "en"), (2001, "", None)], SCHEMA)
     rated = perplexity.rate_quality(docs, perplexity.fit_quality(docs, docs.where("doc_id < 150"))).collect()
     assert {r.doc_id for r in rated if not r.keep} == {i for i, _, _ in shuffled} and len(rated) == len(good) + 22
+
+
+def test_the_model_is_sent_once(spark, monkeypatch):
+    sent, send = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda context, value: sent.append(value) or send(context, value))
+    docs = spark.createDataFrame([(i, f"made up text number {i}", "en") for i in range(20)], SCHEMA)
+    assert perplexity.rate_quality(docs, perplexity.fit_quality(docs, docs.where("doc_id < 10"))).count() == 20
+    assert len(sent) == 1
