@@ -35,11 +35,14 @@ SKETCH_BITS = 512
 SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 BLOCKS = 256
 BLOCK_ENTRIES = 500_000
+# Entries that a task gathers before it hands them on.
+BATCH_ENTRIES = 250_000
 FILTER_BITS = 1 << 22
 # Shingles of each side that a task compares at a time.
 CELL_SHINGLES = 2_000_000
 
-ENTRY = np.dtype([("column", "<u8"), ("set", "<i8"), ("size", "<i4")])
+# ``rest``: how many shingles the set has from this column on, in the order of ``first_columns``.
+ENTRY = np.dtype([("column", "<u8"), ("set", "<i8"), ("size", "<i4"), ("rest", "<i4")])
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -78,11 +81,12 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
                     distinct[names[-1]] = shingles
             coarse = [np.bitwise_xor.reduce(s.reshape(-1, len(SKETCH))) for s in sketches]
             fine = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sketches)], dtype=np.int32), np.concatenate([np.zeros(0, np.int64), *sketches]))
-            every = np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]))
-            first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
-            counts = np.diff(np.append(first, len(every)))
-            often = counts >= 4
-            repeated = np.stack([every[first[often]].view(np.int64), counts[often]], 1).astype("<i8").tobytes()
+            every = np.concatenate([np.zeros(0, np.uint64), *distinct.values()])
+            distinct.clear()
+            every.sort()
+            often = np.unique(every[3:][every[3:] == every[:-3]])  # in four sets or more
+            counts = np.searchsorted(every, often, "right") - np.searchsorted(every, often)
+            repeated = np.stack([often.view(np.int64), counts], 1).astype("<i8").tobytes()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "set": pa.array(names, pa.int64()), "size": pa.array(sizes, pa.int32()),
                 **dict(zip(SKETCH, np.array(coarse, np.int64).reshape(-1, len(SKETCH)).T.copy())), "fine": fine,
@@ -105,7 +109,8 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
 
 
 def first_columns(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The columns of a set that a similar set cannot all lack, rare ones before common ones."""
+    """The columns of a set that a similar set cannot all lack, rare ones before common ones. All sets order
+    their shingles alike, so two sets share no more than either has from their first common column on."""
     needed = len(shingles) - must_share(len(shingles)) + 1
     if not len(common):
         return shingles[:needed]
@@ -120,33 +125,45 @@ def first_columns(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray)
 
 def incidence(docs: DataFrame, common: np.ndarray, counts: np.ndarray, blocks: int) -> DataFrame:
     """Entries of the matrix, packed by batch and ``block`` of columns; equal sets of a batch enter once."""
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        entries = np.concatenate(held)
+        block = (entries["column"] % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        present, starts = np.unique(block[order], return_index=True)
+        return pa.RecordBatch.from_pydict({"block": present, "entries": [part.tobytes() for part in np.split(entries[order], starts[1:])]})
+
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = {}
+            entered, held = set(), []
             for part in text_slices(batch):
                 for shingles in shingle_sets(part.column(0), SHINGLE_WORDS):
-                    if len(shingles) and (name := set_id(shingles)) not in held:
+                    if len(shingles) and (name := set_id(shingles)) not in entered:
                         columns = first_columns(shingles, common, counts)
                         entries = np.empty(len(columns), ENTRY)
                         entries["column"], entries["set"], entries["size"] = columns, name, len(shingles)
-                        held[name] = entries
+                        entries["rest"] = len(shingles) - np.arange(len(columns))
+                        entered.add(name)
+                        held.append(entries)
+                if sum(map(len, held)) >= BATCH_ENTRIES:
+                    yield packed(held)
+                    held = []
             if held:
-                entries = np.concatenate(list(held.values()))
-                block = (entries["column"] % np.uint64(blocks)).astype(np.int64)
-                order = np.argsort(block, kind="stable")
-                present, starts = np.unique(block[order], return_index=True)
-                yield pa.RecordBatch.from_pydict({
-                    "block": present, "entries": [part.tobytes() for part in np.split(entries[order], starts[1:])]})
+                yield packed(held)
 
     return docs.select("text").mapInArrow(enter, "block long, entries binary")
 
 
-PRODUCT = "column long, a long, size_a int, b long, size_b int, shared int, hint boolean"
+PRODUCT = "column long, a long, size_a int, b long, size_b int, shared int, rest int, hint boolean"
+
 
+def enough(shared: Column, size_a: str, size_b: str) -> Column:
+    """Whether sets of these sizes are similar if they share so many shingles."""
+    return shared * (100 + SIMILAR) >= (F.col(size_a) + F.col(size_b)) * SIMILAR
 
-def counted_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def counted_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two lists of entries whose sizes allow them to be similar, the smaller name
-    first, and how often each occurs."""
+    first, how often each occurs, and the most that both have left at one of its columns."""
     close = np.minimum(x["size"], y["size"]) >= must_share(np.maximum(x["size"], y["size"]))
     x, y = x[close], y[close]
     swap = x["set"] > y["set"]
@@ -154,15 +171,16 @@ def counted_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     order = np.lexsort((y["set"], x["set"]))
     x, y = x[order], y[order]
     new = np.flatnonzero(np.concatenate([[True], (x["set"][1:] != x["set"][:-1]) | (y["set"][1:] != y["set"][:-1])])[: len(x)])
-    return x[new], y[new], np.diff(np.append(new, len(x)))
+    rest = np.minimum(x["rest"], y["rest"])
+    return x[new], y[new], np.diff(np.append(new, len(x))), np.maximum.reduceat(rest, new) if len(new) else rest
 
 
 def block_product(table: pa.Table) -> pa.Table:
     """Shared columns of each pair of sets within one block (``a`` < ``b``).
 
     A crowded column lists its members (``b`` null), to be completed once it is known which of them are
-    connected anyway. To connect them, it gives hints: the pairs of one set with all others, and of
-    neighbours by size.
+    connected anyway. To connect them, it gives hints: the pairs of one set with all others, of neighbours
+    by size, and of neighbours in an order that differs from column to column.
     """
     entries = np.unique(np.concatenate([np.frombuffer(e.as_py(), ENTRY) for e in table.column("entries")]))
     starts = np.flatnonzero(np.concatenate([[True], entries["column"][1:] != entries["column"][:-1]]))
@@ -177,22 +195,25 @@ def block_product(table: pa.Table) -> pa.Table:
             pairs[1].append(rows[:, j].ravel())
             continue
         by_size = np.take_along_axis(rows, np.argsort(entries["size"][rows], axis=1, kind="stable"), 1)
-        hints[0].extend([np.repeat(rows[:, 0], n - 1), by_size[:, :-1].ravel()])
-        hints[1].extend([rows[:, 1:].ravel(), by_size[:, 1:].ravel()])
+        spread = mixed(entries["set"][rows].view(np.uint64) ^ entries["column"][rows])
+        by_chance = np.take_along_axis(rows, np.argsort(spread, axis=1), 1)
+        hints[0].extend([np.repeat(rows[:, 0], n - 1), by_size[:, :-1].ravel(), by_chance[:, :-1].ravel()])
+        hints[1].extend([rows[:, 1:].ravel(), by_size[:, 1:].ravel(), by_chance[:, 1:].ravel()])
         crowds.append(rows.ravel())
     parts = []
     for (left, right), hint in ((pairs, False), (hints, True)):
-        x, y, shared = counted_pairs(entries[np.concatenate(left)], entries[np.concatenate(right)])
+        x, y, shared, rest = counted_pairs(entries[np.concatenate(left)], entries[np.concatenate(right)])
         parts.append(pa.table({"column": pa.nulls(len(x), pa.int64()), "a": x["set"], "size_a": x["size"], "b": y["set"],
-                               "size_b": y["size"], "shared": shared.astype(np.int32), "hint": np.full(len(x), hint)}))
+                               "size_b": y["size"], "shared": shared.astype(np.int32), "rest": rest, "hint": np.full(len(x), hint)}))
     crowd, n = entries[np.concatenate(crowds)], sum(map(len, crowds))
     parts.append(pa.table({"column": crowd["column"].view(np.int64), "a": crowd["set"], "size_a": crowd["size"], "b": pa.nulls(n, pa.int64()),
-                           "size_b": pa.nulls(n, pa.int32()), "shared": pa.nulls(n, pa.int32()), "hint": np.zeros(n, bool)}))
+                           "size_b": pa.nulls(n, pa.int32()), "shared": pa.nulls(n, pa.int32()), "rest": crowd["rest"], "hint": np.zeros(n, bool)}))
     return pa.concat_tables(parts)
 
 
 def sketches_allow(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs of sets whose sizes and sketches allow them to be similar."""
+    """The pairs of sets whose sizes and sketches allow them to be similar, with how far their sketches are
+    ``apart`` for their sizes."""
     for end in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("set").alias(end), F.col("size").alias(f"n_{end}"), F.col("fine").alias(f"sketch_{end}")), end)
 
@@ -204,8 +225,9 @@ def sketches_allow(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR)
     differ = F.aggregate(F.zip_with(fitted("sketch_a", "sketch_b"), fitted("sketch_b", "sketch_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda n, x: n + x)
-    return (pairs.where(differ * (100 + SIMILAR) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR))
-            .drop("n_a", "n_b", "sketch_a", "sketch_b"))
+    total = F.col("n_a") + F.col("n_b")
+    return (pairs.withColumn("differ", differ).where(F.col("differ") * (100 + SIMILAR) <= total * (100 - SIMILAR))
+            .withColumn("apart", F.col("differ") / total).drop("n_a", "n_b", "sketch_a", "sketch_b", "differ"))
 
 
 def compare_cell(table: pa.Table) -> pa.Table:
@@ -279,37 +301,45 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     """``node`` and ``component`` for the documents that stand for a set with a similar other set."""
     blocks = max(BLOCKS, (sets.agg(F.sum("size")).first()[0] or 0) * (100 - SIMILAR) // 100 // BLOCK_ENTRIES)
     products = materialize(incidence(docs, common, counts, blocks).groupBy("block").applyInArrow(block_product, PRODUCT), "shared-counts")
-    # What two sets share outside their first columns is bounded by the rest of the larger one.
-    rest = lambda size: F.ceil(F.col(size) * SIMILAR / 100)
-    pairs = (products.where("b is not null and not hint").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
-             .where((F.col("shared") + F.greatest(rest("size_a"), rest("size_b")) - 1) * (100 + SIMILAR)
-                    >= (F.col("size_a") + F.col("size_b")) * SIMILAR))
+    crowd = products.where("b is null").select("column", F.col("a").alias("set"), F.col("size_a").alias("size"), "rest")
+    # Similar sets whose first common column is crowded are found when that column is completed; the others are
+    # among these pairs. What two sets share outside their first columns is bounded by the rest of the larger one,
+    # and what they share in crowded columns by the number that either has.
+    outside = lambda size: F.ceil(F.col(size) * SIMILAR / 100)
+    crowded = materialize(crowd.groupBy("set").agg(F.count("*").alias("crowded")), "crowded-columns")
+    pairs = (products.where("b is not null and not hint").groupBy("a", "b", "size_a", "size_b")
+             .agg(F.sum("shared").alias("shared"), F.max("rest").alias("rest")).where(enough(F.col("rest"), "size_a", "size_b")))
+    for end in ("a", "b"):
+        pairs = pairs.join(crowded.select(F.col("set").alias(end), F.col("crowded").alias(f"crowded_{end}")), end, "left")
+    unseen = F.least(F.coalesce("crowded_a", F.lit(0)), F.coalesce("crowded_b", F.lit(0)))
+    pairs = pairs.where(enough(F.col("shared") + unseen + F.greatest(outside("size_a"), outside("size_b")) - 1, "size_a", "size_b"))
     # Of the hints, each set follows those to the sets with which it shares most.
     best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
     hints = (products.where("hint").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS).select("a", "b", "shared"))
-    # Compare just enough pairs to connect all that may be connected; the others wait for the result.
-    allowed = lambda some: materialize(sketches_allow(some.select("a", "b", "shared"), classes).select("a", "b", "shared"), "candidates")
+    # Compare just enough pairs to connect all that may be connected, those that look most alike, as they are
+    # the likeliest to be similar in full; the others wait for the result.
+    allowed = lambda some: materialize(sketches_allow(some.select("a", "b"), classes).select("a", "b", "apart"), "candidates")
     pairs = allowed(pairs)
-    first = spanning_links(pairs.union(allowed(hints)), F.desc("shared"))
+    first = spanning_links(pairs.union(allowed(hints)), F.asc("apart"))
     links = materialize(similar_pairs(first.select("a", "b").distinct(), docs, classes), "similar-sets")
     found = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
     # Complete the crowded columns: members outside the column's largest component against all others,
-    # where sizes and sketches allow them to be similar.
+    # where sizes and sketches allow them to be similar and this can be their first common column.
     groups = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component"))
     part = lambda end: groups.select(F.col("set").alias(end), F.col("component").alias(f"part_{end}"))
     waiting = (pairs.join(first, ["a", "b"], "left_anti").join(part("a"), "a").join(part("b"), "b")
                .where("part_a <> part_b").select("a", "b"))
-    crowd = products.where("b is null").select("column", F.col("a").alias("set"), F.col("size_a").alias("size"))
     placed = materialize(crowd.join(groups, "set"), "crowds")
     main = (placed.groupBy("column", "component").count().groupBy("column")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     apart = placed.join(main, "column").drop("parts").join(classes.select("set", *SKETCH), "set")
-    others = apart.select("column", F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("part_b"),
+    others = apart.select("column", F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"), F.col("component").alias("part_b"),
                           *(F.col(c).alias(f"{c}_b") for c in SKETCH))
     differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
     possible = ((F.col("component") != F.col("part_b")) & (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * SIMILAR)
+                & enough(F.least("rest", "rest_b"), "size", "size_b")
                 & (differ * (100 + SIMILAR) <= (F.col("size") + F.col("size_b")) * (100 - SIMILAR)))
     left = apart.where("component <> main").alias("l").join(others.alias("o"), (F.col("l.column") == F.col("o.column")) & possible)
     left = left.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct()
