@@ -24,7 +24,9 @@ from marketfold.llm.tokens import TextEncoder
 from marketfold.llm.worker import text_slices, worker_state
 from marketfold.session import materialize, new_run_dir
 
-CACHED_WORDS = 800_000
+# Words that a worker remembers with their tokens (about 400 bytes each), and the parts of words that its encoder does.
+CACHED_WORDS = 400_000
+CACHED_PARTS = 200_000
 # A file of aligned documents is closed at so many linked pairs of ids, counted once per document.
 BLOCK_PAIRS = 6_000_000
 # Groups with more links than this have their repeated ids folded before the links are listed.
@@ -125,7 +127,7 @@ class Aligner:
     def __init__(self, tokenizer: str, pieces: str):
         import sentencepiece
 
-        self.a = TextEncoder(tokenizer)
+        self.a = TextEncoder(tokenizer, CACHED_PARTS)
         self.a.tokenizer.encode_special_tokens = True  # their strings are plain text
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.spelling_a, self.spelling_b = byte_spelling(self.a.tokenizer), piece_spelling(self.b)

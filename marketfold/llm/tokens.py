@@ -26,11 +26,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class _Chunks(dict):
     """Chunk of text -> its ids as little-endian unsigned 32-bit integers; emptied when it is full."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, most: int):
+        self.encode, self.most = encode, most
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
+        if len(self) >= self.most:
             self.clear()
         ids = self[chunk] = self.encode(chunk)
         return ids
@@ -40,10 +40,11 @@ class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     Works for tokenizers that cut between letters, punctuation and white space before merging, and
-    either drop white space or attach one leading space to a word (``keeps_space``).
+    either drop white space or attach one leading space to a word (``keeps_space``). It remembers
+    ``cached`` chunks of each kind at most.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = CACHED_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -55,8 +56,8 @@ class TextEncoder:
         self._merge = self.tokenizer.model.tokenize
         self._space = {"": "", " ": self._bytes.pre_tokenize_str(" ")[0][0]}
         self._letters: dict[int, str] = {}
-        self._first = _Chunks(self._chunk)
-        self._rest = _Chunks(lambda chunk: self._chunk(chunk, " ")) if self.keeps_space else self._first
+        self._first = _Chunks(self._chunk, cached)
+        self._rest = _Chunks(lambda chunk: self._chunk(chunk, " "), cached) if self.keeps_space else self._first
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from marketfold.llm.alignment import align_tokenizers, coalesce, linked_pairs
-from marketfold.llm.tokens import tokenizer_file
+from marketfold.llm.tokens import TextEncoder, tokenizer_file
 
 TEXTS = [None, "", " ", "a", "The thouble edston, 12.5 km!", "it's  we'll   I'M ", "a\n b\t\tc\n\n", "<|endoftext|> <s> x</s>",
          "É é ﬁ Ａ 東京 🙂🙂 ſ", "has ▁ a mark", "the the the thouble", " leading", "x" * 3000, " " * 700 + "b", "　  a\x00b", "The thouble edston"]
@@ -81,3 +81,10 @@ def test_groups_with_many_tokens_fold_repeated_ids():
 @pytest.mark.parametrize("start, end, groups", [([0, 2, 0, 3], [2, 5, 3, 5], [0, 0, 0, 0]), ([0, 2, 0, 2], [2, 5, 2, 5], [0, 1, 0, 1]), ([], [], [])])
 def test_overlapping_intervals_coalesce(start, end, groups):
     assert coalesce(np.array(start, int), np.array(end, int)).tolist() == groups
+
+
+def test_a_full_memory_of_words_changes_no_ids():
+    text = " ".join(f"{a}{b}" for a in "abcdef" for b in ("at", "one", "ing"))
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"), cached=5)
+    assert encoder.encode(text) == TextEncoder(tokenizer_file("byte_bpe_50k.json")).encode(text)
+    assert len(encoder._rest) <= 5
