@@ -15,12 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold.operators.panel import dense_returns, packed_returns
-from marketfold.session import DIMENSION_ROWS, broadcast_bounded, to_pandas
+from marketfold.operators.panel import dense_returns, name_index, packed_returns
+from marketfold.session import DIMENSION_ROWS, broadcast_bounded, materialize
 
 OTHERS = "Others"
 INVESTMENT = 100_000
@@ -244,34 +244,42 @@ BACKTEST_SCHEMA = "portfolio_id long, day array<int>, value array<double>"
 
 # Products of a weight and a return that one task of the back-test adds up, and those that it holds at a
 # time; panel cells (dates x instruments) that it holds.
-TASK_PRODUCTS = 50_000_000
-BATCH_PRODUCTS = 4_000_000
+TASK_PRODUCTS = 200_000_000
+BATCH_PRODUCTS = 1_000_000
 TASK_PANEL_CELLS = 4_000_000
 # Daily returns that one task sorts where a portfolio's history is needed as a whole.
 TASK_SERIES_ROWS = 2_000_000
 
 
-def _block_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Daily returns of one batch of portfolios on one chunk of dates: ``Σ w · r`` per (portfolio,
-    day), holes as 0, with a row for each portfolio. Rows with ``days`` are an instrument's returns, the others are weights. Holdings gather
-    their instrument's returns, a few portfolios at a time."""
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Daily returns of one batch of portfolios on one chunk of dates, a few portfolios at a time: their ids, the
+    days, and ``Σ w · r`` with a line for each portfolio, holes as 0. Rows with ``days`` are an instrument's returns,
+    the others a portfolio's holdings, which gather the returns of their instruments."""
     rows = pa.Table.from_batches(batches)
-    is_weight = rows.column("days").is_null()
-    held, priced = rows.filter(is_weight).sort_by("portfolio_id"), rows.filter(pc.invert(is_weight))
+    is_held = rows.column("days").is_null()
+    held, priced = rows.filter(is_held).combine_chunks(), rows.filter(pc.invert(is_held))
     if not len(held) or not len(priced):
         return
     days, returns = dense_returns(priced)
     returns = np.vstack([np.nan_to_num(returns, nan=0.0, posinf=np.inf, neginf=-np.inf), np.zeros((1, len(days)))])
-    names = priced.column("name").combine_chunks()
-    line = pc.fill_null(pc.index_in(held.column("name").combine_chunks(), names), len(names)).to_numpy()
-    w = held.column("w").to_numpy()
-    portfolios, starts = np.unique(held.column("portfolio_id").to_numpy(), return_index=True)
+    instruments, holding = priced.column("instrument").to_numpy(), pc.list_flatten(held.column("instruments")).to_numpy()
+    line = np.full(max(instruments.max(), holding.max()) + 2, len(priced))  # the last place is that of unknown instruments, -1
+    line[instruments] = np.arange(len(priced))
+    w = pc.list_flatten(held.column("weights")).to_numpy()
+    ends = np.cumsum(pc.list_value_length(held.column("instruments")).to_numpy())
+    starts = np.concatenate([[0], ends[:-1]])
     part = starts * len(days) // BATCH_PRODUCTS
     for at in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(part)) + 1):
-        begin, end = starts[at[0]], starts[at[-1] + 1] if at[-1] + 1 < len(starts) else len(w)
-        sums = np.add.reduceat(returns[line[begin:end]] * w[begin:end, None], starts[at] - begin, axis=0)
-        ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * len(days))
-        yield pa.RecordBatch.from_arrays([pa.array(portfolios[at]), pa.ListArray.from_arrays(ends, pa.array(np.tile(days, len(at)).astype(np.int32))),
+        begin, end = starts[at[0]], ends[at[-1]]
+        sums = np.add.reduceat(returns[line[holding[begin:end]]] * w[begin:end, None], starts[at] - begin, axis=0)
+        yield held.column("portfolio_id").combine_chunks().slice(at[0], len(at)), days, sums
+
+
+def _block_returns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The daily returns of ``_products``, with a row for each portfolio."""
+    for portfolios, days, sums in _products(batches):
+        ends = pa.array(np.arange(len(sums) + 1, dtype=np.int32) * len(days))
+        yield pa.RecordBatch.from_arrays([portfolios, pa.ListArray.from_arrays(ends, pa.array(np.tile(days, len(sums)).astype(np.int32))),
                                           pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))], ["portfolio_id", "day", "value"])
 
 
@@ -286,12 +294,38 @@ def blocked_layout(weight_rows: int, panel_rows: int, n_dates: int, n_names: int
     return math.ceil(tasks / chunks), chunks
 
 
+def packed_weights(weights: DataFrame, instruments: DataFrame) -> DataFrame:
+    """A row for each portfolio, with the numbers of its ``instruments`` (-1 for one without a number) and their ``weights``."""
+    numbered = weights.join(broadcast_bounded(instruments, DIMENSION_ROWS), "name", "left")
+    held = F.collect_list(F.struct(F.coalesce("idx", F.lit(-1)).cast("int").alias("i"), F.col("w").cast("double").alias("w")))
+    return (numbered.groupBy(F.col("portfolio_id").cast("long").alias("portfolio_id")).agg(held.alias("held"))
+            .select("portfolio_id", F.col("held.i").alias("instruments"), F.col("held.w").alias("weights")))
+
+
+def _dealt(weights: DataFrame, panel: DataFrame, task_products: int, chunk_cells: int) -> tuple[GroupedData, int]:
+    """The groups of the blocked back-test, and how many daily returns come out of them."""
+    seen = panel.agg(F.count("*").alias("rows"), F.approx_count_distinct("date").alias("dates")).first()
+    instruments = materialize(name_index(panel), "instrument-numbers")
+    packed = materialize(packed_weights(weights, instruments), "packed-weights")
+    held = packed.agg(F.coalesce(F.sum(F.size("weights")), F.lit(0)).alias("rows"), F.count("*").alias("portfolios")).first()
+    batches, chunks = blocked_layout(held["rows"], seen["rows"], seen["dates"], instruments.count(), task_products, chunk_cells)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    w = packed.select("*", F.pmod(F.xxhash64("portfolio_id"), F.lit(batches)).alias("batch"), every(chunks).alias("chunk"))
+    r = (packed_returns(panel, F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"))
+         .join(broadcast_bounded(instruments, DIMENSION_ROWS), "name")
+         .select(F.col("idx").cast("int").alias("instrument"), "chunk", "days", "returns", every(batches).alias("batch")))
+    # Few bytes go into a group and many rows come out, so groups must not be put together by their size.
+    dealt = w.unionByName(r, allowMissingColumns=True).repartition(max(1, 2 * batches * chunks), "batch", "chunk")
+    return dealt.groupBy("batch", "chunk"), held["portfolios"] * seen["dates"]
+
+
 def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int = TASK_PRODUCTS,
                      chunk_cells: int = TASK_PANEL_CELLS, whole: bool = False) -> DataFrame:
     """The back-test ``W · Rᵀ`` as a blocked product.
 
     Portfolios are hashed into batches and panel dates into chunks (``blocked_layout``); each batch's
-    weights meet each chunk's returns in one task. An instrument's returns in a chunk travel as one row.
+    weights meet each chunk's returns in one task. A portfolio's weights travel as one row, and so do an
+    instrument's returns in a chunk, with numbers for names.
     Shuffle volume is holdings x chunks plus panel rows x batches, instead of holdings x dates for a join
     on the instrument; as a task adds up many products piece by piece, both are few. Output rows
     ``(portfolio_id, date, value)`` cover every date of the panel.
@@ -299,21 +333,10 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
     With ``whole``, all rows of a portfolio are in one partition, as windows over its history need. Its returns
     in a chunk travel there as one row, not day by day.
     """
-    seen = panel.agg(F.count("*").alias("rows"), F.approx_count_distinct("name").alias("names"),
-                     F.approx_count_distinct("date").alias("dates")).first()
-    held = weights.agg(F.count("*").alias("rows"), F.approx_count_distinct("portfolio_id").alias("portfolios")).first()
-    batches, chunks = blocked_layout(held["rows"], seen["rows"], seen["dates"], seen["names"], task_products, chunk_cells)
-    w = weights.select(
-        F.pmod(F.xxhash64("portfolio_id"), F.lit(batches)).alias("batch"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")).alias("chunk"),
-        F.col("portfolio_id").cast("long").alias("portfolio_id"), "name", "w")
-    r = (packed_returns(panel, F.pmod(F.xxhash64("date"), F.lit(chunks)).alias("chunk"))
-         .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1)).cast("array<long>"))))
-    # Few bytes go into a group and many rows come out, so groups must not be put together by their size.
-    dealt = w.unionByName(r, allowMissingColumns=True).repartition(max(1, 2 * batches * chunks), "batch", "chunk")
-    out = dealt.groupBy("batch", "chunk").applyInArrow(_block_product, BACKTEST_SCHEMA)
+    groups, rows = _dealt(weights, panel, task_products, chunk_cells)
+    out = groups.applyInArrow(_block_returns, BACKTEST_SCHEMA)
     if whole:
-        out = out.repartition(math.ceil(held["portfolios"] * seen["dates"] / TASK_SERIES_ROWS) or 1, "portfolio_id")
+        out = out.repartition(math.ceil(rows / TASK_SERIES_ROWS) or 1, "portfolio_id")
     daily = out.select("portfolio_id", F.inline(F.arrays_zip("day", "value")))
     return daily.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
 

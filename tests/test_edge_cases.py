@@ -442,6 +442,15 @@ def test_blocked_backtest_matches_brute_force(spark, task_products, chunk_cells)
     assert set(joined) == set(got)
 
 
+def test_a_portfolio_travels_to_its_backtest_as_one_row(spark):
+    # Made-up returns of three names on four days, and two portfolios, one of them with a name that has no returns.
+    panel = spark.range(12).selectExpr("concat('n', id % 3) name", "date_add(date'2024-01-01', cast(id / 3 as int)) date", "id / 100D daily_return")
+    weights = spark.createDataFrame([(1, "n0", 0.5), (1, "n2", 0.5), (1, "gone", 9.0), (2, "gone", 1.0)], "portfolio_id long, name string, w double")
+    numbers = spark.createDataFrame([(0, "n0"), (1, "n1"), (2, "n2")], "idx long, name string")
+    packed = {r.portfolio_id: sorted(zip(r.instruments, r.weights)) for r in PF.packed_weights(weights, numbers).collect()}
+    assert packed == {1: [(-1, 9.0), (0, 0.5), (2, 0.5)], 2: [(-1, 1.0)]}
+
+
 def test_histories_travel_whole_to_the_windows_over_them(spark, monkeypatch):
     monkeypatch.setattr(PF, "TASK_SERIES_ROWS", 200)
     # Made-up returns of five names on 40 days, and 30 portfolios; small tasks cut the history into many chunks.
