@@ -240,6 +240,7 @@ def cumulative(series: DataFrame, key: str, value: str) -> DataFrame:
 
 
 BACKTEST_SCHEMA = "portfolio_id long, day array<int>, value array<double>"
+TOTALS_SCHEMA = "portfolio_id long, s1 double, s2 double"
 
 
 # Products of a weight and a return that one task of the back-test adds up, and those that it holds at a
@@ -283,6 +284,12 @@ def _block_returns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))], ["portfolio_id", "day", "value"])
 
 
+def _block_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each portfolio's daily returns of ``_products``, and that of their squares."""
+    for portfolios, _, sums in _products(batches):
+        yield pa.RecordBatch.from_arrays([portfolios, pa.array(sums.sum(axis=1)), pa.array((sums * sums).sum(axis=1))], ["portfolio_id", "s1", "s2"])
+
+
 def blocked_layout(weight_rows: int, panel_rows: int, n_dates: int, n_names: int, task_products: int = TASK_PRODUCTS,
                    chunk_cells: int = TASK_PANEL_CELLS) -> tuple[int, int]:
     """``(batches, chunks)`` of the back-test: portfolios and dates are split so that a task stays within
@@ -341,6 +348,14 @@ def backtest_blocked(weights: DataFrame, panel: DataFrame, task_products: int =
     return daily.select("portfolio_id", F.date_from_unix_date("day").alias("date"), "value")
 
 
+def backtest_totals(weights: DataFrame, panel: DataFrame, task_products: int = TASK_PRODUCTS,
+                    chunk_cells: int = TASK_PANEL_CELLS) -> DataFrame:
+    """Per portfolio, the sum ``s1`` of the daily returns of ``backtest_blocked`` and the sum ``s2`` of their squares.
+    They are added up where they arise."""
+    groups, _ = _dealt(weights, panel, task_products, chunk_cells)
+    return groups.applyInArrow(_block_totals, TOTALS_SCHEMA).groupBy("portfolio_id").agg(F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
+
+
 def panel_metrics(holdings: DataFrame, panel: DataFrame, dates: DataFrame, assets: DataFrame,
                   periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE) -> DataFrame:
     """The numbers of ``portfolio_metrics`` on zero-filled panel moments, without forming ``Σ``.
@@ -348,8 +363,7 @@ def panel_metrics(holdings: DataFrame, panel: DataFrame, dates: DataFrame, asset
     With holes as 0, ``wᵀμ`` is the mean and ``wᵀΣw`` the sample variance (divisor ``T - 1``) of the
     portfolio's daily returns ``p_d = Σ w·r`` over the ``T`` panel dates:
     ``ret = periods · Σp / T`` and ``risk = sqrt(periods · (Σp² - (Σp)² / T) / (T - 1))``. The daily
-    returns come from the back-test and are summed per portfolio with map-side partial aggregates, so
-    the universe has no size cap and no N x N matrix is built. Weights are fractions of the summed distinct holdings
+    returns come from the back-test, whose tasks add them up for each portfolio, so the universe has no size cap and no N x N matrix is built. Weights are fractions of the summed distinct holdings
     of panel assets, not renormalised.
     """
     weights = summed_weights(holdings).select("portfolio_id", "name", (F.col("weight_pct") / 100.0).alias("w"))
@@ -363,8 +377,7 @@ def weight_set_metrics(weights: DataFrame, panel: DataFrame, dates: DataFrame, a
     keep = broadcast_bounded(assets.select("name"), DIMENSION_ROWS)
     weights = weights.where(F.col("w").isNotNull()).join(keep, "name", "left_semi")
     kept = panel.join(keep, "name", "left_semi")
-    daily = backtest_blocked(weights, kept)
-    sums = daily.groupBy("portfolio_id").agg(F.sum("value").alias("s1"), F.sum(F.col("value") * F.col("value")).alias("s2"))
+    sums = backtest_totals(weights, kept)
     t = dates.count()
     ret = F.lit(float(periods)) * F.col("s1") / F.lit(float(max(t, 1)))
     var = ((F.col("s2") - F.col("s1") * F.col("s1") / F.lit(float(max(t, 1)))) / F.lit(float(t - 1))

@@ -449,6 +449,9 @@ def test_a_portfolio_travels_to_its_backtest_as_one_row(spark):
     numbers = spark.createDataFrame([(0, "n0"), (1, "n1"), (2, "n2")], "idx long, name string")
     packed = {r.portfolio_id: sorted(zip(r.instruments, r.weights)) for r in PF.packed_weights(weights, numbers).collect()}
     assert packed == {1: [(-1, 9.0), (0, 0.5), (2, 0.5)], 2: [(-1, 1.0)]}
+    totals = {r.portfolio_id: (r.s1, r.s2) for r in PF.backtest_totals(weights, panel, task_products=4, chunk_cells=3).collect()}
+    daily = [(3 * day + 1) / 100 for day in range(4)]
+    assert totals == {1: pytest.approx((sum(daily), sum(x * x for x in daily))), 2: (0.0, 0.0)}
 
 
 def test_histories_travel_whole_to_the_windows_over_them(spark, monkeypatch):
