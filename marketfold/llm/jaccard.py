@@ -29,9 +29,11 @@ COMMON_SHINGLES = 1 << 17
 CROWD = 4
 # Hints that each set follows; the rest of a crowded column is completed later.
 HINTS = 12
-# A set's sketch: for each of so many groups of shingles, whether it holds an odd number of them. Large sets have
-# a finer sketch too, with a group for each shingle at least, as a coarse one looks alike for all of them.
-SKETCH_BITS = 512
+# Times that sets still apart are compared with those that look most like them, before crowded columns are completed.
+ROUNDS = 2
+# A set's sketch: for each of so many groups of shingles, whether it holds an odd number of them. Sets have a finer
+# sketch too, with four groups for each shingle at least, as a coarse one looks alike for all large sets.
+SKETCH_BITS = 1024
 SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 BLOCKS = 256
 BLOCK_ENTRIES = 500_000
@@ -58,7 +60,7 @@ def must_share(size: np.ndarray | int) -> np.ndarray | int:
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """The finer sketch of a set. Two sketches of one length differ in no more bits than their sets do in shingles.
     A sketch's halves, one laid over the other by XOR, are the sketch of half the length."""
-    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    bits = max(2 * SKETCH_BITS, 4 << max(len(shingles) - 1, 0).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -297,6 +299,33 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> Data
             .applyInArrow(compare_cell, "a long, b long, doc_a long, doc_b long"))
 
 
+def connected_first(waiting: DataFrame, docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(links, found, groups, waiting): the similar pairs found among those ``waiting``, the components they make,
+    as nodes and for each set, and the pairs that are left between different components.
+
+    Each round compares just enough pairs to connect all that may be connected, those that look most alike, as
+    they are the likeliest to be similar in full. A set whose pair fails gets its next best one in the next round,
+    so few sets of a large group are left apart from it when all their pairs have to be ruled out. Pairs that are not
+    ``open`` are tried in the first round only.
+    """
+    links, ends = None, waiting
+    for _ in range(ROUNDS):
+        first = spanning_links(ends, F.asc("apart"))
+        chosen = first.select("a", "b").distinct()
+        more = materialize(similar_pairs(chosen, docs, classes), "similar-sets")
+        links = more if links is None else links.union(more)
+        found = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
+        groups = materialize(classes.join(found, F.col("doc_id") == F.col("node"), "left")
+                             .select("set", F.coalesce("component", "doc_id").alias("component")), "components")
+        part = lambda end: groups.select(F.col("set").alias(end), F.col("component").alias(f"part_{end}"))
+        ends = materialize(waiting.where("open").join(chosen, ["a", "b"], "left_anti").join(part("a"), "a").join(part("b"), "b")
+                           .where("part_a <> part_b").select("part_a", "part_b", "a", "b", "open", "apart"), "waiting")
+        waiting = ends.select("a", "b", "open", "apart")
+        if ends.isEmpty():
+            break
+    return links, found, groups, waiting.select("a", "b")
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
     """``node`` and ``component`` for the documents that stand for a set with a similar other set."""
     blocks = max(BLOCKS, (sets.agg(F.sum("size")).first()[0] or 0) * (100 - SIMILAR) // 100 // BLOCK_ENTRIES)
@@ -315,22 +344,14 @@ def linked_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, common: np
     pairs = pairs.where(enough(F.col("shared") + unseen + F.greatest(outside("size_a"), outside("size_b")) - 1, "size_a", "size_b"))
     # Of the hints, each set follows those to the sets with which it shares most.
     best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
-    hints = (products.where("hint").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS).select("a", "b", "shared"))
-    # Compare just enough pairs to connect all that may be connected, those that look most alike, as they are
-    # the likeliest to be similar in full; the others wait for the result.
-    allowed = lambda some: materialize(sketches_allow(some.select("a", "b"), classes).select("a", "b", "apart"), "candidates")
-    pairs = allowed(pairs)
-    first = spanning_links(pairs.union(allowed(hints)), F.asc("apart"))
-    links = materialize(similar_pairs(first.select("a", "b").distinct(), docs, classes), "similar-sets")
-    found = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
+    hints = (products.where("hint").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"), F.max("rest").alias("rest"))
+             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HINTS))
+    allowed = lambda some: (sketches_allow(some.select("a", "b", enough(F.col("rest"), "size_a", "size_b").alias("open")), classes)
+                            .select("a", "b", "open", "apart"))
+    links, found, groups, waiting = connected_first(materialize(allowed(pairs).union(allowed(hints)).distinct(), "candidates"), docs, classes)
 
     # Complete the crowded columns: members outside the column's largest component against all others,
     # where sizes and sketches allow them to be similar and this can be their first common column.
-    groups = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component"))
-    part = lambda end: groups.select(F.col("set").alias(end), F.col("component").alias(f"part_{end}"))
-    waiting = (pairs.join(first, ["a", "b"], "left_anti").join(part("a"), "a").join(part("b"), "b")
-               .where("part_a <> part_b").select("a", "b"))
     placed = materialize(crowd.join(groups, "set"), "crowds")
     main = (placed.groupBy("column", "component").count().groupBy("column")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
